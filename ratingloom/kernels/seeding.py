@@ -1,0 +1,34 @@
+"""Starting centers for k-means, chosen on a bounded, weighted summary of the points."""
+
+import numpy as np
+
+RESTARTS = 10
+STEPS = 25
+
+
+def starting_centers(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ runs, in sorted order; fewer than ``k`` if the points run out."""
+    random = np.random.default_rng(seed)
+    runs = [_settle(points, weights, _scatter(points, weights, k, random)) for _ in range(RESTARTS)]
+    lowest = min(cost for cost, _ in runs)
+    centers = next(centers for cost, centers in runs if cost <= lowest * (1 + 1e-9))
+    return centers[np.lexsort(centers.round(9).T[::-1])]
+
+
+def _scatter(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    chosen, odds = [], weights
+    while len(chosen) < k and odds.sum() > 0:
+        chosen.append(random.choice(len(points), p=odds / odds.sum()))
+        odds = weights * ((points[:, None] - points[chosen]) ** 2).sum(axis=2).min(axis=1)
+    return points[chosen]
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tuple[float, np.ndarray]:
+    for _ in range(STEPS):
+        nearest = ((centers**2).sum(axis=1) - 2 * np.einsum("pd,cd->pc", points, centers)).argmin(axis=1)
+        mass = np.bincount(nearest, weights, len(centers))[:, None]
+        sums = np.column_stack([np.bincount(nearest, weights * axis, len(centers)) for axis in points.T])
+        previous, centers = centers, np.divide(sums, mass, out=centers.copy(), where=mass > 0)
+        if np.array_equal(previous, centers):
+            break
+    return float((weights * ((points - centers[nearest]) ** 2).sum(axis=1)).sum()), centers

@@ -1,0 +1,16 @@
+"""Dot products of sparse vectors."""
+
+import numpy as np
+import pyarrow as pa
+
+from ratingloom.kernels.arrays import flat_values, owning_rows
+
+
+def sparse_dots(left_index: pa.Array, left_value: pa.Array, right_index: pa.Array, right_value: pa.Array) -> pa.Array:
+    """Row by row, the dot product of two non-empty vectors given as ascending indices and values."""
+    rows = owning_rows(left_index)
+    left_cell = rows << 32 | flat_values(left_index)
+    right_cell = owning_rows(right_index) << 32 | flat_values(right_index)
+    match = np.searchsorted(right_cell, left_cell).clip(max=len(right_cell) - 1)
+    products = flat_values(left_value) * flat_values(right_value)[match] * (right_cell[match] == left_cell)
+    return pa.array(np.bincount(rows, products, minlength=len(left_index)), pa.float64())
