@@ -63,9 +63,10 @@ def frequent_terms(terms: DataFrame, min_share: float = 0.002, tolerance: float
     group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
     sketch = F.expr(f"approx_top_k_accumulate(term, {tracked})")
     partial = terms.withColumn("group", group).groupBy("group").agg(sketch.alias("sketch"), F.count("*").alias("rows"))
-    merged = partial.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked}) AS leaders",
-        "sum(rows) AS total_occurrences",
+    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked}) AS leaders"),
+        F.sum("rows").alias("total_occurrences"),
     )
     leaders = merged.select(F.inline("leaders").alias("term", "approx_occurrences"), "total_occurrences")
     return leaders.where(F.col("approx_occurrences") >= (min_share - tolerance / 2) * F.col("total_occurrences"))

@@ -1,12 +1,14 @@
 """The results of :mod:`ratingloom.plans.ingestion` in DuckDB SQL."""
 
-from ratingloom.plans.shared_sql import CHECKED_LINES, HISTORY
+from ratingloom.plans.shared_sql import CHECKED_LINES, HISTORY, cleaned
 
-CLEANED_REVIEWS = f"""
-WITH {HISTORY}
-SELECT review_id, reviewer_id, asin, rating, review_text, summary, unix_review_time, verified,
-       review_date, recency, verified_weight, weighted_rating, review_length, sentiment_score
-FROM history"""
+_CLEAN_COLUMNS = """
+    reviewer_id, asin, rating, review_text, summary, unix_review_time, verified,
+    review_date, recency, verified_weight, weighted_rating, review_length, sentiment_score"""
+
+CLEANED_REVIEWS = f"WITH {HISTORY} SELECT review_id, {_CLEAN_COLUMNS} FROM history"
+
+INGESTED_REVIEWS = f"WITH {CHECKED_LINES} SELECT {_CLEAN_COLUMNS} FROM ({cleaned('accepted_lines')})"
 
 REJECTED_REVIEW_LINES = f"""
 WITH {CHECKED_LINES}
