@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _VOWEL = "[aeiouyAEIOUY]"
 
-ASCII_TOKEN = "[a-z0-9_]+"
+ASCII_TOKEN = r"\w+"
 UNICODE_TOKEN = r"[\p{L}\p{M}\p{N}_]+"
 WORD = f"{_WORD_CHARACTER}+"
 ASCII_GAP = r"\s+"

@@ -52,7 +52,7 @@ def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's sparse TF-IDF vector, one row per term."""
-    return _weighted_reviews(spark, data_dir).select("review_id", F.inline("term_weights"))
+    return terms.weight_rows(_weighted_reviews(spark, data_dir), "review_id")
 
 
 def review_keywords_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,14 +46,14 @@ def test_similar_products(spark, data_dir):
 
 
 def test_a_narrow_similarity_search_widens_until_it_meets_its_target(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "FIRST_WIDTH", 4)
+    monkeypatch.setattr(similarity, "PAGE_ENTRIES", 12)
     # The six heaviest terms of each product are its own; only the lightest is shared, with its twin.
     weights = spark.range(20 * 7).selectExpr(
         "string(id div 7) AS asin",
-        "int(if(id % 7 = 0, 1000 + id div 14, id)) AS term_index",
+        "int(if(id % 7 = 0, 1000 + id div 7 % 10, id)) AS term_index",
         "if(id % 7 = 0, 1D, 2D) AS weight",
     )
-    twins = [(str(number), 1, str(number ^ 1), 1 / 25) for number in range(20)]
+    twins = [(str(number), 1, str((number + 10) % 20), 1 / 25) for number in range(20)]
     assert_same_rows(similarity.similar_products(weights, k=1).collect(), twins)
 
 

@@ -5,9 +5,9 @@ import pyarrow as pa
 import pytest
 
 from ratingloom.kernels.arrays import to_lists, to_matrix
+from ratingloom.kernels.neighbors import closest_in_group
 from ratingloom.kernels.ridge import condense, solve
 from ratingloom.kernels.seeding import starting_centers
-from ratingloom.kernels.sparse import sparse_dots
 from ratingloom.kernels.top_k import Shelf
 
 
@@ -70,10 +70,11 @@ def test_condensed_shards_solve_to_the_same_result():
     assert merged == pytest.approx(direct)
 
 
-def test_sparse_dots():
-    left, right = pa.array([[0, 5, 9], [3], [7]]), pa.array([[5, 9], [2, 4], [1]])
-    values = pa.array([[1.0, 2.0, 3.0], [4.0], [5.0]]), pa.array([[10.0, 100.0], [1.0, 1.0], [1.0]])
-    assert sparse_dots(left, values[0], right, values[1]).to_pylist() == [320.0, 0.0, 0.0]
+def test_neighbors_leave_out_copies_of_the_product_itself_and_unrelated_products():
+    rows = [("a", [5, 9], [0.6, 0.8]), ("b", [9], [1.0]), ("c", [5], [1.0]), ("b", [9], [1.0]), ("alone", [7], [1.0])]
+    group = pa.table(list(map(list, zip(*rows))), names=["asin", "term_index", "weight"])
+    found = closest_in_group(group, k=1).to_pydict().values()
+    assert list(zip(*found)) == [("a", "b", 0.8), ("b", "a", 0.8), ("c", "a", 0.6)]
 
 
 def test_seeding_finds_a_far_light_point_and_stops_when_points_run_out():
