@@ -60,6 +60,7 @@ class Shelf:
 
         user = item = rank = np.empty(0, np.int64)
         product = np.empty(0)
+        last_key = np.full(users.num_rows, np.inf)
         for tile in _tiles(len(self._keys)):
             reach = norms * self._norms[tile].max() + self._bonus[tile].max()
             is_active = (reach >= floor - self._slack) & (horizon > tile.start)
@@ -75,6 +76,10 @@ class Shelf:
                 scores[np.arange(tile.start, tile.stop) >= horizon[active, None]] = -np.inf
 
             rows, columns = self._contenders(scores, floor[active], wanted[active].max())
+            # Equal vectors make masses of ties with a list's last place; only lower keys need sorting in.
+            ties = self._rounded(scores[rows, columns]) == self._rounded(floor[active])[rows]
+            matters = ~ties | (self._key_order[tile][columns] < last_key[active][rows])
+            rows, columns = rows[matters], columns[matters]
             user = np.concatenate([user, active[rows]])
             item = np.concatenate([item, columns + tile.start])
             product = np.concatenate([product, products[rows, columns]])
@@ -83,6 +88,7 @@ class Shelf:
             user, item, product = user[kept], item[kept], product[kept]
             last = rank == wanted[user]
             floor[user[last]] = product[last] + self._bonus[item[last]]
+            last_key[user[last]] = self._key_order[item[last]]
         return user, item, product, rank
 
     def _contenders(self, scores: np.ndarray, floor: np.ndarray, most_wanted: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,13 +101,15 @@ class Shelf:
         self, user: np.ndarray, item: np.ndarray, product: np.ndarray, wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the entries that make their user's list, and their ranks."""
-        score = np.round(product + self._bonus[item], self._decimals)
-        order = np.lexsort((self._key_order[item], -score, user))
+        order = np.lexsort((self._key_order[item], -self._rounded(product + self._bonus[item]), user))
         entries = np.bincount(user, minlength=len(wanted))
         rank = np.arange(1, len(order) + 1) - np.repeat(np.cumsum(entries) - entries, entries)
         within = rank <= np.repeat(wanted, entries)
         return order[within], rank[within]
 
+    def _rounded(self, scores: np.ndarray) -> np.ndarray:
+        return np.round(scores, self._decimals)
+
 
 def _tiles(count: int) -> Iterator[slice]:
     """Small tiles first: the earlier a list is full, the more can be skipped."""

@@ -19,7 +19,7 @@ from ratingloom.operators.joins import lookup
 from ratingloom.operators.ranking import number_rows
 
 SHELF_ITEMS = 50_000
-USERS_PER_TASK = 50_000
+USERS_PER_TASK = 10_000
 # Scores are compared at this precision, so that the order of additions cannot decide a tie.
 SCORE_DECIMALS = 12
 
@@ -134,16 +134,10 @@ def _search_visited_shelves(visits: DataFrame, seen_lists: DataFrame, items: Dat
         .join(seen_lists, ["reviewer_id", "shelf"], "left")
         .withColumns({"party": F.pmod(F.xxhash64("reviewer_id"), "parties"), "horizon": F.lit(SHELF_ITEMS)})
     )
-    copies = lookup(items, parties, "shelf", "inner").select(
-        F.col("shelf").alias("shelf"),
-        F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party"),
-        "item",
-        "features",
-        "bonus",
-    )
+    copies = lookup(items, parties, "shelf", "inner").withColumn("party", F.expr("explode(sequence(0, parties - 1))"))
 
     def search_party(party: pa.Table, copy: pa.Table) -> pa.Table:
-        shelf = Shelf(copy, decimals)
+        shelf = Shelf(copy.sort_by("place"), decimals)
         found = [lists for batch in party.to_batches() for lists in shelf.search(batch)]
         return pa.Table.from_batches(found) if found else pa.table({})
 

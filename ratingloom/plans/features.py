@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingloom.cluster import new_output_folder
 from ratingloom.jobs.model_table import publish_model_table
 from ratingloom.operators import features
+from ratingloom.operators.cleaning import add_age_and_sentiment
 from ratingloom.operators.dictionaries import build_dictionaries
 from ratingloom.operators.latest import latest_ratings
 from ratingloom.operators.splits import DEFAULT_SPLIT, Split
-from ratingloom.plans.inputs import cleaned_history, history
+from ratingloom.plans.inputs import AS_OF, cleaned_history, history
 
 
 def product_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review with its age, its product's and author's statistics, its z-score and its engagement."""
-    return features.add_features(cleaned_history(spark, data_dir)).select(
+    return features.add_features(add_age_and_sentiment(history(spark, data_dir), AS_OF)).select(
         "review_id",
         "review_length",
         "recency",
