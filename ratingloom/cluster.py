@@ -1,5 +1,6 @@
 """Using the cluster well: durable intermediate results, enough tasks, and concurrent actions."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -59,6 +60,18 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partition_count(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle divides its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give a scan of few files one partition per core before costly per-row work.
 

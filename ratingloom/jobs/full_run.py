@@ -50,4 +50,4 @@ def run_everything(
             lambda: write_test_results(model, table, folder, split),
             lambda: lists_for_most_active(model, table).write.parquet(f"{folder}/sample_recommendations"),
         )
-    return lookup(predictions, members.select("reviewer_id", "segment"), "reviewer_id")
+    return lookup(predictions, members.selectExpr("reviewer_id", "int(segment_id) AS segment"), "reviewer_id")

@@ -3,7 +3,7 @@
 Every update here may be repeated, in whole or in part, without changing the outcome.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.cluster import checkpoint
@@ -12,27 +12,18 @@ from ratingloom.operators.cleaning import distinct_events, usable_reviews
 from ratingloom.operators.dictionaries import PAIR, extend_dictionaries
 from ratingloom.operators.latest import latest_per_pair
 from ratingloom.operators.totals import Totals, rating_totals
+from ratingloom.sources.appends import AppendTable
 from ratingloom.sources.tables import REVIEW_FIELDS
 from ratingloom.sources.upserts import UpsertTable
-from ratingloom.sources.versions import VersionedFolder, current_folder
+from ratingloom.sources.versions import VersionedFolder
 
 _CURRENT_COLUMNS = ["origin", "source_id", *(name for name in REVIEW_FIELDS if name not in PAIR)]
 
-_HISTORY_FIELDS = {
-    "review_id": "bigint",
-    "event_id": "bigint",
-    "reviewer_id": "string",
-    "asin": "string",
-    "rating": "double",
-    "review_text": "string",
-    "summary": "string",
-    "unix_review_time": "bigint",
-    "verified": "boolean",
-    "review_date": "date",
-    "weighted_rating": "double",
-    "review_length": "int",
-    "review_year": "int",
-}
+_HISTORY_SCHEMA = (
+    "review_id bigint, event_id bigint, reviewer_id string, asin string, rating double, review_text string, "
+    "summary string, unix_review_time bigint, verified boolean, review_date date, weighted_rating double, "
+    "review_length int, review_year int"
+)
 
 
 def batches_by_receipt(feed: DataFrame, count: int) -> list[DataFrame]:
@@ -76,27 +67,22 @@ def add_to_product_stats(table: UpsertTable, events: DataFrame) -> None:
     table.accumulate(_product_totals(), unseen.withColumn("is_added", F.lit(True)), event_ids=unseen.select("event_id"))
 
 
-def create_history(raw_reviews: DataFrame, location: str) -> None:
-    """Store the usable reviews by ``review_year``, unless the store is there already."""
-    folder = VersionedFolder(raw_reviews.sparkSession, location)
-    if folder.latest is None:
-        with folder.publish("history") as path:
-            _append_by_year(_history_rows(raw_reviews), path)
+def open_history(raw_reviews: DataFrame, location: str) -> AppendTable:
+    """The usable reviews, stored by ``review_year``; filled from ``raw_reviews`` if the table is new.
 
-
-def append_to_history(events: DataFrame, location: str) -> None:
-    """Add the usable events that the store lacks. Years without such events keep their files."""
-    spark = events.sparkSession
-    # The filter lets Parquet skip the files of the original history, which hold no event ids.
-    stored_ids = read_history(spark, location).where(F.isnotnull("event_id")).select("event_id")
-    unseen = distinct_events(_history_rows(events)).join(stored_ids, "event_id", "left_anti")
-    _append_by_year(unseen, current_folder(spark, location))
+    A row has a ``review_id`` or, if it came from the feed, an ``event_id``.
+    """
+    table = AppendTable(raw_reviews.sparkSession, location, _HISTORY_SCHEMA, partition_by=["review_year"])
+    if table.is_new:
+        table.append(_history_rows(raw_reviews))
+    return table
 
 
-def read_history(spark: SparkSession, location: str) -> DataFrame:
-    """The stored history. A row has a ``review_id`` or, if it came from the feed, an ``event_id``."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in _HISTORY_FIELDS.items())
-    return spark.read.schema(schema).parquet(current_folder(spark, location))
+def append_to_history(table: AppendTable, events: DataFrame) -> None:
+    """Add the usable events that the history lacks. Only their years get files, and no file is rewritten."""
+    # The filter lets Parquet skip the files of the original history, which hold no event ids.
+    stored_ids = table.read().where(F.isnotnull("event_id")).select("event_id")
+    table.append(distinct_events(_history_rows(events)).join(stored_ids, "event_id", "left_anti"))
 
 
 def history_by_year(history: DataFrame) -> DataFrame:
@@ -129,14 +115,5 @@ def _product_totals() -> Totals:
 
 
 def _history_rows(raw: DataFrame) -> DataFrame:
-    rows = usable_reviews(raw).withColumn("review_year", F.year("review_date"))
-
-    def value(name: str, kind: str) -> Column | str:
-        return name if name in rows.columns else F.lit(None).cast(kind).alias(name)
-
-    return rows.select(*(value(name, kind) for name, kind in _HISTORY_FIELDS.items()))
-
-
-def _append_by_year(rows: DataFrame, path: str) -> None:
-    balanced = rows.select(*_HISTORY_FIELDS).hint("rebalance", "review_year")
-    balanced.write.partitionBy("review_year").parquet(path, mode="append")
+    absent_id = "review_id" if "event_id" in raw.columns else "event_id"
+    return usable_reviews(raw).withColumns({absent_id: F.lit(None).cast("long"), "review_year": F.year("review_date")})

@@ -12,6 +12,7 @@ from ratingloom.operators.segments import (
     behavior_vectors,
     centers_table,
     fit_segments,
+    segment_profiles,
     sweep_table,
 )
 from ratingloom.operators.splits import DEFAULT_SEED
@@ -33,10 +34,11 @@ def write_segments(
     compared_counts: Sequence[int] = (),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Cluster the users of cleaned reviews, write three tables into a new folder and return the first.
+    """Cluster the users of cleaned reviews, write four tables into a new folder and return the first.
 
-    ``members`` has each user's raw and scaled behavior, ``segment`` and ``center``. ``centers`` has
-    the centers and sizes, and ``costs`` compares ``segment_count`` with the ``compared_counts``.
+    ``members`` has each user's raw and scaled behavior, ``segment_id`` and ``center``. ``profiles``
+    describes the segments, ``centers`` has their centers and sizes, and ``costs`` compares
+    ``segment_count`` with the ``compared_counts``.
     """
     spark = reviews.sparkSession
     vectors = behavior_vectors(reviews)
@@ -44,11 +46,11 @@ def write_segments(
     chosen = fits[segment_count]
 
     all_centers = F.lit(list(chosen.centers.values())).cast("array<array<double>>")
-    segment = F.col("segment_id").cast("int")
-    members = assign_segments(vectors, chosen.centers).withColumns({"segment": segment, "center": all_centers[segment]})
-    stored, _, _ = run_together(
+    members = assign_segments(vectors, chosen.centers).withColumn("center", all_centers[F.expr("int(segment_id)")])
+    stored, *_ = run_together(
         spark,
-        lambda: write_table(members.drop("segment_id"), f"{folder}/members"),
+        lambda: write_table(members, f"{folder}/members"),
+        lambda: segment_profiles(members).write.parquet(f"{folder}/profiles"),
         lambda: centers_table(spark, chosen.centers, chosen.sizes).write.parquet(f"{folder}/centers"),
         lambda: sweep_table(spark, fits).write.parquet(f"{folder}/costs"),
     )

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, FloatType, StringType, StructField
 
-from ratingloom.cluster import checkpoint
+from ratingloom.cluster import broadcast_budget, checkpoint, shuffle_partition_count
 
-BROADCAST_BYTES = 64 * 1024**2
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 20_000
+# More salts than this per shuffle partition would only copy table rows without spreading further.
+MAX_SALTS_PER_PARTITION = 4
 # Bounds the broadcast list of hot keys. A key outside it holds less than 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 
@@ -28,21 +29,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key over several tasks and copies only its table rows."""
+    most_salts = MAX_SALTS_PER_PARTITION * shuffle_partition_count(rows.sparkSession)
+    busiest = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
     hot_keys = checkpoint(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
+        busiest.limit(MAX_HOT_KEYS).select(
+            # As a struct the key also matches itself when it is null, which can be the hottest key of all.
+            F.struct(*keys).alias("_hot_key"),
+            F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts)).alias("_salts"),
+        )
     )
-    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
+
     # Unlike a random number the partition id is the same when a lost task is rerun, and unlike a
     # hash of the row it also separates exact copies.
-    salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    copied = table.join(F.broadcast(hot_keys), keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salted = with_salt(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    copied = with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -51,15 +56,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the table's uncompressed rows fit the broadcast budget."""
+    """Whether the table's uncompressed rows fit the session's broadcast threshold.
+
+    Spark's own estimate goes by compressed file sizes and guesses, and can be far too low.
+    """
     row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= broadcast_budget(table.sparkSession)
 
 
 def _field_bytes(field: StructField) -> str:
-    name = f"`{field.name}`"
-    if isinstance(field.dataType, StringType):
+    name, kind = f"`{field.name}`", field.dataType
+    if isinstance(kind, StringType):
         return f"16L + coalesce(octet_length({name}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"16L + 8L * coalesce(array_size({name}), 0)"
+    if isinstance(kind, ArrayType):
+        return f"16L + {4 if isinstance(kind.elementType, FloatType) else 8}L * coalesce(array_size({name}), 0)"
     return "8L"

@@ -20,9 +20,10 @@ class Lexicon:
         self._table = opinion_words.select("word", "polarity")
         self._counter = None
 
-        entries = self._table.limit(MAX_BROADCAST_ENTRIES + 1).collect()
-        if len(entries) <= MAX_BROADCAST_ENTRIES:
-            single_words = [(word, polarity) for word, polarity in entries if word and " " not in word]
+        entries = self._table.limit(MAX_BROADCAST_ENTRIES + 1).toArrow()
+        if entries.num_rows <= MAX_BROADCAST_ENTRIES:
+            pairs = zip(entries["word"].to_pylist(), entries["polarity"].to_pylist())
+            single_words = [(word, polarity) for word, polarity in pairs if word and " " not in word]
             positive = {word for word, polarity in single_words if polarity == "positive"}
             negative = {word for word, polarity in single_words if polarity == "negative"}
             # In this order each polarity is one range of indices.

@@ -23,6 +23,15 @@ class FactorModel:
     users: DataFrame
     items: DataFrame
 
+    @classmethod
+    def from_ids(cls, users: DataFrame, items: DataFrame, dictionaries: DataFrame) -> FactorModel:
+        """A model from two tables of an id and a vector, and the dictionaries that give the ids' keys."""
+
+        def with_keys(vectors: DataFrame, side: Side) -> DataFrame:
+            return side.of(dictionaries).select(side.id, side.key).join(vectors.toDF(side.id, "features"), side.id)
+
+        return cls(with_keys(users, USER), with_keys(items, ITEM))
+
     def predict(self, pairs: DataFrame, drop_cold: bool = False) -> DataFrame:
         """Add the model's ids and a ``prediction`` to rows with ``reviewer_id`` and ``asin``.
 

@@ -12,7 +12,8 @@ Order = Sequence[Column | str]
 
 def top_rows(rows: DataFrame, n: int, order: Order) -> DataFrame:
     """The first ``n`` rows with their ``rank`` from 1. Only these ``n`` reach the window."""
-    return rows.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    rank = F.row_number().over(Window.orderBy(*order)).alias("rank")
+    return rows.orderBy(*order).limit(n).select(rank, *(name for name in rows.columns if name != "rank"))
 
 
 def top_rows_per_group(rows: DataFrame, group: Sequence[str], n: int, order: Order) -> DataFrame:

@@ -29,8 +29,8 @@ guesses AS (
     (SELECT avg(weighted_rating) AS global_mean FROM training))
 SELECT predictor, count(weighted_rating) AS test_rows,
        count(weighted_rating) FILTER (guess IS NULL AND predictor <> 'global_mean') AS fallback_rows,
-       sqrt(avg(pow(coalesce(guess, global_mean) - weighted_rating, 2))) AS rmse,
-       avg(abs(coalesce(guess, global_mean) - weighted_rating)) AS mae
+       sqrt(avg(pow(coalesce(guess, global_mean) - weighted_rating, 2)) FILTER (global_mean IS NOT NULL)) AS rmse,
+       avg(abs(coalesce(guess, global_mean) - weighted_rating)) FILTER (global_mean IS NOT NULL) AS mae
 FROM (SELECT unnest(['global_mean', 'user_mean', 'product_mean', 'stored_model']) AS predictor)
 LEFT JOIN guesses USING (predictor)
 GROUP BY predictor"""

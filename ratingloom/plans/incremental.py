@@ -31,10 +31,9 @@ def refresh_product_stats(spark: SparkSession, data_dir: str, batches: int = FEE
 
 def append_feed_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by year, add the feed to the years that it concerns, and count the result."""
-    location = new_output_folder(spark, "history")
-    incremental.create_history(read_table(spark, data_dir, "reviews"), location)
-    incremental.append_to_history(read_table(spark, data_dir, "review_feed"), location)
-    return incremental.history_by_year(incremental.read_history(spark, location))
+    table = incremental.open_history(read_table(spark, data_dir, "reviews"), new_output_folder(spark, "history"))
+    incremental.append_to_history(table, read_table(spark, data_dir, "review_feed"))
+    return incremental.history_by_year(table.read())
 
 
 def extend_id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:

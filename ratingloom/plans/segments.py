@@ -20,7 +20,7 @@ def user_behavior_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the users into five segments and store the assignment."""
     members = publish_segments(cleaned_history(spark, data_dir), new_output_folder(spark, "segments"))
-    return members.select("reviewer_id", "scaled_features", "segment", "center")
+    return members.selectExpr("reviewer_id", "scaled_features", "int(segment_id) AS segment", "center")
 
 
 def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

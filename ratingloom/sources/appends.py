@@ -1,27 +1,44 @@
-"""A table that grows by numbered batches, each of which is added exactly once."""
+"""A table that grows batch by batch."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratingloom.sources.versions import VersionedFolder
 
 
 class AppendTable:
-    """Every batch is a version of its own, so one that was cut short stays invisible."""
+    """Every batch is a version of its own.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self._reader = spark.read.schema(schema)
-        self._folder = VersionedFolder(spark, root)
+    Unlike with Spark's append mode, a batch that was cut short stays invisible, and its leftovers
+    cannot be committed along with the next one.
+    """
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the batch with this id is complete."""
-        return any(version.label == f"batch{batch_id}" for version in self._folder.history)
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()):
+        self._spark, self._root, self._partition_by = spark, root, list(partition_by)
+        self._schema = StructType.fromDDL(schema)
+        self._folder = VersionedFolder(spark, root)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is there already."""
-        if not self.has_batch(batch_id):
-            with self._folder.publish(f"batch{batch_id}") as path:
-                rows.write.parquet(path)
+    @property
+    def is_new(self) -> bool:
+        """Whether no batch has been added yet."""
+        return self._folder.latest is None
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch, unless one with this ``batch_id`` is there already. Columns that it lacks read as null."""
+        label = "batch" if batch_id is None else f"batch{batch_id}"
+        if batch_id is not None and self._folder.has_label(label):
+            return
+        rows = rows.select(*(name for name in self._schema.names if name in rows.columns))
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        with self._folder.publish(label) as path:
+            rows.write.parquet(path, partitionBy=self._partition_by)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self._reader.parquet(*(version.path for version in self._folder.history))
+        reader = self._spark.read.schema(self._schema)
+        if not self.is_new:
+            reader = reader.option("basePath", self._root)
+        return reader.parquet(*(version.path for version in self._folder.history)).select(*self._schema.names)

@@ -6,7 +6,8 @@ numeric id and its vector, so the id dictionaries can never get out of step with
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.ml.recommendation import ALSModel
+from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.cluster import run_together
 from ratingloom.operators.model import FactorModel
@@ -37,6 +38,12 @@ def load_model(spark: SparkSession, location: str) -> FactorModel:
     return _read_model(spark, model_folder(spark, location))
 
 
+def import_mllib_model(path: str, dictionaries: DataFrame) -> FactorModel:
+    """Take over an ``ALSModel`` that MLlib saved, given the dictionaries of the ids it was trained on."""
+    saved = ALSModel.load(path)
+    return FactorModel.from_ids(saved.userFactors, saved.itemFactors, dictionaries)
+
+
 def serve_model(spark: SparkSession, model_location: str, serving_location: str) -> None:
     """Point a serving location at the model that is now at ``model_location``, in one step."""
     target = model_folder(spark, model_location)

@@ -1,7 +1,8 @@
 """Upserts on plain Parquet, at a cost that follows the batch and not the table.
 
 A batch writes only the rows it changes, as a new version. Readers lay these changes over the last
-snapshot, and every few batches they are folded into a new snapshot.
+snapshot, and every few batches the changes are merged into one. The snapshot itself is rewritten
+only on request, by ``table.replace(table.read())``.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from ratingloom.operators.totals import Totals
 from ratingloom.sources.filesystem import read_text, write_text
 from ratingloom.sources.versions import Version, VersionedFolder
 
-CHANGES_PER_SNAPSHOT = 32
+CHANGES_PER_MERGE = 32
 
 _SNAPSHOT = "snapshot"
 _CHANGE = "change"
+_MERGED = "merged"
 
 
 class UpsertTable:
@@ -52,7 +54,7 @@ class UpsertTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether an upsert with this id is complete."""
-        return any(version.label == f"{_CHANGE}{batch_id}" for version in self._folder.history)
+        return self._folder.has_label(f"{_CHANGE}{batch_id}")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -78,7 +80,7 @@ class UpsertTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         with self._folder.publish(_SNAPSHOT) as path:
-            rows.select(*self.schema.names).write.parquet(f"{path}/rows")
+            self._write(rows, path)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, event_ids: DataFrame | None = None) -> None:
         """Insert ``rows`` or let them replace the stored rows of their keys, all or nothing.
@@ -88,11 +90,13 @@ class UpsertTable:
         :meth:`applied_event_ids`.
         """
         with self._folder.publish(_CHANGE if batch_id is None else f"{_CHANGE}{batch_id}") as path:
-            rows.select(*self.schema.names).write.parquet(f"{path}/rows")
+            self._write(rows, path)
             if event_ids is not None:
                 event_ids.write.parquet(f"{path}/events")
-        if len(self._live_versions()[1]) >= CHANGES_PER_SNAPSHOT:
-            self.replace(self.read())
+        _, changes = self._live_versions()
+        if len(changes) >= CHANGES_PER_MERGE:
+            with self._folder.publish(_MERGED) as path:
+                self._write(self._newest(self._scan_with_file(changes)), path)
 
     def accumulate(
         self, totals: Totals, rows: DataFrame, batch_id: int | None = None, event_ids: DataFrame | None = None
@@ -114,10 +118,15 @@ class UpsertTable:
         for version in self._folder.history[1:]:
             if version.label == _SNAPSHOT:
                 snapshot, changes = [version], []
+            elif version.label == _MERGED:
+                changes = [version]
             else:
                 changes.append(version)
         return snapshot, changes
 
+    def _write(self, rows: DataFrame, version_path: str) -> None:
+        rows.select(*self.schema.names).write.parquet(f"{version_path}/rows")
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         return self._spark.read.schema(self.schema).parquet(*(f"{version.path}/rows" for version in versions))
 

@@ -42,19 +42,23 @@ class VersionedFolder:
         """The current version, if one was published."""
         return self.history[-1] if self.history else None
 
+    def has_label(self, label: str) -> bool:
+        """Whether a version was published under this label."""
+        return any(version.label == label for version in self.history)
+
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[str]:
         """Yield a new path to fill; it becomes the current version if the block ends without error."""
         number = self.latest.number + 1 if self.latest else 0
-        name = f"v{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
+        name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
         version = self._version(name)
         yield version.path
         write_text(self._spark, f"{self._markers}/{name}", "")
         self.history.append(version)
 
     def _version(self, name: str) -> Version:
-        number, _, label = name.removeprefix("v").split("-", 2)
-        return Version(int(number), label, f"{self._root}/{name}")
+        number, _, label = name.split("-", 2)
+        return Version(int(number), label, f"{self._root}/version={name}")
 
 
 def current_folder(spark: SparkSession, location: str) -> str:

@@ -46,9 +46,23 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def at_scale(monkeypatch):
+def configure(spark):
+    """A function that changes a session setting until the test ends."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def at_scale(monkeypatch, configure):
     """Shrink every size limit, so that small tables take the code paths meant for huge ones."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(search, "SHELF_ITEMS", 7)
     monkeypatch.setattr(search, "USERS_PER_TASK", 9)

@@ -10,10 +10,12 @@ from ratingloom.cluster import CHECKPOINT_SETTING, new_output_folder, run_togeth
 from ratingloom.functions.ratings import activity_level
 from ratingloom.operators import joins, reports
 from ratingloom.operators.cleaning import clean_reviews
+from ratingloom.operators.evaluation import compare_with_baselines
 from ratingloom.operators.features import add_features
 from ratingloom.operators.ranking import number_rows
 from ratingloom.operators.recommend import nest_lists
 from ratingloom.operators.splits import Split
+from ratingloom.sources.models import load_model
 from tests.comparison import assert_same_rows
 from tests.made_up import DAY, NEW_YEAR_SECONDS, review, reviews_frame
 
@@ -47,6 +49,13 @@ def test_histogram_edges(spark, lengths, filled):
     assert {row.bin: row.review_count for row in bins if row.review_count} == filled
 
 
+def test_no_predictor_has_an_error_without_training_rows(spark, odd_dir):
+    test = cleaned(spark, [review(reviewer_id="hot", asin="HOT")])
+    compared = compare_with_baselines(load_model(spark, odd_dir), test.limit(0), test).collect()
+    fallbacks = {"global_mean": 0, "user_mean": 1, "product_mean": 1, "stored_model": 0}
+    assert_same_rows(compared, ((name, 1, count, None, None) for name, count in fallbacks.items()))
+
+
 def test_activity_levels(spark):
     row = spark.range(1).select(*(activity_level(F.lit(count)) for count in (4, 5, 19, 20))).first()
     assert tuple(row) == ("low", "medium", "medium", "high")
@@ -60,32 +69,28 @@ def test_split_follows_its_shares_and_its_seed(spark):
         Split(70, 20, 20)
 
 
-def test_rows_are_numbered_across_partitions(spark):
+def test_rows_are_numbered_across_partitions(spark, configure):
     rows = spark.range(5_000).selectExpr("id", "id < 1234 AS early")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = number_rows(rows, [F.desc("id")], "number", restart_by=["early"])
-        assert numbered.rdd.getNumPartitions() > 1
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = number_rows(rows, [F.desc("id")], "number", restart_by=["early"])
+    assert numbered.rdd.getNumPartitions() > 1
     assert_same_rows(numbered.collect(), ((n, n < 1234, (1233 if n < 1234 else 4999) - n) for n in range(5_000)))
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_salting_spreads_a_hot_key_and_changes_no_row(spark, at_scale, how):
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, at_scale, configure, how):
     rows = spark.range(0, 900, 1, 30).selectExpr("CASE WHEN id < 600 THEN 0 WHEN id < 800 THEN id END AS key")
     table = spark.range(700).selectExpr("id AS key", "explode(array('a', 'b')) AS value")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = joins.lookup(rows, table, "key", how).withColumn("task", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    joined = joins.lookup(rows, table, "key", how).withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows((row[:2] for row in joined), rows.join(table, "key", how).collect())
-    assert len({row.task for row in joined if row.key == 0}) > 2
+    for hot_key in (0, None) if how == "left" else (0,):
+        assert len({row.task for row in joined if row.key == hot_key}) > 2
 
 
-def test_a_table_is_measured_by_its_content(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+@pytest.mark.parametrize("threshold", ["10240", "10240b", "10k", "10KB"])
+def test_a_table_is_measured_by_its_content(spark, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert joins.is_small(spark.range(100))
     assert not joins.is_small(spark.range(100).select(F.repeat(F.lit("x"), 200).alias("text")))
     assert not joins.is_small(spark.range(100).select(F.array_repeat("id", 50).alias("vector")))

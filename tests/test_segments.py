@@ -66,7 +66,8 @@ def test_segments_do_not_depend_on_partitioning_and_are_stored_with_their_sizes(
     assert_same_rows(first.collect(), second.collect())
 
     sizes = read_published(spark, location, "centers").select("segment_id", "user_count")
-    assert_same_rows(sizes.collect(), read_published(spark, location, "members").groupBy("segment").count().collect())
+    assert_same_rows(sizes.collect(), second.groupBy("segment_id").count().collect())
+    assert_same_rows(sizes.collect(), read_published(spark, location, "profiles").select(*sizes.columns).collect())
 
 
 def test_fewer_users_than_segments(spark, tmp_path):

@@ -47,8 +47,8 @@ def test_an_unfinished_version_stays_invisible(spark, tmp_path):
     assert read_published(spark, location).count() == 3
 
 
-def test_upserts_follow_a_dictionary_through_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "CHANGES_PER_SNAPSHOT", 3)
+def test_upserts_follow_a_dictionary_through_merges_and_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "CHANGES_PER_MERGE", 3)
     table = UpsertTable.open_or_create(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"])
     assert table.read().isEmpty()
 
@@ -57,6 +57,8 @@ def test_upserts_follow_a_dictionary_through_snapshots(spark, tmp_path, monkeypa
     for batch_id, batch in enumerate(batches):
         table.upsert(small_table(spark, batch.items(), SCHEMA), batch_id)
         expected |= batch
+        if batch_id == 0:
+            table.replace(table.read())
         assert_same_rows(UpsertTable(spark, str(tmp_path)).read().collect(), expected.items())
 
     assert table.has_batch(0) and not table.has_batch(len(batches))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratingloom.functions.sentiment import NEGATIVE_CUES, POSITIVE_CUES, sentiment_category, substring_sentiment
 from ratingloom.functions.text import readability_measures, text_measures, tokens
 from ratingloom.jobs.text import enrich_text
-from ratingloom.operators.terms import add_tokens, fit_vocabulary
+from ratingloom.operators.terms import add_tokens, english_stop_words, fit_vocabulary
 from ratingloom.sources.versions import read_published
 from tests.made_up import ODD_TEXTS, frame, review, reviews_frame
 
@@ -61,9 +61,9 @@ def test_the_edges_of_the_neutral_band_are_neutral(spark):
 
 
 def test_a_full_vocabulary_is_cut_by_count_and_then_by_term(spark):
-    reviews = reviews_frame(spark, [review(review_text=text) for text in ("z z the the the", "c b a", "!!!")])
-    vocabulary = fit_vocabulary(add_tokens(reviews), frame(spark, "stop_words", [{"word": "THE"}]), size=2)
-    assert [row[:4] for row in vocabulary.orderBy("term_index").collect()] == [("z", 0, 2, 1), ("a", 1, 1, 1)]
+    reviews = reviews_frame(spark, [review(review_text=text) for text in ("z z the the the", "d c b", "!!!")])
+    vocabulary = fit_vocabulary(add_tokens(reviews), english_stop_words(spark), size=2)
+    assert [row[:4] for row in vocabulary.orderBy("term_index").collect()] == [("z", 0, 2, 1), ("b", 1, 1, 1)]
 
 
 def test_the_stored_analysis_has_weights_and_statistics(spark, tmp_path):
