@@ -37,7 +37,7 @@ def text_measures(text: Column) -> dict[str, Column]:
     ``word_count`` and ``sentence_count`` count the pieces between separators, empty ones included.
     For a null text the three counts are null and the two ratios are 0.
     """
-    words = _matches(text, WORD)
+    words = _matches(_or_empty(text), WORD)
     marks = _count(text, SENTENCE_MARK)
     return {
         "text_length": F.length(text),

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingloom.cluster import checkpoint
+from ratingloom.cluster import checkpoint, small_table
 from ratingloom.functions.vectors import norm
 from ratingloom.kernels.top_k import Shelf
 from ratingloom.operators.joins import lookup
@@ -64,6 +64,7 @@ class BroadcastShelf:
         if items.num_rows > SHELF_ITEMS:
             raise ValueError(f"A shelf holds at most {SHELF_ITEMS} items.")
         self._items = ordered_items.sparkSession.sparkContext.broadcast(items)
+        self._is_empty = items.num_rows == 0
         self._schema = _list_schema(ordered_items)
         self._decimals = decimals
 
@@ -72,11 +73,12 @@ class BroadcastShelf:
         items, decimals = self._items, self._decimals
 
         def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shelf = Shelf(items.value, decimals) if items.value.num_rows else None
+            shelf = Shelf(items.value, decimals)
             for batch in batches:
-                if shelf is not None:
-                    yield from shelf.search(batch)
+                yield from shelf.search(batch)
 
+        if self._is_empty:
+            return small_table(users.sparkSession, [], self._schema)
         queries = users.select("reviewer_id", "wanted", "features", "seen", "horizon", F.lit(_NO_FLOOR).alias("floor"))
         return queries.mapInArrow(search_partition, self._schema)
 

@@ -1,4 +1,4 @@
-"""Queries that judge the stored model."""
+"""Queries that measure the stored model."""
 
 from pyspark.sql import DataFrame, SparkSession
 

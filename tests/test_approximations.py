@@ -12,11 +12,13 @@ from tests.comparison import assert_same_rows, sql_rows
 
 ALL_COSINES = f"""
 WITH {HISTORY}, {VOCABULARY},
-weights AS (SELECT asin, term, count(*) * idf AS weight FROM uses JOIN vocabulary USING (term) GROUP BY asin, term, idf),
+weights AS (
+    SELECT asin, term, count(*) * idf AS weight FROM uses JOIN vocabulary USING (term) GROUP BY asin, term, idf),
 unit AS (
     SELECT asin, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY asin)) AS weight
     FROM weights WHERE weight > 0)
-SELECT a.asin, b.asin, sum(a.weight * b.weight) FROM unit a JOIN unit b USING (term) WHERE a.asin <> b.asin GROUP BY ALL"""
+SELECT a.asin, b.asin, sum(a.weight * b.weight)
+FROM unit a JOIN unit b USING (term) WHERE a.asin <> b.asin GROUP BY ALL"""
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -75,8 +77,8 @@ def test_users_who_have_seen_the_favorites_still_get_full_lists(spark, odd_dir,
 
 
 def test_frequent_terms(spark, data_dir):
-    content_words = "FROM uses WHERE term NOT IN (SELECT lower(word) FROM stop_words)"
-    counts = dict(sql_rows(data_dir, f"WITH {HISTORY}, {VOCABULARY} SELECT term, count(*) {content_words} GROUP BY ALL"))
+    by_term = "SELECT term, count(*) FROM uses WHERE term NOT IN (SELECT lower(word) FROM stop_words) GROUP BY term"
+    counts = dict(sql_rows(data_dir, f"WITH {HISTORY}, {VOCABULARY} {by_term}"))
     total = sum(counts.values())
     found = text.approx_frequent_terms(spark, data_dir).collect()
 

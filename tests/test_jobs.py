@@ -72,7 +72,8 @@ def test_model_table_and_dictionaries_match_after_a_stop(spark, small_dir, odd_d
         publish_model_table(cleaned_history(spark, small_dir), location)
 
     table = read_published(spark, location, "model_table").collect()
-    used = {entry for row in table for entry in (("user", row.reviewer_id, row.user_id), ("item", row.asin, row.item_id))}
+    used = {("user", row.reviewer_id, row.user_id) for row in table}
+    used |= {("item", row.asin, row.item_id) for row in table}
     assert len(table) == expected_rows
     assert_same_rows(read_published(spark, location, "dictionaries").select("side", "source_key", "id").collect(), used)
 
@@ -150,7 +151,8 @@ def test_product_rankings_are_written(spark, odd_dir, tmp_path):
 
 
 def test_the_summary_is_written_even_without_metrics(spark, tmp_path):
-    reviews = small_table(spark, [("u", "p", 4.256), ("v", "p", None)], "reviewer_id string, asin string, rating double")
+    ratings = [("u", "p", 4.256), ("v", "p", None)]
+    reviews = small_table(spark, ratings, "reviewer_id string, asin string, rating double")
     predictions = small_table(spark, [(4.0, None)], "weighted_rating double, prediction double")
     write_summary(reviews, predictions, str(tmp_path / "summary.md"))
     lines = (tmp_path / "summary.md").read_text().splitlines()
