@@ -3,7 +3,7 @@
 Every update here may be repeated, in whole or in part, without changing the outcome.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.cluster import checkpoint
@@ -46,9 +46,10 @@ def open_current_reviews(raw_reviews: DataFrame, location: str) -> UpsertTable:
 
 
 def merge_events(table: UpsertTable, events: DataFrame) -> None:
-    """Let new and edited reviews replace stored ones that were written no later than they were."""
-    contenders = table.rows_for(events).unionByName(_as_records(events, "feed", "event_id"))
-    table.upsert(_winners(contenders).where("origin = 'feed'"))
+    """Let new and edited reviews replace the stored ones that they outrank. Stored texts are not read."""
+    incumbents = table.rows_for(events).select(*PAIR, F.struct(*_precedence()).alias("to_beat"))
+    challengers = _winners(_as_records(events, "feed", "event_id")).join(incumbents, PAIR, "left")
+    table.upsert(challengers.where(F.isnull("to_beat") | (F.struct(*_precedence()) > F.col("to_beat"))))
 
 
 def open_product_stats(raw_reviews: DataFrame, location: str) -> UpsertTable:
@@ -104,10 +105,13 @@ def _as_records(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
     return rows.withColumns({"origin": F.lit(origin), "source_id": F.col(id_column)}).select(*PAIR, *_CURRENT_COLUMNS)
 
 
-def _winners(records: DataFrame) -> DataFrame:
+def _precedence() -> list[Column | str]:
     """The latest record wins; among equals the feed beats the history, and then the higher id."""
-    order = ["unix_review_time", F.col("origin") == "feed", "source_id"]
-    return latest_per_pair(records, order, _CURRENT_COLUMNS).drop("row_count")
+    return ["unix_review_time", F.col("origin") == "feed", "source_id"]
+
+
+def _winners(records: DataFrame) -> DataFrame:
+    return latest_per_pair(records, _precedence(), _CURRENT_COLUMNS).drop("row_count")
 
 
 def _product_totals() -> Totals:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.operators.joins import lookup
+from ratingloom.operators.joins import lookup_all
 from ratingloom.operators.ranking import number_rows
 
 
@@ -73,6 +73,5 @@ def extend_dictionaries(known: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def add_ids(reviews: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Add ``user_id`` and ``item_id``. Reviews with a key that the dictionaries lack are left out."""
-    for side in SIDES:
-        reviews = lookup(reviews, side.of(dictionaries).select(side.key, side.id), side.key, "inner")
-    return reviews
+    tables = [(side.of(dictionaries).select(side.key, side.id), side.key) for side in SIDES]
+    return lookup_all(reviews, tables, "inner")

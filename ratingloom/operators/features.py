@@ -7,7 +7,7 @@ from ratingloom.cluster import checkpoint
 from ratingloom.functions.ratings import engagement_score, z_score
 from ratingloom.operators.cleaning import rated
 from ratingloom.operators.dictionaries import ITEM, SIDE_KEY, USER, assign_ids, by_side
-from ratingloom.operators.joins import lookup
+from ratingloom.operators.joins import lookup, lookup_all
 
 # The columns of the model table, in stored order.
 MODEL_COLUMNS = (
@@ -75,8 +75,8 @@ def _key_stats(reviews: DataFrame) -> DataFrame:
 
 def _join_features(reviews: DataFrame, stats: DataFrame) -> DataFrame:
     stats = stats.drop("row_count")
-    with_product = lookup(reviews, ITEM.of(stats), ITEM.key)
-    with_both = lookup(with_product, USER.of(stats).withColumnsRenamed(_USER_STAT_NAMES), USER.key)
+    products, users = ITEM.of(stats), USER.of(stats).withColumnsRenamed(_USER_STAT_NAMES)
+    with_both = lookup_all(reviews, [(products, ITEM.key), (users, USER.key)])
     engagement = engagement_score(F.col("review_length"), F.col("user_review_count"), F.col("recency"))
     return with_both.withColumns({"user_zscore": _user_zscore(), "engagement_score": engagement})
 

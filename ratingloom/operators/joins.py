@@ -1,12 +1,14 @@
 """Joins that stay balanced when one product or one account holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType, StructField
+from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
 
-from ratingloom.cluster import broadcast_budget, checkpoint, shuffle_partition_count
+from ratingloom.cluster import broadcast_budget, checkpoint, run_together, shuffle_partition_count
 
 ROWS_PER_SALT = 20_000
 # More salts than this per shuffle partition would only copy table rows without spreading further.
@@ -14,40 +16,33 @@ MAX_SALTS_PER_PARTITION = 4
 # Bounds the broadcast list of hot keys. A key outside it holds less than 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 
+Keys = str | Sequence[str]
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with few rows per key.
 
-    The table is measured, then broadcast if it is small and joined with salted keys if not.
-    Measuring reads it, so pass a stored or checkpointed table. ``how`` is ``left`` or ``inner``.
+    The table is measured and broadcast if it is small. If not, the hot keys are found and each is
+    spread over several tasks. Measuring reads the table, so pass a stored or checkpointed one.
+    ``how`` is ``left`` or ``inner``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    return lookup_all(rows, [(table, on)], how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each hot key over several tasks and copies only its table rows."""
-    most_salts = MAX_SALTS_PER_PARTITION * shuffle_partition_count(rows.sparkSession)
-    busiest = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"))
-    hot_keys = checkpoint(
-        busiest.limit(MAX_HOT_KEYS).select(
-            # As a struct the key also matches itself when it is null, which can be the hottest key of all.
-            F.struct(*keys).alias("_hot_key"),
-            F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts)).alias("_salts"),
-        )
-    )
+def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left") -> DataFrame:
+    """:func:`lookup` in several tables, with at most one extra pass over ``rows`` for all hot keys."""
+    joins = [(table, [on] if isinstance(on, str) else list(on)) for table, on in tables]
+    fits = run_together(rows.sparkSession, *(partial(is_small, table) for table, _ in joins))
+    large = [join for join, small in zip(joins, fits) if not small]
 
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
-
-    # Unlike a random number the partition id is the same when a lost task is rerun, and unlike a
-    # hash of the row it also separates exact copies.
-    salted = with_salt(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-    copied = with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    # The shuffles come first, so that they need not carry the columns of the broadcast tables.
+    if large:
+        hot_keys = _find_hot_keys(rows, [keys for _, keys in large])
+        for table, keys in large:
+            rows = _salted_join(rows, table, keys, how, hot_keys)
+    for table, keys in compress(joins, fits):
+        rows = rows.join(F.broadcast(table), keys, how)
+    return rows
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -64,6 +59,36 @@ def is_small(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= broadcast_budget(table.sparkSession)
 
 
+def _find_hot_keys(rows: DataFrame, key_sets: Sequence[list[str]]) -> DataFrame:
+    """The hash of every key with too many rows for one task, and the number of ``_salts`` it needs."""
+    most_salts = MAX_SALTS_PER_PARTITION * shuffle_partition_count(rows.sparkSession)
+    hashes = F.array_distinct(F.array(*(_key_hash(keys, rows.schema) for keys in key_sets)))
+    counts = rows.select(F.explode(hashes).alias("_hot_key")).groupBy("_hot_key").count()
+    busiest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts))
+    return checkpoint(busiest.select("_hot_key", salts.alias("_salts")))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
+    """A shuffle join in which only the table rows of hot keys are copied, once per salt."""
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_hot_key", _key_hash(keys, rows.schema))
+        marked = marked.join(F.broadcast(hot_keys), "_hot_key", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
+
+    # Unlike a random number the partition id is the same when a lost task is rerun, and unlike a
+    # hash of the row it also separates exact copies.
+    salted = with_salt(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    copied = with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(keys: list[str], schema: StructType) -> Column:
+    """Also defined for null, which can be the hottest key of all. A collision only salts a key in vain."""
+    return F.xxhash64(F.lit(",".join(keys)), *(F.col(key).try_cast(schema[key].dataType) for key in keys))
+
+
 def _field_bytes(field: StructField) -> str:
     name, kind = f"`{field.name}`", field.dataType
     if isinstance(kind, StringType):

@@ -51,6 +51,7 @@ def nearest_center(centers: Centers) -> Column:
         gaps = [f"({POINT}[{axis}] - {float(value)!r}D)" for axis, value in enumerate(center)]
         squared = " + ".join(f"{gap} * {gap}" for gap in gaps)
         options.append(f"struct({squared} AS squared_distance, {int(segment_id)}L AS segment_id)")
+    # The null never wins, but keeps the expression valid when there are no centers.
     options.append("CAST(NULL AS struct<squared_distance: double, segment_id: bigint>)")
     return F.expr(f"array_min(array({', '.join(options)}))")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.functions.vectors import dot
 from ratingloom.operators.dictionaries import ITEM, USER, Side
-from ratingloom.operators.joins import lookup
+from ratingloom.operators.joins import lookup_all
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,6 @@ class FactorModel:
 
 def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, on: tuple[str, str], how: str) -> DataFrame:
     """Add the ``prediction`` of two factor tables, joined by the user and the product column in ``on``."""
-    user_column, item_column = on
-    with_user = lookup(pairs, users.withColumnRenamed("features", "_user"), user_column, how)
-    with_both = lookup(with_user, items.withColumnRenamed("features", "_item"), item_column, how)
+    tables = (users.withColumnRenamed("features", "_user"), items.withColumnRenamed("features", "_item"))
+    with_both = lookup_all(pairs, list(zip(tables, on)), how)
     return with_both.withColumn("prediction", dot(F.col("_user"), F.col("_item"))).drop("_user", "_item")

@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet, at a cost that follows the batch and not the table.
+"""Upserts on plain Parquet that do not rewrite the table.
 
 A batch writes only the rows it changes, as a new version. Readers lay these changes over the last
 snapshot, and every few batches the changes are merged into one. The snapshot itself is rewritten
