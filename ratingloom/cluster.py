@@ -18,6 +18,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -26,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="ratingloom-")
     if context.getCheckpointDir() is None:

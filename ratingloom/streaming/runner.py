@@ -1,15 +1,23 @@
 """What all streaming jobs share: where they keep their progress, and how they are started."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ratingloom.cluster import cached
+from ratingloom.cluster import cached, core_count, is_local
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A redelivery may come at any time, so the ids seen so far are never forgotten and would outgrow
+# the executors' heaps. RocksDB keeps them on disk and saves only what a batch adds.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
 
 
 def table_folder(location: str) -> str:
@@ -24,7 +32,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, location: str, every: s
     has caught up.
     """
     triggered = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    with _state_on_disk(spark):
+    with _stream_defaults(spark):
         return triggered.option("checkpointLocation", f"{location}/progress").start()
 
 
@@ -46,17 +54,18 @@ def start_batches(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB unless the session chose a state store.
-
-    A redelivery may come at any time, so the ids seen so far are never forgotten and would outgrow
-    the executors' heaps.
-    """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a starting query copies them."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition gets a state store, and one machine has no use for 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(core_count(spark))
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -29,7 +29,11 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
+    try:
+        assert_same_rows(result.collect(), expected)
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

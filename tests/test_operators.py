@@ -2,11 +2,12 @@
 
 from collections import Counter
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratingloom.cluster import CHECKPOINT_SETTING, new_output_folder, run_together, small_table
+from ratingloom.cluster import CHECKPOINT_SETTING, new_output_folder, run_together, shared_folder, small_table
 from ratingloom.functions.ratings import activity_level
 from ratingloom.operators import joins, reports
 from ratingloom.operators.cleaning import clean_reviews
@@ -108,6 +109,12 @@ def test_outputs_go_under_the_shared_folder(spark):
     assert new_output_folder(spark, "x") != new_output_folder(spark, "x")
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
