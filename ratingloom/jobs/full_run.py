@@ -14,7 +14,7 @@ from ratingloom.operators.joins import lookup
 from ratingloom.operators.recommend import lists_for_most_active
 from ratingloom.operators.segments import SWEEP_COUNTS
 from ratingloom.operators.splits import DEFAULT_SPLIT, TRAIN, Split
-from ratingloom.operators.training import DEFAULT_SETTINGS, AlsSettings, train_model
+from ratingloom.operators.training import DEFAULT_SETTINGS, AlsSettings, RatingMatrix
 from ratingloom.sources.intake import accepted_reviews
 from ratingloom.sources.models import write_model
 from ratingloom.sources.versions import VersionedFolder
@@ -39,7 +39,7 @@ def run_everything(
         reviews = accepted_reviews(write_intake(spark, source, f"{folder}/intake", as_of))
         fitted, members, (table, dictionaries), _ = run_together(
             spark,
-            lambda: train_model(split.rows(reviews, TRAIN), settings),
+            lambda: RatingMatrix.of(split.rows(reviews, TRAIN)).fit(settings),
             lambda: write_segments(reviews, f"{folder}/segments", compared_counts=SWEEP_COUNTS),
             lambda: write_model_table(reviews, folder),
             lambda: write_chart_tables(reviews, f"{folder}/reports"),

@@ -44,7 +44,8 @@ def continue_training(
             lambda: SideSolver(ratings, "asin", "reviewer_id", reg_param),
         )
         for done in range(len(progress.history), iterations):
-            improved = item_solver.solve(user_solver.solve(items_after(done)))
+            users = user_solver.solve(items_after(done))
+            improved = item_solver.solve(checkpoint(users) if item_solver.has_hot_keys else users)
             with progress.publish() as folder:
                 improved.withColumn("round_number", F.lit(done + 1)).write.parquet(folder)
         final_users = user_solver.solve(items_after(iterations - 1))

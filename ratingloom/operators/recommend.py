@@ -46,7 +46,8 @@ class Recommender:
         pairs = reviews.select(*PAIR, F.lit(1).alias("usable_reviews"))
         review_count = F.sum("usable_reviews").alias("usable_reviews")
         if audience is None:
-            self.seen = pairs = checkpoint(pairs.groupBy(*PAIR).agg(review_count))
+            pairs = checkpoint(pairs.groupBy(*PAIR).agg(review_count))
+            self.seen = pairs.select(*PAIR)
         else:
             self.seen = checkpoint(lookup(pairs, audience, "reviewer_id", "inner").select(*PAIR).distinct())
         self.products = pairs.groupBy("asin").agg(review_count)
