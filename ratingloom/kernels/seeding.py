@@ -2,14 +2,18 @@
 
 import numpy as np
 
+# Few points have many poor local optima but are cheap to cluster, so they get more restarts.
 RESTARTS = 10
+FEW_POINTS = 500
+RESTARTS_FOR_FEW_POINTS = 50
 STEPS = 25
 
 
 def starting_centers(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """The best of several k-means++ runs, in sorted order; fewer than ``k`` if the points run out."""
     random = np.random.default_rng(seed)
-    runs = [_settle(points, weights, _scatter(points, weights, k, random)) for _ in range(RESTARTS)]
+    restarts = RESTARTS_FOR_FEW_POINTS if len(points) <= FEW_POINTS else RESTARTS
+    runs = [_settle(points, weights, _scatter(points, weights, k, random)) for _ in range(restarts)]
     lowest = min(cost for cost, _ in runs)
     centers = next(centers for cost, centers in runs if cost <= lowest * (1 + 1e-9))
     return centers[np.lexsort(centers.round(9).T[::-1])]

@@ -39,7 +39,8 @@ def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: s
     if large:
         hot_keys = _find_hot_keys(rows, [keys for _, keys in large])
         for table, keys in large:
-            rows = _salted_join(rows, table, keys, how, hot_keys)
+            other_keys = [key for _, others in joins for key in others if key not in keys]
+            rows = _salted_join(rows, table, keys, how, hot_keys, _lot(other_keys))
     for table, keys in compress(joins, fits):
         rows = rows.join(F.broadcast(table), keys, how)
     return rows
@@ -69,19 +70,28 @@ def _find_hot_keys(rows: DataFrame, key_sets: Sequence[list[str]]) -> DataFrame:
     return checkpoint(busiest.select("_hot_key", salts.alias("_salts")))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
-    """A shuffle join in which only the table rows of hot keys are copied, once per salt."""
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame, lot: Column
+) -> DataFrame:
+    """A shuffle join in which ``lot`` deals out the rows of a hot key, and only its table rows are copied."""
 
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_hot_key", _key_hash(keys, rows.schema))
         marked = marked.join(F.broadcast(hot_keys), "_hot_key", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
-    # Unlike a random number the partition id is the same when a lost task is rerun, and unlike a
-    # hash of the row it also separates exact copies.
-    salted = with_salt(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-    copied = with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salts = F.coalesce("_salts", F.lit(1))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return with_salt(rows, F.pmod(lot, salts)).join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _lot(other_keys: list[str]) -> Column:
+    """A number that varies among the rows of one key but, unlike a random one, not when a lost task is rerun.
+
+    The hash tells a hot user's products apart, and the partition id even exact copies.
+    """
+    partition = F.spark_partition_id().cast("long")
+    return partition + F.hash(*other_keys) if other_keys else partition
 
 
 def _key_hash(keys: list[str], schema: StructType) -> Column:
