@@ -19,8 +19,8 @@ CONCURRENT_ACTIONS = 8
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:

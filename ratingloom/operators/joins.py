@@ -1,12 +1,13 @@
 """Joins that stay balanced when one product or one account holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import compress
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, FloatType, StringType, StructType
 
 from ratingloom.cluster import broadcast_budget, checkpoint, run_together, shuffle_partition_count
 
@@ -15,34 +16,45 @@ ROWS_PER_SALT = 20_000
 MAX_SALTS_PER_PARTITION = 4
 # Bounds the broadcast list of hot keys. A key outside it holds less than 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
+# The text columns that are known to be short, and therefore cheap to hash.
+SHORT_STRINGS = ("reviewer_id", "asin")
 
 Keys = str | Sequence[str]
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", row_count: str | None = None) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with few rows per key.
 
     The table is measured and broadcast if it is small. If not, the hot keys are found and each is
     spread over several tasks. Measuring reads the table, so pass a stored or checkpointed one.
-    ``how`` is ``left`` or ``inner``.
+    ``how`` is ``left`` or ``inner``. Finding the hot keys takes a pass over ``rows``, unless
+    ``row_count`` names a column of the table that tells how many of them have each key.
     """
-    return lookup_all(rows, [(table, on)], how)
+    return lookup_all(rows, [(table, on)], how, row_count)
+
 
+def lookup_all(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left", row_count: str | None = None
+) -> DataFrame:
+    """:func:`lookup` in several tables, with at most one extra pass over ``rows`` for all hot keys.
 
-def lookup_all(rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left") -> DataFrame:
-    """:func:`lookup` in several tables, with at most one extra pass over ``rows`` for all hot keys."""
+    The ``row_count`` column only steers the joins and is not part of the result.
+    """
     joins = [(table, [on] if isinstance(on, str) else list(on)) for table, on in tables]
     fits = run_together(rows.sparkSession, *(partial(is_small, table) for table, _ in joins))
     large = [join for join, small in zip(joins, fits) if not small]
+    steering = [row_count] if row_count else []
 
     # The shuffles come first, so that they need not carry the columns of the broadcast tables.
     if large:
-        hot_keys = _find_hot_keys(rows, [keys for _, keys in large])
+        counts = _stated_counts(large, row_count, rows.schema) if row_count else _count_keys(rows, large)
+        hot_keys, lot = _hot_keys(counts), _lot(rows.schema)
         for table, keys in large:
-            other_keys = [key for _, others in joins for key in others if key not in keys]
-            rows = _salted_join(rows, table, keys, how, hot_keys, _lot(other_keys))
+            rows = _salted_join(rows, table.drop(*steering), keys, how, hot_keys, lot)
     for table, keys in compress(joins, fits):
-        rows = rows.join(F.broadcast(table), keys, how)
+        rows = rows.join(F.broadcast(table.drop(*steering)), keys, how)
     return rows
 
 
@@ -55,16 +67,28 @@ def is_small(table: DataFrame) -> bool:
     """Whether the table's uncompressed rows fit the session's broadcast threshold.
 
     Spark's own estimate goes by compressed file sizes and guesses, and can be far too low.
+    A DataFrame is measured only once, however often it is joined.
     """
-    row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= broadcast_budget(table.sparkSession)
+    if table not in _measured_bytes:
+        row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+        _measured_bytes[table] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return _measured_bytes[table] <= broadcast_budget(table.sparkSession)
+
 
+def _count_keys(rows: DataFrame, joins: Sequence[tuple[DataFrame, list[str]]]) -> DataFrame:
+    hashes = F.array_distinct(F.array(*(_key_hash(keys, rows.schema) for _, keys in joins)))
+    return rows.select(F.explode(hashes).alias("_hot_key")).groupBy("_hot_key").count()
 
-def _find_hot_keys(rows: DataFrame, key_sets: Sequence[list[str]]) -> DataFrame:
+
+def _stated_counts(joins: Sequence[tuple[DataFrame, list[str]]], row_count: str, schema: StructType) -> DataFrame:
+    stated = (table.select(_key_hash(keys, schema).alias("_hot_key"), row_count) for table, keys in joins)
+    busy = reduce(DataFrame.union, stated).where(F.col(row_count) > ROWS_PER_SALT)
+    return busy.groupBy("_hot_key").agg(F.max(row_count).alias("count"))
+
+
+def _hot_keys(counts: DataFrame) -> DataFrame:
     """The hash of every key with too many rows for one task, and the number of ``_salts`` it needs."""
-    most_salts = MAX_SALTS_PER_PARTITION * shuffle_partition_count(rows.sparkSession)
-    hashes = F.array_distinct(F.array(*(_key_hash(keys, rows.schema) for keys in key_sets)))
-    counts = rows.select(F.explode(hashes).alias("_hot_key")).groupBy("_hot_key").count()
+    most_salts = MAX_SALTS_PER_PARTITION * shuffle_partition_count(counts.sparkSession)
     busiest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts))
     return checkpoint(busiest.select("_hot_key", salts.alias("_salts")))
@@ -85,13 +109,13 @@ def _salted_join(
     return with_salt(rows, F.pmod(lot, salts)).join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _lot(other_keys: list[str]) -> Column:
+def _lot(schema: StructType) -> Column:
     """A number that varies among the rows of one key but, unlike a random one, not when a lost task is rerun.
 
-    The hash tells a hot user's products apart, and the partition id even exact copies.
+    The hash of the narrow columns tells the rows of one partition apart, and the partition id even exact copies.
     """
-    partition = F.spark_partition_id().cast("long")
-    return partition + F.hash(*other_keys) if other_keys else partition
+    narrow = [f"`{field.name}`" for field in schema if field.name in SHORT_STRINGS or _has_fixed_width(field.dataType)]
+    return F.spark_partition_id().cast("long") + F.hash(F.lit(0), *narrow)
 
 
 def _key_hash(keys: list[str], schema: StructType) -> Column:
@@ -99,10 +123,19 @@ def _key_hash(keys: list[str], schema: StructType) -> Column:
     return F.xxhash64(F.lit(",".join(keys)), *(F.col(key).try_cast(schema[key].dataType) for key in keys))
 
 
-def _field_bytes(field: StructField) -> str:
-    name, kind = f"`{field.name}`", field.dataType
-    if isinstance(kind, StringType):
-        return f"16L + coalesce(octet_length({name}), 0)"
-    if isinstance(kind, ArrayType):
-        return f"16L + {4 if isinstance(kind.elementType, FloatType) else 8}L * coalesce(array_size({name}), 0)"
-    return "8L"
+def _has_fixed_width(kind: DataType) -> bool:
+    return isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for the memory that one value takes."""
+    if _has_fixed_width(kind):
+        return "8L"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if not isinstance(kind, ArrayType):
+        return f"16L + coalesce(octet_length(cast({value} AS string)), 0)"
+    if _has_fixed_width(kind.elementType):
+        return f"16L + {4 if isinstance(kind.elementType, FloatType) else 8}L * coalesce(array_size({value}), 0)"
+    element = _value_bytes("element", kind.elementType)
+    return f"16L + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"

@@ -38,6 +38,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not in use yet."""
+    system, source = _locate(spark, path)
+    if not system.rename(source, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
