@@ -30,10 +30,10 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into stretches of whole texts with about :data:`SLICE_BYTES` each."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a column into stretches of whole texts with about ``slice_bytes`` each."""
     sizes = np.asarray(pc.binary_length(texts).fill_null(0))
-    bounds = run_bounds(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES).tolist()
+    bounds = run_bounds(np.cumsum(sizes, dtype=np.int64) // slice_bytes).tolist()
     return map(slice, bounds[:-1], bounds[1:])
 
 

@@ -1,17 +1,64 @@
 """Ready-made corpus queries. Each takes ``(spark, data_dir)`` and applies one operator to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.llm.documents import spread_documents
+from ratingloom.llm.impact_search import exact_top_k, to_integers
+from ratingloom.llm.jaccard_join import similarity_classes
 from ratingloom.llm.licenses import scan_licenses
 from ratingloom.llm.line_dedup import drop_common_lines
 from ratingloom.llm.mixing import cyclic_weights, mix_sources
+from ratingloom.llm.nearest_neighbors import build_index
 from ratingloom.llm.packing import pack_documents, tokenizer_file
+from ratingloom.llm.secret_scan import PATTERNS, TAGGED, find_secrets, train_tagger_for
 from ratingloom.llm.tables import read_corpus_table
+from ratingloom.llm.toxicity import fit_toxicity_model
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER = "byte_bpe_50k.json"
+TOXIC_FROM = 0.3
+# The searches ask for this many neighbors of every vector whose id is a multiple of QUERY_STRIDE.
+NEIGHBORS = 20
+QUERY_STRIDE = 20
+INTEGER_SCALE = 64
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of partners, at a 5-gram similarity of 0.8 or more."""
+    return similarity_classes(_documents(spark, data_dir))
+
+
+def exact_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 20th vector, exactly the 20 others with the highest inner product in steps of 1/64."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    integers = vectors.withColumn("embedding", to_integers("embedding", INTEGER_SCALE))
+    return exact_top_k(_query_vectors(integers), integers, NEIGHBORS)
+
+
+def approximate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 20th vector, nearly the 20 others with the highest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(_query_vectors(vectors), NEIGHBORS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with the number and a digest of those that the fixed patterns find."""
+    tagger = train_tagger_for(read_corpus_table(spark, data_dir, "documents"))
+    found = find_secrets(_documents(spark, data_dir), tagger)
+    counts = (F.size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind, _, _ in PATTERNS)
+    by_pattern = F.filter("secrets", lambda span: span["kind"] != TAGGED)
+    digest = F.sha2(_span_list(by_pattern), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _span_list(F.col("secrets")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. The labels of a quarter of them are held out, to measure the model by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
+    scored = _documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +90,15 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def _query_vectors(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+
+
+def _spans_of(kind: str) -> Column:
+    return F.filter("secrets", lambda span: span["kind"] == kind)
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
