@@ -10,10 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ratingloom.llm.kernels.ragged import text_slices
-from ratingloom.llm.kernels.words import ALPHANUMERIC, find_words, ids_among
+from ratingloom.llm.kernels.words import ALPHANUMERIC, find_words, hash_spans, ids_among
 
 # The id of all words outside the vocabulary, and of the start of a text.
 OTHER = 0
+# A word that is not in the vocabulary itself may be there by its first bytes, pooled with its other forms.
+STEM_BYTES = 5
 _NON_ASCII_MARK = r"[^\x00-\x7f\pL\pM\pN]"
 
 
@@ -21,8 +23,8 @@ _NON_ASCII_MARK = r"[^\x00-\x7f\pL\pM\pN]"
 class KneserNeyPair:
     """Two interpolated models: ``P(w | v) = direct(v, w) + backoff(v) * continuation(w)``.
 
-    ``vocabulary`` holds word hashes, whose ids count from 1. ``bigrams`` holds the keys of the stored
-    bigrams, and ``direct`` their discounted probabilities after a leading 0 for all others.
+    ``vocabulary`` holds hashes of words and stems, whose ids count from 1. ``bigrams`` holds the keys of
+    the stored bigrams, and ``direct`` their discounted probabilities after a leading 0 for all others.
     """
 
     vocabulary: np.ndarray
@@ -41,7 +43,7 @@ class KneserNeyPair:
         ratios = [np.zeros(0)]
         for part in text_slices(texts):
             hashes, word_counts = word_hashes(texts[part])
-            words = ids_among(hashes, self.vocabulary)
+            words = word_ids(hashes, self.vocabulary)
             ordinary, toxic = self.probabilities(preceding(words, word_counts), words)
             text = np.repeat(np.arange(len(word_counts)), word_counts)
             totals = np.bincount(text, np.log(toxic / ordinary), len(word_counts))
@@ -75,9 +77,16 @@ def estimate(
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all lower-cased runs of letters and digits, and how many each text has."""
+    """A row of hashes of all lower-cased runs of letters and digits, one of their stems, and each text's count."""
     words = find_words(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_MARK, " "), ALPHANUMERIC)
-    return words.hashes().view(np.int64), np.diff(words.bounds)
+    stems = hash_spans(words.data, words.starts, np.minimum(words.ends, words.starts + STEM_BYTES))
+    return np.stack([words.hashes(), ~stems]).view(np.int64), np.diff(words.bounds)
+
+
+def word_ids(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """For each column of :func:`word_hashes`, the id of the word, else that of its stem, else :data:`OTHER`."""
+    whole, stem = (ids_among(row, vocabulary) for row in hashes)
+    return np.where(whole == OTHER, stem, whole)
 
 
 def preceding(words: np.ndarray, word_counts: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@
 One bigram model is counted from all toxic training texts and one from all ordinary ones. A text's
 evidence is the difference of its two log-likelihoods per word, which a logistic curve turns into a score.
 
-The models tell apart only the words whose use differs significantly between the classes. All others
-are one symbol: modeled separately, their sampling noise would drown the few words that matter.
+The models tell apart only the words and stems whose use differs significantly between the classes. All
+others are one symbol: modeled separately, their sampling noise would drown the few words that matter.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.cluster import checkpoint
 from ratingloom.llm.documents import narrow_to
-from ratingloom.llm.kernels.kneser_ney import KneserNeyPair, estimate, ids_among, preceding, word_hashes
+from ratingloom.llm.kernels.kneser_ney import OTHER, KneserNeyPair, estimate, preceding, word_hashes, word_ids
 from ratingloom.llm.kernels.ragged import run_bounds, text_slices
 
 CLASSES = ("ordinary", "toxic")
@@ -98,7 +98,8 @@ def _log_ratio(language_models: KneserNeyPair, text: Column | str) -> Column:
 
 
 def _class_sums(amount: Column) -> list[Column]:
-    return [F.sum(amount * (F.col("is_toxic") == bool(index)).cast("long")).alias(name) for index, name in enumerate(CLASSES)]
+    toxic = F.col("is_toxic").cast("long")
+    return [F.sum(amount * (1 - toxic)).alias("ordinary"), F.sum(amount * toxic).alias("toxic")]
 
 
 def _by_class(table: pa.Table) -> np.ndarray:
@@ -122,14 +123,16 @@ def _distinctive_words(examples: DataFrame, class_sizes: list[int], settings: To
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for is_toxic, hashes, word_counts in _words_by_class(batches):
-            encoded = pa.array(hashes).dictionary_encode()
-            words, size = np.asarray(encoded.indices), len(encoded.dictionary)
-            uses = np.sort(np.repeat(np.arange(len(word_counts)) << 32, word_counts) + words)
-            documents = np.bincount(uses[run_bounds(uses)[:-1]] & 0xFFFFFFFF, minlength=size)
-            contexts = np.zeros(size, dtype=np.int64)
-            np.bitwise_or.at(contexts, words, 1 << (preceding(hashes, word_counts) & 63))
-            columns = [encoded.dictionary, np.full(size, is_toxic), documents, contexts]
-            yield pa.record_batch(columns, ["word", "is_toxic", "documents", "contexts"])
+            texts = np.repeat(np.arange(len(word_counts)), word_counts)
+            context_bits = 1 << (preceding(hashes[0], word_counts) & 63)
+            for encoded in (pa.array(row).dictionary_encode() for row in hashes):
+                words, size = np.asarray(encoded.indices), len(encoded.dictionary)
+                uses = np.sort(texts << 32 | words)
+                documents = np.bincount(uses[run_bounds(uses)[:-1]] & 0xFFFFFFFF, minlength=size)
+                contexts = np.zeros(size, dtype=np.int64)
+                np.bitwise_or.at(contexts, words, context_bits)
+                columns = [encoded.dictionary, np.full(size, is_toxic), documents, contexts]
+                yield pa.record_batch(columns, ["word", "is_toxic", "documents", "contexts"])
 
     tallies = examples.mapInArrow(tally, "word long, is_toxic boolean, documents long, contexts long")
     sketches = (F.bit_or(F.when(F.col("is_toxic") == is_toxic, F.col("contexts"))) for is_toxic in (False, True))
@@ -157,7 +160,7 @@ def _g_statistic(counts: list[Column], class_sizes: list[int]) -> Column:
 def _count_bigrams(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for is_toxic, hashes, word_counts in _words_by_class(batches):
-            words = ids_among(hashes, vocabulary)
+            words = word_ids(hashes, vocabulary)
             pairs, counts = np.unique(preceding(words, word_counts) << 32 | words, return_counts=True)
             columns = [pairs >> 32, pairs & 0xFFFFFFFF, np.full(len(pairs), is_toxic), counts]
             yield pa.record_batch(columns, ["previous", "word", "is_toxic", "count"])
@@ -174,7 +177,10 @@ def _estimate_models(bigrams: DataFrame, vocabulary: np.ndarray, settings: Toxic
         return np.stack([np.bincount(np.asarray(table[key]), own, size) for own in _by_class(table)])
 
     contexts = per_word("previous", (F.sum(name).alias(name) for name in CLASSES))
-    continuations = per_word("word", (F.count_if(F.col(name) > 0).alias(name) for name in CLASSES))
+    # The symbol for all other words stands for a different context nearly every time.
+    is_pooled = F.col("previous") == OTHER
+    distinct = (F.sum(F.when(is_pooled, F.col(name)).otherwise(F.signum(name))).alias(name) for name in CLASSES)
+    continuations = per_word("word", distinct)
     keyed = bigrams.withColumn("key", F.col("previous") * size + F.col("word"))
     stored = keyed.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "key").limit(settings.max_bigrams).toArrow()
     return estimate(vocabulary, np.asarray(stored["key"]), _by_class(stored), contexts, continuations, settings.discount)
