@@ -26,7 +26,7 @@ INTEGER_SCALE = 64
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies and its number of partners, at a 5-gram similarity of 0.8 or more."""
-    return similarity_classes(_documents(spark, data_dir))
+    return similarity_classes(_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
 def exact_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
