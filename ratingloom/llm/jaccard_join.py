@@ -4,15 +4,13 @@
 2. The sets are split recursively on sampled shared tokens, in as many runs as the target recall needs.
 3. Small buckets are compared by brute force on their signatures. A large one that no longer falls
    apart consists of near copies and is kept whole. Both only yield a spanning forest, never all pairs.
-4. The resulting neighborhoods are checked exactly, in tiles of bounded size. Each pair lies in one
-   tile, so links are counted there and need not exist as rows.
+4. The resulting neighborhoods are checked exactly; see :mod:`ratingloom.llm.neighborhoods`.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +20,16 @@ from pyspark.sql import functions as F
 from ratingloom.cluster import checkpoint
 from ratingloom.kernels.arrays import flat_values, to_lists
 from ratingloom.llm.components import connected_components
-from ratingloom.llm.documents import document_key, narrow_to, unfold
-from ratingloom.llm.kernels.chosen_paths import connect_buckets, extend_paths, recall, unite
-from ratingloom.llm.kernels.ragged import run_bounds, text_slices, whole_groups
-from ratingloom.llm.kernels.shingles import ShingleSets, jaccard_matrix, shingle_sets
+from ratingloom.llm.documents import unfold
+from ratingloom.llm.kernels.chosen_paths import connect_buckets, extend_paths, recall
+from ratingloom.llm.kernels.ragged import text_slices, whole_groups
+from ratingloom.llm.kernels.shingles import shingle_sets
+from ratingloom.llm.neighborhoods import ExactCheck
 from ratingloom.operators.joins import lookup
 
 # Splitting needs no shuffle, so buckets are only gathered and measured every few levels.
 LEVELS_PER_ROUND = 3
 MAX_RUNS = 1_000
-TILE = ["neighborhood", "low_block", "high_block"]
 
 
 @dataclass(frozen=True)
@@ -82,11 +80,10 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     share a ``doc_id`` may end in one class. Rows with a null ``doc_id`` take no part. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    sketches = checkpoint(_sketch(docs, settings))
+    texts = _identified_texts(docs)
+    sketches = checkpoint(_sketch(texts, settings))
     sets = checkpoint(_fold_copies(sketches))
-    neighborhoods = connected_components(_candidate_edges(sets, settings))
-    checked = checkpoint(_check_tiles(_tiles(docs, sets, neighborhoods, settings), settings))
+    checked = _join(texts, sets, settings, count_links=True)
 
     classes = connected_components(checked.select("set_id", "linked_to")).toDF("set_id", "class_id")
     links = checked.groupBy("digest").agg(F.sum("links").alias("links"))
@@ -105,14 +102,36 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """Of each class of :func:`similarity_classes`, one row with the smallest ``doc_id``, with all its columns.
 
     Of several rows with that id, the one with the smallest text stays. Rows with a null ``doc_id`` all stay.
+    Links need not be counted for this, which saves most comparisons in large groups of near copies.
     """
-    classes = similarity_classes(docs, settings)
-    keepers = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
+    texts = _identified_texts(docs)
+    sets = checkpoint(_fold_copies(_sketch(texts, settings)))
+    followers = connected_components(_join(texts, sets, settings, count_links=False).select("set_id", "linked_to"))
+    keepers = sets.join(followers, F.col("set_id") == F.col("node"), "left_anti").select(F.col("set_id").alias("doc_id"))
+
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
     numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
     return unfold(numbered.where(F.col("place") == 1), {}).union(docs.where(F.col("doc_id").isNull()))
 
 
+def _identified_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+
+
+def _join(texts: DataFrame, sets: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """The checkpointed outcome of the exact check, for the sets that chosen paths bring together."""
+    roots = {"paths": F.sequence(F.lit(1), F.lit(settings.runs)), "sizes": F.array_repeat(F.lit(0), settings.runs)}
+    members = _next_round(sets.withColumns(roots), settings, may_split=settings.rounds > 1)
+    # Most sets are alone in all their buckets by now, and never need to move again.
+    company = members.groupBy("set_id").agg(F.sum("size").alias("centrality"))
+    candidates = checkpoint(sets.join(company, "set_id"))
+
+    followers = connected_components(_candidate_edges(candidates, members, settings))
+    neighborhoods = followers.union(followers.select("root", "root").distinct()).toDF("set_id", "neighborhood")
+    check = ExactCheck(settings.threshold, settings.shingle_words, settings.block_sets, settings.block_bytes)
+    return checkpoint(check.run(texts, candidates.drop("signature").join(neighborhoods, "set_id"), count_links))
+
+
 def _sketch(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
@@ -139,26 +158,17 @@ def _fold_copies(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_edges(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Edges between set ids that connect, with the target recall, any two similar sets."""
-    signatures = sets.select("set_id", "signature")
-    roots = {"paths": F.sequence(F.lit(1), F.lit(settings.runs)), "sizes": F.array_repeat(F.lit(0), settings.runs)}
-    crowded = signatures.withColumns(roots)
-    leaves = []
-    for rounds_left in reversed(range(settings.rounds)):
-        members = checkpoint(_gather_buckets(_split(crowded, settings), settings, may_split=rounds_left > 0))
-        if not leaves:
-            # Most sets are alone in all their buckets by now, and never need to move again.
-            signatures = checkpoint(signatures.join(members, "set_id", "left_semi"))
-        leaves.append(members.where(F.col("fate") != "split"))
-        members = members.where(F.col("fate") == "split")
-        if not members.count():
-            break
-        crowded = members.join(signatures, "set_id").withColumns({"paths": F.array("path"), "sizes": F.array("size")})
-
-    members = reduce(DataFrame.union, leaves)
-    whole = members.where(F.col("fate") == "whole").select("set_id", "first_id")
-    return _compare_small(members.where(F.col("fate") == "small"), signatures, settings).union(whole)
+def _candidate_edges(sets: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Edges that connect, with the target recall, any two similar sets, going on from the first round's buckets."""
+    signatures, rounds = sets.select("set_id", "signature"), [members]
+    while (crowded := rounds[-1].where(F.col("fate") == "split")).count():
+        buckets = crowded.groupBy("set_id").agg(F.collect_list(F.struct("path", "size")).alias("buckets"))
+        paths = buckets.selectExpr("set_id", "buckets.path AS paths", "buckets.size AS sizes").join(signatures, "set_id")
+        rounds.append(_next_round(paths, settings, may_split=len(rounds) + 1 < settings.rounds))
+
+    leaves = reduce(DataFrame.union, rounds)
+    whole = leaves.where(F.col("fate") == "whole").select("set_id", "first_id")
+    return _compare_small(leaves.where(F.col("fate") == "small"), signatures, settings).union(whole)
 
 
 def _split(crowded: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -179,8 +189,9 @@ def _split(crowded: DataFrame, settings: JoinSettings) -> DataFrame:
     return rows.mapInArrow(split, "set_id long, path long, parent_size long")
 
 
-def _gather_buckets(paths: DataFrame, settings: JoinSettings, may_split: bool) -> DataFrame:
-    """The members of all buckets with several sets, with the bucket's ``size`` and ``fate``."""
+def _next_round(crowded: DataFrame, settings: JoinSettings, may_split: bool) -> DataFrame:
+    """Split, and checkpoint the members of all new buckets with several sets, with the bucket's ``size`` and ``fate``."""
+    paths = _split(crowded, settings)
     buckets = paths.groupBy("path").agg(
         F.count("*").alias("size"),
         F.max("parent_size").alias("parent_size"),
@@ -193,8 +204,9 @@ def _gather_buckets(paths: DataFrame, settings: JoinSettings, may_split: bool) -
         .when(share >= settings.threshold**LEVELS_PER_ROUND, "whole")
         .otherwise("split" if may_split else "whole")
     )
-    shared = checkpoint(buckets.where(F.col("size") > 1).select("path", "size", "first_id", "bucket", fate.alias("fate")))
-    return lookup(paths.select("set_id", "path"), shared.withColumn("rows", F.col("size")), "path", "inner", "rows")
+    shared = checkpoint(buckets.where(F.col("size") > 1).withColumn("fate", fate).drop("parent_size"))
+    counted = shared.withColumn("rows", F.col("size"))
+    return checkpoint(lookup(paths.select("set_id", "path"), counted, "path", "inner", row_count="rows"))
 
 
 def _compare_small(members: DataFrame, signatures: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -209,53 +221,3 @@ def _compare_small(members: DataFrame, signatures: DataFrame, settings: JoinSett
     rows = members.select("set_id", "bucket").repartition("set_id").distinct().join(signatures, "set_id")
     ordered = rows.repartition("bucket").sortWithinPartitions("bucket", "set_id")
     return ordered.mapInArrow(compare, "set_id long, first_id long")
-
-
-def _tiles(docs: DataFrame, sets: DataFrame, neighborhoods: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The texts of each neighborhood, dealt into blocks, once for every tile that their block is part of."""
-    members = neighborhoods.union(neighborhoods.select("root", "root").distinct()).toDF("set_id", "neighborhood")
-    members = checkpoint(sets.drop("signature").join(members, "set_id"))
-    blocks = F.ceil(F.greatest(F.count("*") / settings.block_sets, F.sum("bytes") / settings.block_bytes))
-    extents = checkpoint(members.groupBy("neighborhood").agg(blocks.alias("blocks"), F.count("*").alias("rows")))
-    placed = lookup(members, extents, "neighborhood", "inner", "rows")
-
-    texts = narrow_to(docs, members.select("document.doc_id")).select(document_key("text"), "text")
-    rows = placed.join(texts, "document").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-    rows = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-    return rows.select(*TILE, "block", "set_id", "document.content_hash", "digest", "copies", "text")
-
-
-def _check_tiles(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each set with partners in a tile: how many documents those stand for, and one set it is connected to."""
-    order = [*TILE, "block", "set_id", "content_hash"]
-
-    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups((batch[part] for batch in batches for part in text_slices(batch["text"])), TILE):
-            # Repeated input rows deliver the text of a set several times.
-            rows = rows.take(run_bounds(*(np.asarray(rows[name]) for name in order))[:-1])
-            sets = shingle_sets(rows["text"], settings.shingle_words)
-            copies, block, low, high = (np.asarray(rows[name]) for name in ("copies", "block", *TILE[1:]))
-            links, roots = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
-            for start, stop in pairwise(run_bounds(*(np.asarray(rows[name]) for name in TILE))):
-                tile = slice(start, stop)
-                split_at = None if low[start] == high[start] else np.count_nonzero(block[tile] == low[start])
-                links[tile], local_roots = _link(sets.part(start, stop), copies[tile], split_at, settings.threshold)
-                roots[tile] = start + local_roots
-            found = rows.select(["set_id", "digest"]).append_column("links", pa.array(links))
-            yield found.append_column("linked_to", rows["set_id"].take(roots)).filter(links > 0)
-
-    ordered = tiles.repartition(*TILE).sortWithinPartitions(*order)
-    return ordered.mapInArrow(check, "set_id long, digest binary, links long, linked_to long")
-
-
-def _link(sets: ShingleSets, copies: np.ndarray, split_at: int | None, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Link counts and local roots, from all pairs or, given ``split_at``, from those across that row."""
-    count = len(copies)
-    if split_at is None:
-        left, right = np.nonzero(np.triu(jaccard_matrix(sets, sets) >= threshold, 1))
-    else:
-        left, right = np.nonzero(jaccard_matrix(sets.part(0, split_at), sets.part(split_at, count)) >= threshold)
-        right = right + split_at
-    links = np.bincount(left, copies[right], count) + np.bincount(right, copies[left], count)
-    return links, unite(np.arange(count), left, right)

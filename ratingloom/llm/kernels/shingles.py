@@ -56,6 +56,16 @@ def jaccard_matrix(left: ShingleSets, right: ShingleSets) -> np.ndarray:
     return shared / (left.sizes[:, None] + right.sizes - shared)
 
 
+def jaccard_pairs(left: pa.Array, right: pa.Array, width: int) -> list[float]:
+    """The exact Jaccard similarity of each text on the left with the one beside it on the right."""
+    similarities = []
+    for part in text_slices(left):
+        for own, other in zip(_sets_of(left[part], width), _sets_of(right[part], width)):
+            shared = len(np.intersect1d(own, other, assume_unique=True))
+            similarities.append(shared / (len(own) + len(other) - shared))
+    return similarities
+
+
 def _sets_of(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = find_words(pc.utf8_lower(texts), NOT_WHITE_SPACE)
     word_counts = np.diff(words.bounds)
