@@ -23,8 +23,8 @@ _NON_ASCII_MARK = r"[^\x00-\x7f\pL\pM\pN]"
 class KneserNeyPair:
     """Two interpolated models: ``P(w | v) = direct(v, w) + backoff(v) * continuation(w)``.
 
-    ``vocabulary`` holds hashes of words and stems, whose ids count from 1. ``bigrams`` holds the keys of
-    the stored bigrams, and ``direct`` their discounted probabilities after a leading 0 for all others.
+    ``vocabulary`` holds hashes of words and stems, whose ids count from 1. ``bigrams`` holds the sorted
+    keys of the stored bigrams, and ``direct`` their discounted probabilities after a leading 0 for all others.
     """
 
     vocabulary: np.ndarray
@@ -35,8 +35,10 @@ class KneserNeyPair:
 
     def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Under each model, the probability of each word id after the one before it."""
-        stored = ids_among(previous * (len(self.vocabulary) + 1) + words, self.bigrams)
-        return self.direct[:, stored] + self.backoff[:, previous] * self.continuation[:, words]
+        keys = previous * (len(self.vocabulary) + 1) + words
+        up_to = np.searchsorted(self.bigrams, keys, side="right")
+        stored = np.where(up_to > np.searchsorted(self.bigrams, keys), up_to, 0)
+        return self.direct.take(stored, 1) + self.backoff.take(previous, 1) * self.continuation.take(words, 1)
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Toxic minus ordinary log-likelihood per word, for each whole text; NaN without words."""

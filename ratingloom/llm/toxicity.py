@@ -3,7 +3,7 @@
 One bigram model is counted from all toxic training texts and one from all ordinary ones. A text's
 evidence is the difference of its two log-likelihoods per word, which a logistic curve turns into a score.
 
-The models tell apart only the words and stems whose use differs significantly between the classes. All
+The models tell apart only the words and stems whose use clearly differs between the classes. All
 others are one symbol: modeled separately, their sampling noise would drown the few words that matter.
 """
 
@@ -32,12 +32,14 @@ RATIO_DIGITS = 3
 class ToxicitySettings:
     """How the models are estimated. The two maxima bound the size of the model, not the data counted.
 
-    ``min_significance`` is the G statistic that admits a word to the vocabulary; chance alone reaches
-    the default about once in 10,000 words. The most significant words and the most frequent bigrams are
-    stored, and the probability of the other bigrams goes to the backoff.
+    A word enters the vocabulary if one class uses it at least ``min_lean`` times as often as the other,
+    with a G statistic of ``min_significance``, which chance alone reaches about once in 10,000 words.
+    The most significant words and the most frequent bigrams are stored, and the probability of the
+    other bigrams goes to the backoff.
     """
 
     discount: float = 0.75
+    min_lean: float = 3.0
     min_significance: float = 15.0
     max_words: int = 100_000
     max_bigrams: int = 500_000
@@ -141,7 +143,10 @@ def _distinctive_words(examples: DataFrame, class_sizes: list[int], settings: To
     documents = [F.col(name) for name in CLASSES]
     varied = [F.least(count, _distinct_estimate(F.col("contexts")[index])) for index, count in enumerate(documents)]
     significance = F.least(_g_statistic(documents, class_sizes), _g_statistic(varied, class_sizes))
-    rated = words.select("word", significance.alias("significance"))
+    # In a large corpus even a trifling difference is significant, so it must be sizable too.
+    rates = [count / size for count, size in zip(documents, class_sizes)]
+    leaning = words.where(F.greatest(*rates) >= settings.min_lean * F.least(*rates))
+    rated = leaning.select("word", significance.alias("significance"))
     best = rated.where(F.col("significance") >= settings.min_significance).orderBy(F.desc("significance"), "word")
     return np.asarray(best.limit(settings.max_words).toArrow()["word"])
 
@@ -182,7 +187,8 @@ def _estimate_models(bigrams: DataFrame, vocabulary: np.ndarray, settings: Toxic
     distinct = (F.sum(F.when(is_pooled, F.col(name)).otherwise(F.signum(name))).alias(name) for name in CLASSES)
     continuations = per_word("word", distinct)
     keyed = bigrams.withColumn("key", F.col("previous") * size + F.col("word"))
-    stored = keyed.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "key").limit(settings.max_bigrams).toArrow()
+    commonest = keyed.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "key").limit(settings.max_bigrams)
+    stored = commonest.toArrow().sort_by("key")
     return estimate(vocabulary, np.asarray(stored["key"]), _by_class(stored), contexts, continuations, settings.discount)
 
 
