@@ -17,9 +17,9 @@ def owning_rows(lists: ArrowColumn) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists).fill_null(0)))
 
 
-def to_matrix(vectors: ArrowColumn) -> np.ndarray:
-    """One row of doubles per list. There must be at least one list, and all of one length."""
-    return flat_values(vectors).astype(np.float64).reshape(len(vectors), -1)
+def to_matrix(vectors: ArrowColumn, width: int = -1) -> np.ndarray:
+    """One row of doubles per list. All lists have one length, which ``width`` must give if there may be none."""
+    return flat_values(vectors).astype(np.float64).reshape(len(vectors), width)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

@@ -1,32 +1,35 @@
-"""K-means on points in the unit cube, one Spark aggregation per iteration.
+"""K-means, seeded by k-means|| (Bahmani et al., 2012), with all clusterings advancing in the same passes.
 
-MLlib's DataFrame k-means cannot start from stored centers, and its random start depends on how the
-rows are partitioned. Here the same points and seed give the same centers on any cluster.
+MLlib's DataFrame k-means cannot start from stored centers, fits one k at a time, and draws a start that
+depends on how the rows are partitioned. Here the same points and seed give the same centers on any cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import chain, repeat
 from math import dist
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.cluster import cached, run_together
-from ratingloom.kernels.arrays import to_matrix
-from ratingloom.kernels.seeding import starting_centers
+from ratingloom.cluster import cached
+from ratingloom.functions.constants import constant
+from ratingloom.kernels.arrays import to_lists, to_matrix
+from ratingloom.kernels.clusters import cluster_sums, nearest_centers, starting_centers
 
 Centers = dict[int, Sequence[float]]
 
 POINT = "scaled_features"
 MAX_ITERATIONS = 20
 # A fit ends when moving the centers would lower the cost by less than this share.
-MIN_GAIN = 1e-4
-
-# Starting centers are chosen on the finest of these grids that has no more occupied cells than this.
-CELLS_PER_AXIS = (8, 16, 32, 64, 256, 4096, 2**30)
-MAX_CELLS = 4096
+MIN_GAIN = 2e-3
+# Each number of centers is tried from this many starts.
+RESTARTS = 8
+# The seeding draws this many candidates in each of its passes.
+SEEDING_PASSES = 3
+CANDIDATES_PER_PASS = 50
 
 
 @dataclass(frozen=True)
@@ -46,80 +49,96 @@ class Clustering:
 
 def nearest_center(centers: Centers) -> Column:
     """A struct of the ``squared_distance`` to the nearest center and its ``segment_id``; the lowest id wins a tie."""
-    options = []
-    for segment_id, center in centers.items():
-        gaps = [f"({POINT}[{axis}] - {float(value)!r}D)" for axis, value in enumerate(center)]
-        squared = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        options.append(f"struct({squared} AS squared_distance, {int(segment_id)}L AS segment_id)")
-    # The null never wins, but keeps the expression valid when there are no centers.
-    options.append("CAST(NULL AS struct<squared_distance: double, segment_id: bigint>)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    dimensions = max(map(len, centers.values()), default=0)
+    entries = [{"id": segment_id, "at": list(center)} for segment_id, center in centers.items()]
+
+    def option(center: Column) -> Column:
+        gaps = (F.col(POINT)[axis] - center["at"][axis] for axis in range(dimensions))
+        squared = sum((gap * gap for gap in gaps), F.lit(0.0))
+        return F.struct(squared.alias("squared_distance"), center["id"].alias("segment_id"))
+
+    return F.array_min(F.transform(constant(entries, "array<struct<id: bigint, at: array<double>>>"), option))
 
 
 def refine(points: DataFrame, centers: Centers, iterations: int = MAX_ITERATIONS) -> Clustering:
     """The last of ``iterations`` passes from the given centers. A center without points stays where it is."""
     with cached(points.select(POINT)) as held:
-        return _iterate(held, centers, iterations, min_gain=0.0)
+        return _iterate(held, [dict(sorted(centers.items()))], iterations, min_gain=0.0)[0]
 
 
-def fit(points: DataFrame, dimensions: int, counts: Sequence[int], seed: int) -> dict[int, Clustering]:
-    """One clustering for each number of centers in ``counts``, all sharing the cache and the summary."""
-    with cached(points.select(POINT)) as held:
-        cells, weights = _grid_summary(held, dimensions)
-        if not len(cells):
+def fit(points: DataFrame, key: str, counts: Sequence[int], seed: int) -> dict[int, Clustering]:
+    """The cheapest clustering found for each number of centers in ``counts``. ``key`` identifies a point."""
+    with cached(points.select(key, POINT)) as held:
+        candidates = _draw_candidates(held, key, seed)
+        if not candidates:
             return {k: Clustering({}, {}, {}, 0.0) for k in counts}
-        starts = [dict(enumerate(starting_centers(cells, weights, k, seed).tolist())) for k in counts]
-        fits = (partial(_iterate, held, centers, MAX_ITERATIONS, MIN_GAIN) for centers in starts)
-        return dict(zip(counts, run_together(points.sparkSession, *fits)))
-
-
-def _iterate(points: DataFrame, centers: Centers, iterations: int, min_gain: float) -> Clustering:
-    clustering = _assign(points, centers)
+        (cells,) = _assign(held, [candidates])
+        places, weights = np.array(list(cells.means.values())), np.array(list(cells.sizes.values()), np.float64)
+        starts = [
+            dict(enumerate(starting_centers(places, weights, k, np.random.default_rng([seed, k, restart])).tolist()))
+            for k in counts
+            for restart in range(RESTARTS)
+        ]
+        fits = _iterate(held, starts, MAX_ITERATIONS, MIN_GAIN)
+    return {k: _cheapest(fits[place * RESTARTS :][:RESTARTS]) for place, k in enumerate(counts)}
+
+
+def _draw_candidates(points: DataFrame, key: str, seed: int) -> Centers:
+    """Points drawn with odds in proportion to their squared distance from those drawn in earlier passes."""
+    candidates: Centers = {}
+    for number in range(SEEDING_PASSES):
+        odds = F.coalesce(nearest_center(candidates)["squared_distance"], F.lit(1.0))
+        lot = F.xxhash64(key, F.lit(seed), F.lit(number)) / 2.0**64 + 0.5
+        # The earliest of exponential waiting times with these rates are a weighted sample.
+        waits = points.withColumn("wait", F.try_divide(-F.log(lot), odds))
+        drawn = waits.orderBy(F.asc_nulls_last("wait")).limit(CANDIDATES_PER_PASS).collect()
+        candidates |= dict(enumerate((row[POINT] for row in drawn if row.wait is not None), len(candidates)))
+    return candidates
+
+
+def _cheapest(fits: list[Clustering]) -> Clustering:
+    """Costs that differ only by the order of their additions count as equal."""
+    lowest = min(fit.cost for fit in fits)
+    return next(fit for fit in fits if fit.cost <= lowest * (1 + 1e-9))
+
+
+def _iterate(points: DataFrame, starts: list[Centers], iterations: int, min_gain: float) -> list[Clustering]:
+    fits = _assign(points, starts)
     for _ in range(iterations - 1):
-        if clustering.gain <= min_gain * clustering.cost:
+        moving = [place for place, fit in enumerate(fits) if fit.gain > min_gain * fit.cost]
+        if not moving:
             break
-        clustering = _assign(points, clustering.means)
-    return clustering
-
-
-def _assign(points: DataFrame, centers: Centers) -> Clustering:
-    dimensions = len(next(iter(centers.values())))
-    clusters = (
-        points.withColumn("nearest", nearest_center(centers))
-        .groupBy("nearest.segment_id")
-        .agg(F.expr("count(*) AS size"), _mean_point(dimensions), F.expr("sum(nearest.squared_distance) AS cost"))
-        .collect()
-    )
+        for place, moved in zip(moving, _assign(points, [fits[place].means for place in moving])):
+            fits[place] = moved
+    return fits
+
+
+def _assign(points: DataFrame, trials: list[Centers]) -> list[Clustering]:
+    """One pass over the points for any number of sets of centers."""
+    matrices = [np.array(list(centers.values()), np.float64) for centers in trials]
+    width = matrices[0].shape[1] + 2
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((len(centers), width)) for centers in matrices]
+        for rows in (to_matrix(batch[POINT], width - 2) for batch in batches):
+            for centers, total in zip(matrices, totals):
+                nearest, squared = nearest_centers(rows, centers)
+                total += cluster_sums(np.column_stack([np.ones(len(rows)), squared, rows]), nearest, len(centers))
+        stacked = np.concatenate(totals)
+        yield pa.record_batch({"center": np.arange(len(stacked)), "totals": to_lists(stacked)})
+
+    partial = points.select(POINT).mapInArrow(add_up, "center bigint, totals array<double>")
+    totals = F.array(*(F.sum(F.col("totals")[place]) for place in range(width)))
+    summed = partial.groupBy("center").agg(totals.alias("totals"))
+    # Without points there may be no task at all to report its zeros.
+    rows = chain(summed.toArrow().sort_by("center")["totals"].to_pylist(), repeat([0.0] * width))
+    return [_clustering(centers, {segment_id: next(rows) for segment_id in centers}) for centers in trials]
+
+
+def _clustering(centers: Centers, totals: dict[int, list[float]]) -> Clustering:
     return Clustering(
         centers=centers,
-        sizes=dict.fromkeys(centers, 0) | {cluster.segment_id: cluster.size for cluster in clusters},
-        means=centers | {cluster.segment_id: cluster.mean for cluster in clusters},
-        cost=float(sum(sorted(cluster.cost for cluster in clusters))),
-    )
-
-
-def _grid_summary(points: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of the points in each occupied cell of a grid."""
-
-    def cell(per_axis: int | str) -> Column:
-        # The nudge keeps values like 0.5, which lie on an edge, from changing cell with their last bit.
-        places = (f"floor({POINT}[{axis}] * {per_axis} * (1 - 1e-9D))" for axis in range(dimensions))
-        return F.expr(f"array({', '.join(places)})")
-
-    occupied = (
-        points.withColumn("per_axis", F.explode(F.lit(list(CELLS_PER_AXIS))))
-        .groupBy("per_axis")
-        .agg(F.approx_count_distinct(F.xxhash64(cell("per_axis"))).alias("cells"))
-        .collect()
+        sizes={key: int(size) for key, (size, *_) in totals.items()},
+        means=centers | {key: [part / size for part in sums] for key, (size, _, *sums) in totals.items() if size},
+        cost=sum(cost for _, cost, *_ in totals.values()),
     )
-    finest = max((grid.per_axis for grid in occupied if grid.cells <= MAX_CELLS), default=CELLS_PER_AXIS[0])
-    by_cell = points.groupBy(cell(finest).alias("cell"))
-    cells = by_cell.agg(F.expr("count(*) AS size"), _mean_point(dimensions)).toArrow()
-    if not cells.num_rows:
-        return np.empty((0, dimensions)), np.empty(0)
-    order = np.lexsort(to_matrix(cells["cell"]).T)
-    return to_matrix(cells["mean"])[order], np.asarray(cells["size"], np.float64)[order]
-
-
-def _mean_point(dimensions: int) -> Column:
-    return F.expr(f"array({', '.join(f'avg({POINT}[{axis}])' for axis in range(dimensions))}) AS mean")

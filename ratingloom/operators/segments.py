@@ -20,7 +20,6 @@ CENTER_COLUMNS = ("center_rating", "center_sentiment", "center_engagement", "cen
 
 SEGMENT_COUNT = 5
 SWEEP_COUNTS = range(2, 11)
-MAX_SEGMENTS = 1000
 
 
 def behavior_vectors(reviews: DataFrame) -> DataFrame:
@@ -49,9 +48,9 @@ def behavior_vectors(reviews: DataFrame) -> DataFrame:
 
 def read_centers(table: DataFrame) -> Centers:
     """Stored centers, from a table with ``segment_id`` and the ``CENTER_COLUMNS``."""
-    rows = table.select("segment_id", *CENTER_COLUMNS).limit(MAX_SEGMENTS + 1).collect()
-    if not 0 < len(rows) <= MAX_SEGMENTS:
-        raise ValueError(f"Expected between 1 and {MAX_SEGMENTS} segment centers.")
+    rows = table.select("segment_id", *CENTER_COLUMNS).collect()
+    if not rows:
+        raise ValueError("Expected at least one segment center.")
     return {segment_id: center for segment_id, *center in rows}
 
 
@@ -63,7 +62,7 @@ def centers_table(spark: SparkSession, centers: Centers, sizes: dict[int, int])
 
 def fit_segments(vectors: DataFrame, counts: Sequence[int], seed: int = DEFAULT_SEED) -> dict[int, Clustering]:
     """Cluster the users once for each number of segments in ``counts``."""
-    return kmeans.fit(vectors, len(BEHAVIOR), counts, seed)
+    return kmeans.fit(vectors, "reviewer_id", counts, seed)
 
 
 def sweep_table(spark: SparkSession, fits: dict[int, Clustering]) -> DataFrame:

@@ -6,14 +6,13 @@ import numpy as np
 import pytest
 
 from ratingloom.jobs.segments import publish_segments
-from ratingloom.operators import kmeans
 from ratingloom.operators.cleaning import clean_reviews
 from ratingloom.operators.segments import behavior_vectors
 from ratingloom.plans import segments, segments_sql
 from ratingloom.plans.inputs import cleaned_history
 from ratingloom.sources.versions import read_published
 from tests.comparison import assert_same_rows, sql_rows
-from tests.made_up import numbered, review, reviews_frame, write_tables
+from tests.made_up import CENTERS, numbered, review, reviews_frame, write_tables
 
 
 def squared_distances(points, centers) -> np.ndarray:
@@ -47,9 +46,8 @@ def test_users_join_their_nearest_center_at_a_low_cost(spark, request, tables):
     assert distances.min(axis=1).sum() <= 1.1 * lowest_cost_found(points, 5)
 
 
-@pytest.mark.parametrize(("tables", "max_cells"), [("sample_dir", 100), ("odd_dir", kmeans.MAX_CELLS)])
-def test_sweep_reports_the_true_cost_of_good_centers(spark, request, monkeypatch, tables, max_cells):
-    monkeypatch.setattr(kmeans, "MAX_CELLS", max_cells)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_sweep_reports_the_true_cost_of_good_centers(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     points = np.array(list(points_of(data_dir).values()))
     rows = segments.segment_count_sweep(spark, data_dir).collect()
@@ -76,6 +74,14 @@ def test_fewer_users_than_segments(spark, tmp_path):
     assert all(row.center == row.scaled_features for row in segments.segment_users(spark, data_dir).collect())
 
 
+def test_any_number_of_stored_centers(spark, tmp_path):
+    centers = [CENTERS[0] | {"segment_id": step, "center_rating": step / 3000} for step in range(3001)]
+    reviews = numbered([review(reviewer_id=str(stars), overall=stars) for stars in (1.0, 2.0, 5.0)])
+    data_dir = write_tables(tmp_path, reviews=reviews, segment_centers=centers)
+    members = segments.assign_stored_segments(spark, data_dir).select("reviewer_id", "segment_id")
+    assert dict(members.collect()) == {"1.0": 0, "2.0": 750, "5.0": 3000}
+
+
 def test_no_users(spark, empty_dir):
     assert segments.segment_users(spark, empty_dir).collect() == []
     assert_same_rows(segments.segment_count_sweep(spark, empty_dir).collect(), ((k, 0, [], 0.0) for k in range(2, 11)))
