@@ -1,10 +1,13 @@
 """Continuing training from stored product vectors instead of random ones."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.cluster import checkpoint, run_together
-from ratingloom.operators.least_squares import SOLUTION_FIELDS, SideSolver, ratings_of_known_items
+from ratingloom.cluster import checkpoint
+from ratingloom.operators.dictionaries import ITEM, USER
+from ratingloom.operators.least_squares import SOLUTION_FIELDS, blocked_ratings, rated_items, ratings_of_known_items
 from ratingloom.operators.model import FactorModel
 from ratingloom.operators.ranking import number_rows
 from ratingloom.sources.models import save_model
@@ -21,38 +24,40 @@ def continue_training(
 ) -> DataFrame:
     """Alternate exact user and product updates, starting from the factor table ``items``.
 
-    The product vectors of every iteration are saved under ``progress_location``, and a rerun with
-    the same location goes on from the last of them. The final model is saved at ``model_location``.
+    The product vectors of every iteration are saved under ``progress_location``. A rerun with the same
+    ratings, start and regularization goes on from the last of them, and any other starts afresh.
+    The final model is saved at ``model_location``.
+
     Returns the training ``rmse`` and the regularized ``loss`` by ``round_number``; no rows, and no
     model, if no rating concerns a stored product.
     """
     spark = reviews.sparkSession
     progress = VersionedFolder(spark, progress_location)
+    ratings = checkpoint(ratings_of_known_items(reviews, items))
+    start = checkpoint(rated_items(items, ratings).select("asin", "features"))
+    task = _fingerprint([ratings, start], reg_param)
+
+    def saved_rounds() -> list[Version]:
+        return [version for version in progress.history if version.label == task]
 
     def read(saved: list[Version]) -> DataFrame:
         schema = f"asin string, {SOLUTION_FIELDS}, round_number int"
         return spark.read.schema(schema).parquet(*(version.path for version in saved))
 
     def items_after(iteration: int) -> DataFrame:
-        return read([progress.history[iteration - 1]]) if iteration else items
+        return read([saved_rounds()[iteration - 1]]) if iteration else start
 
-    ratings = checkpoint(ratings_of_known_items(reviews, items))
     if iterations > 0 and not ratings.isEmpty():
-        user_solver, item_solver = run_together(
-            spark,
-            lambda: SideSolver(ratings, "reviewer_id", "asin", reg_param),
-            lambda: SideSolver(ratings, "asin", "reviewer_id", reg_param),
-        )
-        for done in range(len(progress.history), iterations):
-            users = user_solver.solve(items_after(done))
-            improved = item_solver.solve(checkpoint(users) if item_solver.has_hot_keys else users)
-            with progress.publish() as folder:
-                improved.withColumn("round_number", F.lit(done + 1)).write.parquet(folder)
-        final_users = user_solver.solve(items_after(iterations - 1))
-        save_model(_as_model(final_users, items_after(iterations), items), model_location)
+        with blocked_ratings(ratings, [reg_param]) as blocks:
+            for done in range(len(saved_rounds()), iterations):
+                improved = blocks.solve(ITEM, blocks.step(USER, blocks.send(ITEM, items_after(done))))
+                with progress.publish(task) as folder:
+                    improved.withColumn("round_number", F.lit(done + 1)).write.parquet(folder)
+            final_users = blocks.solve(USER, blocks.send(ITEM, items_after(iterations - 1)))
+            save_model(_as_model(final_users, items_after(iterations), items), model_location)
 
     return (
-        read(progress.history[:iterations])
+        read(saved_rounds()[:iterations])
         .groupBy("round_number")
         .agg(
             F.expr("sqrt(sum(squared_error) / sum(ratings_used)) AS rmse"),
@@ -61,6 +66,12 @@ def continue_training(
     )
 
 
+def _fingerprint(tables: list[DataFrame], reg_param: float) -> str:
+    """A name for these inputs that does not depend on the order of their rows."""
+    sums = [table.agg(F.sum(F.xxhash64(*sorted(table.columns)).cast("decimal(38)"))).first()[0] for table in tables]
+    return hashlib.sha256(repr((sums, float(reg_param))).encode()).hexdigest()[:16]
+
+
 def _as_model(users: DataFrame, items: DataFrame, stored_items: DataFrame) -> FactorModel:
     """Products keep their stored ids; users are numbered by their count of ratings."""
     features = F.col("features").cast("array<float>")

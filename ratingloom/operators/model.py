@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratingloom.functions.vectors import dot
 from ratingloom.operators.dictionaries import ITEM, USER, Side
@@ -38,8 +38,13 @@ class FactorModel:
         A pair whose user or product the model lacks is cold: it gets a null prediction, or is left
         out with ``drop_cold``.
         """
-        how = "inner" if drop_cold else "left"
-        return predict_pairs(pairs.drop(USER.id, ITEM.id), self.users, self.items, (USER.key, ITEM.key), how)
+        return predict_pairs(pairs, self.lookups, drop_cold)
+
+    @cached_property
+    def lookups(self) -> list[tuple[DataFrame, str]]:
+        """Both tables with their keys, for :func:`predict_pairs`. They are kept so that they are measured only once."""
+        tables = ((self.users, USER), (self.items, ITEM))
+        return [(table.withColumnRenamed("features", f"_{side.name}"), side.key) for table, side in tables]
 
     def by_side(self) -> DataFrame:
         """Both tables as one, with ``side``, ``id``, ``source_key`` and ``features``."""
@@ -54,8 +59,7 @@ class FactorModel:
         return FactorModel(with_ids(self.users, USER), with_ids(self.items, ITEM))
 
 
-def predict_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, on: tuple[str, str], how: str) -> DataFrame:
-    """Add the ``prediction`` of two factor tables, joined by the user and the product column in ``on``."""
-    tables = (users.withColumnRenamed("features", "_user"), items.withColumnRenamed("features", "_item"))
-    with_both = lookup_all(pairs, list(zip(tables, on)), how)
-    return with_both.withColumn("prediction", dot(F.col("_user"), F.col("_item"))).drop("_user", "_item")
+def predict_pairs(pairs: DataFrame, lookups: list[tuple[DataFrame, str]], drop_cold: bool = False) -> DataFrame:
+    """:meth:`FactorModel.predict` from a model's ``lookups``, or from the rows of them that the pairs need."""
+    with_both = lookup_all(pairs.drop(USER.id, ITEM.id), lookups, "inner" if drop_cold else "left")
+    return with_both.withColumn("prediction", dot("_user", "_item")).drop("_user", "_item")
