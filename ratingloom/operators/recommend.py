@@ -10,13 +10,11 @@ from ratingloom.operators.dictionaries import PAIR
 from ratingloom.operators.joins import lookup
 from ratingloom.operators.model import FactorModel
 from ratingloom.operators.reports import MEAN_DECIMALS, cold_start_products, most_active_users
-from ratingloom.operators.search import SCORE_DECIMALS, best_items
+from ratingloom.operators.search import SCORE_DECIMALS, ExactSearch, nearly_best_items
 
 LIST_COLUMNS = ("reviewer_id", "rank", "asin", "score")
 DEFAULT_LIST_LENGTH = 10
 
-FIRST_PANEL_USERS = 500
-
 
 @dataclass(frozen=True)
 class Blend:
@@ -56,45 +54,21 @@ class Recommender:
 
     def search(self, users: DataFrame, items: DataFrame, k: int, decimals: int = SCORE_DECIMALS) -> DataFrame:
         """The ``k`` best unseen of the given items for each of the given users."""
-        return best_items(users.withColumn("wanted", F.lit(k)), items, self.seen, decimals=decimals)
+        return ExactSearch(items, decimals=decimals).best_items(users.withColumn("wanted", F.lit(k)), self.seen)
 
     def best_unseen(self, k: int = DEFAULT_LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
         """The exact ``k`` best products that each user has not reviewed, ties by ``asin``."""
         return self.search(self.users if users is None else users, self.items, k).select(*LIST_COLUMNS)
 
-    def nearly_best_unseen(self, k: int = DEFAULT_LIST_LENGTH, max_miss_rate: float = 0.02) -> DataFrame:
-        """Lists whose cost per user does not grow with the catalog. Scores are exact, the choice is not.
-
-        Few products ever reach a list. A random panel of users gets exact lists, and everybody is
-        then served from the products that appear in them. The share of entries whose product
-        appears only once estimates how much other users miss (Good and Turing); the panel grows
-        until that is at most ``max_miss_rate``, if need be up to the exact search for all.
-        """
-        users, items = checkpoint(self.users), checkpoint(self.items)
-        lot = F.xxhash64("reviewer_id") / 2.0**64 + 0.5
-        panel_share = FIRST_PANEL_USERS / max(users.count(), 1)
-        while panel_share < 0.5:
-            votes = checkpoint(self.search(users.where(lot < panel_share), items, k).groupBy("asin").count())
-            product_count, miss_rate = votes.agg(F.count("*"), F.count_if(F.col("count") == 1) / F.sum("count")).first()
-            if product_count >= k and miss_rate <= max_miss_rate:
-                return self._serve_from(votes.select("asin"), product_count, users, items, k)
-            panel_share *= 4
-        return self.search(users, items, k).select(*LIST_COLUMNS)
+    def nearly_best_unseen(self, k: int = DEFAULT_LIST_LENGTH, target_recall: float = 0.97) -> DataFrame:
+        """Full lists from the part of the catalog that suits each user. Scores are exact, the choice is not."""
+        return nearly_best_items(self.users, self.items, self.seen, k, target_recall).select(*LIST_COLUMNS)
 
     def exposure(self, lists: DataFrame) -> DataFrame:
         """For every reviewed product, how many of the lists hold it and at what mean rank."""
         shown = lists.groupBy("asin").agg(F.count("*").alias("times_recommended"), F.avg("rank").alias("avg_rank"))
         return self.products.join(shown, "asin", "left").fillna({"times_recommended": 0})
 
-    def _serve_from(self, favorites: DataFrame, count: int, users: DataFrame, items: DataFrame, k: int) -> DataFrame:
-        """Search the ``count`` favorites; users who have seen too many of them get the whole catalog."""
-        seen_counts = lookup(self.seen, favorites, "asin", "inner").groupBy("reviewer_id").count()
-        sated = checkpoint(seen_counts.where(F.col("count") > count - k))
-        lists = self.search(users.join(sated, "reviewer_id", "left_anti"), items.join(favorites, "asin"), k)
-        if not sated.isEmpty():
-            lists = lists.unionByName(self.search(users.join(sated, "reviewer_id", "left_semi"), items, k))
-        return lists.select(*LIST_COLUMNS)
-
 
 def blended_lists(
     model: FactorModel, reviews: DataFrame, k: int = DEFAULT_LIST_LENGTH, blend: Blend = DEFAULT_BLEND
@@ -139,7 +113,7 @@ def lists_for_most_active(
     """
     active = most_active_users(reviews, user_count).select("reviewer_id")
     users = model.users.join(F.broadcast(active), "reviewer_id").withColumn("wanted", F.lit(k))
-    lists = best_items(users, model.items, item_key="item_id")
+    lists = ExactSearch(model.items, "item_id").best_items(users)
     reviewed = model.items.join(reviews.select("asin").distinct(), "asin").select("item_id", "asin")
     named = lists.join(reviewed, "item_id", "left").fillna({"asin": "unknown"})
     return named.select("reviewer_id", "rank", "item_id", "asin", "score")

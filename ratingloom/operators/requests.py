@@ -7,18 +7,23 @@ from ratingloom.cluster import checkpoint
 from ratingloom.operators.joins import lookup
 from ratingloom.operators.model import FactorModel
 from ratingloom.operators.recommend import DEFAULT_LIST_LENGTH, Recommender
-from ratingloom.operators.search import best_items
+from ratingloom.operators.search import ExactSearch
 
 ANSWER_COLUMNS = ("request_id", "rank", "reviewer_id", "asin", "score")
 
 
-def resolve_users(requests: DataFrame, users: DataFrame) -> DataFrame:
+def key_directory(users: DataFrame) -> DataFrame:
+    """The key of every ``user_id``, for :func:`resolve_users`."""
+    return users.select("user_id", F.col("reviewer_id").alias("_key"))
+
+
+def resolve_users(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Set ``reviewer_id`` to the key of the person that each request names.
 
-    A ``user_id`` decides alone, and gives null if ``users`` lacks it. Keys are never guessed from
+    A ``user_id`` decides alone, and gives null if the directory lacks it. Keys are never guessed from
     their looks, so one like ``150E5`` is not mistaken for a number.
     """
-    keyed = lookup(requests, users.select("user_id", F.col("reviewer_id").alias("_key")), "user_id")
+    keyed = lookup(requests, directory, "user_id")
     resolved = F.when(F.isnull("user_id"), F.col("reviewer_id")).otherwise(F.col("_key"))
     return keyed.withColumn("reviewer_id", resolved).drop("_key")
 
@@ -32,14 +37,13 @@ def answer_requests(
     A list is computed once per user and length, however often it is asked for.
     """
     distinct = requests.select("request_id", "user_id", "reviewer_id", "num_recs").distinct()
-    asked = checkpoint(
-        resolve_users(distinct, model.users).withColumn("wanted", F.coalesce("num_recs", F.lit(default_length)))
-    )
+    resolved = resolve_users(distinct, key_directory(model.users))
+    asked = checkpoint(resolved.withColumn("wanted", F.coalesce("num_recs", F.lit(default_length))))
     recommender = Recommender(model, reviews, checkpoint(asked.select("reviewer_id").distinct()))
     known = checkpoint(recommender.users)
 
     users = known.join(asked.select("reviewer_id", "wanted").distinct(), "reviewer_id")
-    lists = checkpoint(best_items(users, recommender.items, recommender.seen))
+    lists = checkpoint(ExactSearch(recommender.items).best_items(users, recommender.seen))
     answers = lookup(asked, lists, ["reviewer_id", "wanted"], "inner").select(*ANSWER_COLUMNS)
 
     reason = (

@@ -1,76 +1,139 @@
-"""Exact top-k search by dot product, without ever forming the user-by-item pairs as rows.
+"""Top-k search by dot product, without ever forming the user-by-item pairs as rows.
 
-The catalog is sorted by falling vector norm and cut into shelves of bounded size. The first shelf
-is broadcast and searched where the users already are; that settles a small catalog. In a larger
-one it gives every user a score to beat, and the user is sent only to those further shelves whose
-norms could still beat it (the bound of Teflioudi, Gemulla and Mykytiuk, 2015).
+The exact search broadcasts the longest item vectors as a first shelf, and searches it where the users
+already are; that settles a small catalog. In a larger one it gives every user a score to beat. The
+other items are shelved by direction and length, and users are sent, in waves that each raise that
+score, to the shelves that could still beat it.
+
+The approximate search sends each user only to the few small shelves that look best.
 """
 
+import logging
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingloom.cluster import checkpoint, small_table
+from ratingloom.cluster import checkpoint, run_together, small_table
 from ratingloom.functions.vectors import norm
+from ratingloom.kernels.arrays import to_matrix
+from ratingloom.kernels.shelf_guide import ShelfGuide
 from ratingloom.kernels.top_k import Shelf
-from ratingloom.operators.joins import lookup
-from ratingloom.operators.ranking import number_rows
+from ratingloom.operators.catalog import Catalog, list_schema
+from ratingloom.operators.ranking import top_rows_per_group
+
+log = logging.getLogger(__name__)
 
 SHELF_ITEMS = 50_000
-USERS_PER_TASK = 10_000
+# Smaller shelves have tighter bounds, so the exact search aims for this fraction of the largest size.
+SHELF_FILL = 1 / 8
+# How many of their most promising shelves users have visited after each wave but the last.
+WAVES = (1, 8)
+# The approximate search measures its recall against the exact lists of this many users, picked by hash.
+AUDITED_USERS = 500
 # Scores are compared at this precision, so that the order of additions cannot decide a tie.
 SCORE_DECIMALS = 12
 
 _NO_FLOOR = float("-inf")
+_LIST = ["reviewer_id", "wanted"]
 
 
-def best_items(
-    users: DataFrame,
-    items: DataFrame,
-    seen: DataFrame | None = None,
-    item_key: str = "asin",
-    decimals: int = SCORE_DECIMALS,
-) -> DataFrame:
-    """Every user's best items by ``score``, ties by ascending ``item_key``.
+class ExactSearch:
+    """Items prepared once for any number of searches.
 
-    ``users`` has one row per ``reviewer_id`` and list length ``wanted``, with ``features``.
-    ``items`` has ``item_key``, ``features`` and optionally a ``bonus``. The pairs of ``reviewer_id``
-    and ``item_key`` in ``seen`` are never listed.
+    ``items`` has ``item_key``, ``features`` and optionally a ``bonus``.
+    """
 
-    The result has ``reviewer_id``, ``wanted``, ``rank``, ``item_key``, ``model_score`` (the dot
-    product) and ``score`` (the dot product plus the bonus).
+    def __init__(self, items: DataFrame, item_key: str = "asin", decimals: int = SCORE_DECIMALS):
+        self._item_key, self._decimals = item_key, decimals
+        items = _as_items(items, item_key)
+        ordered = items.withColumn("norm", norm("features")).orderBy(F.desc("norm"), F.desc("bonus"))
+        longest = ordered.limit(SHELF_ITEMS + 1).toArrow()
+        self._first_shelf = BroadcastShelf(items.sparkSession, longest[:SHELF_ITEMS], decimals)
+        self._catalog = None
+        if len(longest) > SHELF_ITEMS:
+            further = checkpoint(items.join(F.broadcast(self._first_shelf.keys), "item", "left_anti"))
+            count = further.count()
+            self._catalog = Catalog(further, count, math.ceil(count / SHELF_ITEMS / SHELF_FILL), SHELF_ITEMS)
+
+    def best_items(self, users: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+        """Every user's best items by ``score``, ties by ascending item key.
+
+        ``users`` has one row per ``reviewer_id`` and list length ``wanted``, with ``features``. The pairs
+        of ``reviewer_id`` and item key in ``seen`` are never listed.
+
+        The result has ``reviewer_id``, ``wanted``, ``rank``, the item key, ``model_score`` (the dot
+        product) and ``score`` (the dot product plus the bonus).
+        """
+        users, first_keys = users.select(*_LIST, "features").where("wanted > 0"), self._first_shelf.keys
+        if seen is None:
+            seen = first_keys.withColumn("reviewer_id", F.lit("")).limit(0)
+        else:
+            seen = seen.select("reviewer_id", F.col(self._item_key).alias("item"))
+
+        # The shelf's size bounds both this broadcast and the list of even the busiest account.
+        seen_here = seen.join(F.broadcast(first_keys), "item", "left_semi")
+        seen_lists = seen_here.groupBy("reviewer_id").agg(F.collect_set("item").alias("seen"))
+        visitors = users.join(seen_lists, "reviewer_id", "left").withColumn("horizon", F.lit(SHELF_ITEMS))
+        lists = self._first_shelf.search(visitors)
+        if self._catalog:
+            lists = _search_in_waves(self._catalog, checkpoint(users), lists, seen, self._decimals)
+        return lists.withColumnRenamed("item", self._item_key)
+
+
+def nearly_best_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int, target_recall: float) -> DataFrame:
+    """Like :class:`ExactSearch` for lists of ``k``, but scoring only a share of the catalog for each user.
+
+    The catalog is cut into about as many shelves as each has items. Users go through them, the most
+    promising first, until they have passed a budget of items plus as many as they have seen, so every
+    list is full. The budget is what the audited users need for the target recall.
     """
-    bonus = F.col("bonus") if "bonus" in items.columns else F.lit(0.0)
-    items = checkpoint(
-        items.select(F.col(item_key).alias("item"), "features", bonus.alias("bonus"), norm("features").alias("norm"))
+    items = checkpoint(_as_items(items))
+    item_count = items.count()
+    if not item_count:
+        return small_table(users.sparkSession, [], list_schema("string")).withColumnRenamed("item", "asin")
+
+    users = checkpoint(users.select("reviewer_id", F.lit(k).alias("wanted"), "features"))
+    seen = seen.select("reviewer_id", F.col("asin").alias("item"))
+    audited = checkpoint(users.orderBy(F.xxhash64("reviewer_id")).limit(AUDITED_USERS))
+    seen_by_audited = seen.join(F.broadcast(audited), "reviewer_id", "left_semi")
+    catalog, truth = run_together(
+        users.sparkSession,
+        lambda: Catalog(items, item_count, math.isqrt(item_count), SHELF_ITEMS),
+        lambda: checkpoint(ExactSearch(items, "item").best_items(audited, seen_by_audited)),
     )
-    users = users.select("reviewer_id", "wanted", "features").where("wanted > 0")
-    if seen is None:
-        seen = items.select(F.lit("").alias("reviewer_id"), "item").limit(0)
-    else:
-        seen = seen.select("reviewer_id", F.col(item_key).alias("item"))
+    budget = max(k, _budget_for(catalog, truth.join(audited, _LIST), target_recall))
+    log.info("Each user is scored on about %d of %d products.", budget, item_count)
 
-    search = _search_first_shelf if items.count() <= SHELF_ITEMS else _search_all_shelves
-    return search(users, items, seen, decimals).withColumnRenamed("item", item_key)
+    def within_budget(guide: ShelfGuide, rows: pa.RecordBatch) -> np.ndarray:
+        return guide.items_ahead(to_matrix(rows["features"])) < budget + np.asarray(rows["count"])[:, None]
+
+    counted = users.join(seen.groupBy("reviewer_id").count(), "reviewer_id", "left").fillna({"count": 0})
+    visits = catalog.visits(checkpoint(counted), within_budget).drop("count").withColumn("floor", F.lit(_NO_FLOOR))
+    found = catalog.search(visits, catalog.seen_lists(seen), SCORE_DECIMALS)
+    return top_rows_per_group(found, ["reviewer_id"], k, _best_first(SCORE_DECIMALS)).withColumnRenamed("item", "asin")
 
 
 class BroadcastShelf:
-    """At most ``SHELF_ITEMS`` items in searching order, held on every executor."""
+    """A bounded table of ``item``, ``features`` and ``bonus`` in searching order, held on every executor.
+
+    Attributes:
+        keys: the ``item`` column as a DataFrame.
+    """
 
-    def __init__(self, ordered_items: DataFrame, decimals: int = SCORE_DECIMALS):
-        items = ordered_items.limit(SHELF_ITEMS + 1).select("item", "features", "bonus").toArrow()
-        if items.num_rows > SHELF_ITEMS:
-            raise ValueError(f"A shelf holds at most {SHELF_ITEMS} items.")
-        self._items = ordered_items.sparkSession.sparkContext.broadcast(items)
+    def __init__(self, spark: SparkSession, items: pa.Table, decimals: int = SCORE_DECIMALS):
+        self._items = spark.sparkContext.broadcast(items)
         self._is_empty = items.num_rows == 0
-        self._schema = _list_schema(ordered_items)
         self._decimals = decimals
+        self.keys = spark.createDataFrame(items.select(["item"]))
 
     def search(self, users: DataFrame) -> DataFrame:
         """The lists of users who also bring their ``seen`` items and a ``horizon``; needs no shuffle."""
         items, decimals = self._items, self._decimals
+        schema = list_schema(self.keys.schema["item"].dataType.simpleString())
 
         def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shelf = Shelf(items.value, decimals)
@@ -78,75 +141,52 @@ class BroadcastShelf:
                 yield from shelf.search(batch)
 
         if self._is_empty:
-            return small_table(users.sparkSession, [], self._schema)
-        queries = users.select("reviewer_id", "wanted", "features", "seen", "horizon", F.lit(_NO_FLOOR).alias("floor"))
-        return queries.mapInArrow(search_partition, self._schema)
-
-
-def _search_first_shelf(users: DataFrame, items: DataFrame, seen: DataFrame, decimals: int) -> DataFrame:
-    shelf = BroadcastShelf(items.orderBy(F.desc("norm"), F.desc("bonus")), decimals)
-    # The shelf's size bounds both this broadcast and the list of even the busiest account.
-    seen_here = seen.join(F.broadcast(items.select("item")), "item", "left_semi")
-    seen_lists = seen_here.groupBy("reviewer_id").agg(F.collect_set("item").alias("seen"))
-    return shelf.search(users.join(seen_lists, "reviewer_id", "left").withColumn("horizon", F.lit(SHELF_ITEMS)))
-
-
-def _search_all_shelves(users: DataFrame, items: DataFrame, seen: DataFrame, decimals: int) -> DataFrame:
-    placed = number_rows(items, [F.desc("norm"), F.desc("bonus"), "item"], "place")
-    shelved = checkpoint(placed.withColumn("shelf", F.floor(F.col("place") / SHELF_ITEMS).cast("int")))
-    further = shelved.where("shelf > 0")
-    users = checkpoint(users)
-
-    first_lists = checkpoint(_search_first_shelf(users, shelved.where("shelf = 0"), seen, decimals))
-    seen_lists = (
-        lookup(seen, further.select("item", "shelf"), "item", "inner")
-        .groupBy("reviewer_id", "shelf")
-        .agg(F.collect_set("item").alias("seen"))
-    )
-    visits = _promising_visits(users, first_lists, further, decimals)
-    challengers = _search_visited_shelves(visits, seen_lists, further, decimals)
+            return small_table(users.sparkSession, [], schema)
+        queries = users.select(*_LIST, "features", "seen", "horizon", F.lit(_NO_FLOOR).alias("floor"))
+        return queries.mapInArrow(search_partition, schema)
 
-    order = Window.partitionBy("reviewer_id", "wanted").orderBy(F.rint(F.col("score") * 10.0**decimals).desc(), "item")
-    return first_lists.unionByName(challengers).withColumn("rank", F.row_number().over(order)).where("rank <= wanted")
 
+def _as_items(items: DataFrame, item_key: str = "asin") -> DataFrame:
+    bonus = F.col("bonus") if "bonus" in items.columns else F.lit(0.0)
+    return items.select(F.col(item_key).alias("item"), "features", bonus.alias("bonus"))
 
-def _promising_visits(users: DataFrame, lists: DataFrame, items: DataFrame, decimals: int) -> DataFrame:
-    """One row per user and ``shelf`` that could improve on ``floor``, the last score of a full list."""
-    floors = lists.where("rank = wanted").select("reviewer_id", "wanted", F.col("score").alias("floor"))
-    users = checkpoint(
-        users.join(floors, ["reviewer_id", "wanted"], "left").withColumns(
-            {"floor": F.coalesce("floor", F.lit(_NO_FLOOR)), "user_norm": norm("features") * (1 + 1e-9)}
-        )
-    )
-    # Three numbers per shelf: 20,000 such entries describe a billion items.
-    bounds = items.groupBy("shelf").agg(F.max("norm").alias("norm"), F.max("bonus").alias("bonus"))
-    all_bounds = bounds.agg(F.collect_list(F.struct("shelf", "norm", "bonus"))).scalar()
-    reach_needed = F.col("floor") - 2 * 10.0**-decimals
-    promising = F.filter("bounds", lambda bound: F.col("user_norm") * bound["norm"] + bound["bonus"] >= reach_needed)
-    return users.withColumn("bounds", all_bounds).select(
-        "reviewer_id", "wanted", "features", "floor", F.explode(promising["shelf"]).alias("shelf")
-    )
 
+def _best_first(decimals: int) -> list:
+    return [F.rint(F.col("score") * 10.0**decimals).desc(), "item"]
 
-def _search_visited_shelves(visits: DataFrame, seen_lists: DataFrame, items: DataFrame, decimals: int) -> DataFrame:
-    """Split each shelf's visitors into parties of bounded size, and give each party a copy of the shelf."""
-    parties = checkpoint(visits.groupBy("shelf").agg(F.ceil(F.count("*") / USERS_PER_TASK).alias("parties")))
-    visitors = (
-        lookup(visits, parties, "shelf")
-        .join(seen_lists, ["reviewer_id", "shelf"], "left")
-        .withColumns({"party": F.pmod(F.xxhash64("reviewer_id"), "parties"), "horizon": F.lit(SHELF_ITEMS)})
-    )
-    copies = lookup(items, parties, "shelf", "inner").withColumn("party", F.expr("explode(sequence(0, parties - 1))"))
 
-    def search_party(party: pa.Table, copy: pa.Table) -> pa.Table:
-        shelf = Shelf(copy.sort_by("place"), decimals)
-        found = [lists for batch in party.to_batches() for lists in shelf.search(batch)]
-        return pa.Table.from_batches(found) if found else pa.table({})
+def _search_in_waves(catalog: Catalog, users: DataFrame, lists: DataFrame, seen: DataFrame, decimals: int) -> DataFrame:
+    seen_lists = checkpoint(catalog.seen_lists(seen))
+    rank = F.row_number().over(Window.partitionBy(*_LIST).orderBy(*_best_first(decimals)))
+
+    shelf_count = len(catalog.descriptions)
+    starts = [start for start in (0, *WAVES) if start < shelf_count]
+    for wave in map(slice, starts, [*starts[1:], shelf_count]):
+        lists = checkpoint(lists)
+        floors = lists.where("rank = wanted").select(*_LIST, F.col("score").alias("floor"))
+        hopeful = checkpoint(users.join(floors, _LIST, "left").fillna({"floor": _NO_FLOOR}))
+        challengers = catalog.search(_visits_of_wave(catalog, hopeful, wave, decimals), seen_lists, decimals)
+        lists = lists.unionByName(challengers).withColumn("rank", rank).where("rank <= wanted")
+    return lists
+
+
+def _visits_of_wave(catalog: Catalog, users: DataFrame, wave: slice, decimals: int) -> DataFrame:
+    """Those of each user's shelves, in order of their ceilings, that lie in ``wave`` and could beat the ``floor``."""
+
+    def choose(guide: ShelfGuide, rows: pa.RecordBatch) -> np.ndarray:
+        ceilings = guide.ceilings(to_matrix(rows["features"]))
+        is_due = np.zeros(ceilings.shape, bool)
+        np.put_along_axis(is_due, np.argsort(-ceilings, axis=1, kind="stable")[:, wave], True, axis=1)
+        return is_due & (ceilings >= np.asarray(rows["floor"])[:, None] - 2 * 10.0**-decimals)
 
-    paired = visitors.groupBy("shelf", "party").cogroup(copies.groupBy("shelf", "party"))
-    return paired.applyInArrow(search_party, _list_schema(items))
+    return catalog.visits(users, choose)
 
 
-def _list_schema(items: DataFrame) -> str:
-    item_type = items.schema["item"].dataType.simpleString()
-    return f"reviewer_id string, wanted int, rank int, item {item_type}, model_score double, score double"
+def _budget_for(catalog: Catalog, truth: DataFrame, target_recall: float) -> int:
+    """How many items users must pass to reach the wanted share of the entries in ``truth``, which is bounded."""
+    entries = catalog.places.join(F.broadcast(truth), "item").select("features", "shelf").toArrow()
+    guide, ahead = ShelfGuide(catalog.descriptions), [np.zeros(1)]
+    for rows in filter(len, entries.to_batches(max_chunksize=256)):
+        columns = np.searchsorted(guide.shelves, rows["shelf"])
+        ahead.append(guide.items_ahead(to_matrix(rows["features"]))[np.arange(len(rows)), columns])
+    return int(np.quantile(np.concatenate(ahead), target_recall, method="higher")) + 1

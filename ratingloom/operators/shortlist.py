@@ -24,7 +24,7 @@ class Shortlister:
     def __init__(self, model: FactorModel, reviews: DataFrame, pool_size: int = 1000, shortlist_size: int = 100):
         popular = top_rows(reviews.groupBy("asin").count(), pool_size, [F.desc("count"), "asin"])
         pool = checkpoint(popular.select("asin", (F.col("rank") - 1).alias("place")))
-        self._shelf = BroadcastShelf(self._in_pool_order(model, pool))
+        self._shelf = BroadcastShelf(pool.sparkSession, self._pool_items(model, pool).toArrow().sort_by("place"))
 
         seen = (
             reviews.select("reviewer_id", "asin")
@@ -45,17 +45,14 @@ class Shortlister:
         return found.select("reviewer_id", "rank", F.col("item").alias("asin"), "score")
 
     @staticmethod
-    def _in_pool_order(model: FactorModel, pool: DataFrame) -> DataFrame:
+    def _pool_items(model: FactorModel, pool: DataFrame) -> DataFrame:
         """Products without a vector keep their place in the pool, with a bonus that rules them out."""
         vectors = model.items.join(F.broadcast(pool), "asin", "left_semi")
         any_vector = model.items.select(F.array_size("features")).first()
         placeholder = F.array_repeat(F.lit(0).cast("float"), any_vector[0] if any_vector else 0)
-        return (
-            pool.join(F.broadcast(vectors), "asin", "left" if any_vector else "inner")
-            .orderBy("place")
-            .select(
-                F.col("asin").alias("item"),
-                F.coalesce("features", placeholder).alias("features"),
-                F.when(F.isnull("features"), float("-inf")).otherwise(0.0).alias("bonus"),
-            )
+        return pool.join(F.broadcast(vectors), "asin", "left" if any_vector else "inner").select(
+            "place",
+            F.col("asin").alias("item"),
+            F.coalesce("features", placeholder).alias("features"),
+            F.when(F.isnull("features"), float("-inf")).otherwise(0.0).alias("bonus"),
         )

@@ -3,11 +3,17 @@ from pathlib import Path
 
 import pytest
 
-from ratingloom.operators import joins, least_squares, lexicon, search
+from ratingloom.operators import catalog, joins, least_squares, lexicon, search
 from ratingloom.session import build_session
 from tests import made_up
 
 
+def given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -27,12 +33,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,7 +71,7 @@ def at_scale(monkeypatch, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(search, "SHELF_ITEMS", 7)
-    monkeypatch.setattr(search, "USERS_PER_TASK", 9)
+    monkeypatch.setattr(catalog, "USERS_PER_TASK", 9)
     monkeypatch.setattr(lexicon, "MAX_BROADCAST_ENTRIES", 3)
     monkeypatch.setattr(least_squares, "RATINGS_PER_BLOCK", 8)
     monkeypatch.setattr(least_squares, "SHARDS_PER_MERGE", 5)

@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 
 from ratingloom.kernels.arrays import to_lists, to_matrix
+from ratingloom.kernels.clusters import starting_centers
 from ratingloom.kernels.neighbors import closest_in_group
 from ratingloom.kernels.ridge import condense, solve
-from ratingloom.kernels.seeding import starting_centers
+from ratingloom.kernels.shelf_guide import ShelfGuide, pack, unpack
 from ratingloom.kernels.top_k import Shelf
 
 
@@ -37,37 +38,40 @@ def test_shelf_search_equals_sorting_all_items(seed):
     assert list(zip(*found.select(["reviewer_id", "rank", "item", "score"]).to_pydict().values())) == expected
 
 
-def equations(keys, features, labels):
-    ones = np.ones(len(keys), np.int64)
-    return pa.table({"key": keys, "shard": ones, "ratings": ones, "label": labels, "features": to_lists(features)})
-
-
 @pytest.mark.parametrize("reg_param", [1e-4, 0.1, 5.0])
 @pytest.mark.parametrize("rank", [1, 8, 50])
 def test_solutions_meet_the_optimality_conditions(rank, reg_param):
     random = np.random.default_rng(rank)
-    keys = random.permutation(np.repeat(np.arange(120), random.choice([1, 2, 3, 7, 30, 150], 120)))
+    sizes = random.choice([1, 2, 3, 7, 30, 40, 150], 120)
+    keys = np.repeat(np.arange(120), sizes)
     features = random.normal(0.3, 1, (len(keys), rank)) * random.choice([0, 1, 1, 1], (len(keys), 1))
     labels = random.normal(2, 3, len(keys))
 
-    solved = solve(equations(keys, features, labels), reg_param)
-    for row, solution in zip(solved.to_pylist(), to_matrix(solved["features"])):
-        design, target = features[keys == row["key"]], labels[keys == row["key"]]
+    for key, solution in enumerate(solve(np.column_stack([features, labels]), sizes, reg_param * sizes)):
+        design, target = features[keys == key], labels[keys == key]
         gradient = design.T @ (design @ solution - target) + reg_param * len(target) * solution
         assert solution.min() >= 0 and gradient.min() > -1e-6 and np.abs(gradient * solution).max() < 1e-5
-        assert row["ratings_used"] == len(target)
-        assert row["squared_error"] == pytest.approx(((design @ solution - target) ** 2).sum(), abs=1e-9)
 
 
-def test_condensed_shards_solve_to_the_same_result():
+def test_condensed_shards_solve_to_the_same_result_with_the_same_error():
     random = np.random.default_rng(0)
-    whole = equations(np.zeros(303, np.int64), random.random((303, 6)), random.normal(3, 2, 303))
-    condensed = pa.concat_tables(condense(whole.slice(start, 100)) for start in range(0, 303, 100))
-    assert condensed.num_rows == 3 * 7 + 3
+    whole = np.column_stack([random.random((303, 6)), random.normal(3, 2, 303)])
+    condensed = np.concatenate([condense(whole[start : start + 100]) for start in range(0, 303, 100)])
+    assert len(condensed) == 3 * 7 + 3
 
-    (direct,), (merged,) = solve(whole, 0.1).to_pylist(), solve(condensed, 0.1).to_pylist()
-    assert merged.pop("features") == pytest.approx(direct.pop("features"))
+    (direct,), (merged,) = (solve(rows, np.array([len(rows)]), np.array([30.3])) for rows in (whole, condensed))
     assert merged == pytest.approx(direct)
+    assert np.linalg.norm(condensed @ [*merged, -1]) == pytest.approx(np.linalg.norm(whole @ [*direct, -1]))
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.05, 3.0])
+def test_no_item_beats_the_ceiling_of_its_shelf(spread):
+    random = np.random.default_rng(1)
+    vectors = (random.normal(size=8) + spread * random.normal(size=(200, 8))) * random.choice([0, 0.5, 1], (200, 1))
+    users, bonus = random.normal(size=(300, 8)) * random.choice([0, 1, 9], (300, 1)), random.normal(size=200)
+    shelf = pack(pa.table({"shelf": [0] * 200, "item": range(200), "features": to_lists(vectors), "bonus": bonus}))
+    assert (ShelfGuide(shelf).ceilings(users) >= users @ vectors.T + bonus).all()
+    assert to_matrix(unpack(shelf).sort_by("item")["features"]).tolist() == vectors.tolist()
 
 
 def test_neighbors_leave_out_copies_of_the_product_itself_and_unrelated_products():
@@ -79,5 +83,5 @@ def test_neighbors_leave_out_copies_of_the_product_itself_and_unrelated_products
 
 def test_seeding_finds_a_far_light_point_and_stops_when_points_run_out():
     points, weights = np.array([[0.0], [0.01], [0.3], [1.0]]), np.array([100.0, 100.0, 100.0, 1.0])
-    assert starting_centers(points, weights, 3, seed=1).ravel() == pytest.approx([0.005, 0.3, 1.0])
-    assert starting_centers(points, weights, 9, seed=1).ravel() == pytest.approx(points.ravel())
+    assert starting_centers(points, weights, 3, np.random.default_rng(1)).ravel() == pytest.approx([0.005, 0.3, 1.0])
+    assert starting_centers(points, weights, 9, np.random.default_rng(1)).ravel() == pytest.approx(points.ravel())
