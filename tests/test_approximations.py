@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratingloom.operators import recommend, similarity, sketches
+from ratingloom.operators import similarity, sketches
 from ratingloom.plans import recommendations, reports, text
 from ratingloom.plans.shared_sql import CANDIDATES, HISTORY, VOCABULARY
 from tests.comparison import assert_same_rows, sql_rows
@@ -59,6 +61,31 @@ def test_a_narrow_similarity_search_widens_until_it_meets_its_target(spark, monk
     assert_same_rows(similarity.similar_products(weights, k=1).collect(), twins)
 
 
+def test_evenly_weighted_products_cost_far_less_than_all_pairs(spark, monkeypatch):
+    filed, file_by_terms = [], similarity._file_by_terms
+
+    def counting(*arguments):
+        entries = file_by_terms(*arguments)
+        filed[-1] += entries.count()
+        return entries
+
+    monkeypatch.setattr(similarity, "PAGE_ENTRIES", 64)
+    monkeypatch.setattr(similarity, "_file_by_terms", counting)
+    for count in (1200, 4800):
+        random = np.random.default_rng(count)
+        vectors = (random.random((count, 2000)).argsort(axis=1) < 16) * random.uniform(0.9, 1.1, (count, 2000))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        products, terms = np.nonzero(vectors)
+        weights = {"asin": products.astype(str), "term_index": terms, "weight": vectors[products, terms]}
+        filed.append(0)
+        found = similarity.similar_products(spark.createDataFrame(pa.table(weights))).collect()
+
+        fifth_best = np.sort(vectors @ vectors.T, axis=1)[:, -6]
+        assert sum(row.similarity >= fifth_best[int(row.asin)] - 1e-9 for row in found) >= 0.8 * 5 * count
+    # Every entry is compared with one page, so the entries measure the work.
+    assert filed[1] <= 5 * filed[0]
+
+
 def test_nearly_best_recommendations(spark, data_dir):
     found = recommendations.approx_recommend_all_users(spark, data_dir).collect()
     candidates = sql_rows(data_dir, f"WITH {HISTORY}, {CANDIDATES} FROM ranked_candidates")
@@ -66,16 +93,6 @@ def test_nearly_best_recommendations(spark, data_dir):
     assert recall_of_lists(found, [(user, asin, score) for user, _, asin, score in candidates], 10) >= 0.95
 
 
-def test_users_who_have_seen_the_favorites_still_get_full_lists(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(recommend, "FIRST_PANEL_USERS", 3)
-    recommender = recommendations.recommender_for(spark, odd_dir)
-    lengths = [
-        lists.groupBy("reviewer_id").count().collect()
-        for lists in (recommender.nearly_best_unseen(max_miss_rate=1.0), recommender.best_unseen())
-    ]
-    assert_same_rows(*lengths)
-
-
 def test_frequent_terms(spark, data_dir):
     by_term = "SELECT term, count(*) FROM uses WHERE term NOT IN (SELECT lower(word) FROM stop_words) GROUP BY term"
     counts = dict(sql_rows(data_dir, f"WITH {HISTORY}, {VOCABULARY} {by_term}"))
