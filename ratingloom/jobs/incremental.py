@@ -64,7 +64,10 @@ def open_product_stats(raw_reviews: DataFrame, location: str) -> UpsertTable:
 def add_to_product_stats(table: UpsertTable, events: DataFrame) -> None:
     """Count the events that the table has not counted yet. The history is not read again."""
     ratings = distinct_events(usable_reviews(events).select("event_id", "asin", "rating"))
-    unseen = checkpoint(ratings.join(table.applied_event_ids(), "event_id", "left_anti"))
+    # Ids mostly rise with time, so this filter lets Parquet skip nearly all files of earlier batches.
+    lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
+    applied = table.applied_event_ids().where(F.col("event_id").between(F.lit(lowest), F.lit(highest)))
+    unseen = checkpoint(ratings.join(applied, "event_id", "left_anti"))
     table.accumulate(_product_totals(), unseen.withColumn("is_added", F.lit(True)), event_ids=unseen.select("event_id"))
 
 

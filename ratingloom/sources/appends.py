@@ -5,20 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ratingloom.sources.versions import VersionedFolder
+from ratingloom.sources.versions import Version, VersionedFolder
+
+FOLDERS_PER_MERGE = 32
+
+_BATCH = "batch"
+_MERGED = "merged"
 
 
 class AppendTable:
     """Every batch is a version of its own.
 
     Unlike with Spark's append mode, a batch that was cut short stays invisible, and its leftovers
-    cannot be committed along with the next one.
+    cannot be committed along with the next one. The many small batches of a stream are merged, and
+    merged batches again, so readers open only a logarithmic number of folders.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()):
-        self._spark, self._root, self._partition_by = spark, root, list(partition_by)
+        self._spark, self._partition_by = spark, list(partition_by)
         self._schema = StructType.fromDDL(schema)
-        self._folder = VersionedFolder(spark, root)
+        # The versions must look like partitions to be read together, so they lie out of a plain reader's sight.
+        self._root = f"{root}/batches"
+        self._folder = VersionedFolder(spark, self._root, prefix="version=")
 
     @property
     def is_new(self) -> bool:
@@ -26,19 +34,44 @@ class AppendTable:
         return self._folder.latest is None
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add a batch, unless one with this ``batch_id`` is there already. Columns that it lacks read as null."""
-        label = "batch" if batch_id is None else f"batch{batch_id}"
-        if batch_id is not None and self._folder.has_label(label):
-            return
+        """Add a batch, unless one with this ``batch_id`` is there already. Columns that it lacks read as null.
+
+        Only batches with an id, as streams give them, set off merging.
+        """
+        if batch_id is None:
+            self._publish(rows, _BATCH)
+        elif not self._folder.has_label(f"{_BATCH}{batch_id}"):
+            self._publish(rows, f"{_BATCH}{batch_id}")
+            self._merge_full_tiers()
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self._scan([version for tier in self._tiers().values() for version in tier])
+
+    def _merge_full_tiers(self) -> None:
+        level = 0
+        while len(tier := self._tiers().get(level, [])) >= FOLDERS_PER_MERGE:
+            level += 1
+            self._publish(self._scan(tier).hint("rebalance"), f"{_MERGED}{level}")
+
+    def _tiers(self) -> dict[int, list[Version]]:
+        """The versions in use, by how often their rows were merged. A merge replaces the whole tier below it."""
+        tiers: dict[int, list[Version]] = {}
+        for version in self._folder.history:
+            level = int(version.label.removeprefix(_MERGED)) if version.label.startswith(_MERGED) else 0
+            tiers.setdefault(level, []).append(version)
+            tiers.pop(level - 1, None)
+        return tiers
+
+    def _publish(self, rows: DataFrame, label: str) -> None:
         rows = rows.select(*(name for name in self._schema.names if name in rows.columns))
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         with self._folder.publish(label) as path:
             rows.write.parquet(path, partitionBy=self._partition_by)
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self._spark.read.schema(self._schema)
-        if not self.is_new:
+        if versions:
             reader = reader.option("basePath", self._root)
-        return reader.parquet(*(version.path for version in self._folder.history)).select(*self._schema.names)
+        return reader.parquet(*(version.path for version in versions)).select(*self._schema.names)

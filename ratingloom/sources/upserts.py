@@ -1,50 +1,67 @@
-"""Upserts on plain Parquet that do not rewrite the table.
+"""Upserts on plain Parquet whose cost follows the batch and not the table.
 
-A batch writes only the rows it changes, as a new version. Readers lay these changes over the last
-snapshot, and every few batches the changes are merged into one. The snapshot itself is rewritten
-only on request, by ``table.replace(table.read())``.
+The settled rows lie in buckets by a hash of their key, and a batch reads only the buckets of its own
+keys. It writes just the rows that it changes, as a new version that readers lay over the buckets.
+Every few batches these changes are settled: the buckets that they touch are written anew, and no others.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratingloom.operators.joins import broadcast_if_small
+from ratingloom.cluster import checkpoint, new_output_folder, shuffle_partition_count
+from ratingloom.operators.joins import broadcast_if_small, is_small
 from ratingloom.operators.totals import Totals
-from ratingloom.sources.filesystem import read_text, write_text
+from ratingloom.sources.filesystem import exists, list_names, read_text, write_text
 from ratingloom.sources.versions import Version, VersionedFolder
 
 CHANGES_PER_MERGE = 32
 
-_SNAPSHOT = "snapshot"
+_SETTLED = "settled"
 _CHANGE = "change"
-_MERGED = "merged"
 
 
 class UpsertTable:
     """A stored table with one row per key. Null is a key value like any other."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+        self._spark, self._root = spark, str(root).rstrip("/")
         self._folder = VersionedFolder(spark, root)
         if not self._folder.history:
             raise FileNotFoundError(f"There is no table at {root}.")
         definition = json.loads(read_text(spark, f"{self._folder.history[0].path}/table.json"))
         self.keys: list[str] = definition["keys"]
         self.schema = StructType.fromJson(definition["schema"])
+        hashed = (F.col(name).cast(self.schema[name].dataType) for name in definition["bucket_by"])
+        self._bucket = F.pmod(F.xxhash64(*hashed), F.lit(definition["buckets"])).alias("bucket")
 
     @classmethod
-    def open_or_create(cls, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
-        """Open the table at ``root``, first defining an empty one if there is none."""
+    def open_or_create(
+        cls,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+    ) -> UpsertTable:
+        """Open the table at ``root``, first defining an empty one if there is none.
+
+        ``bucket_by`` names some of the keys, by default all. Choose those that a batch has few values of,
+        such as a date. There are as many ``buckets`` as shuffle partitions unless given.
+        """
         folder = VersionedFolder(spark, root)
         if not folder.history:
+            layout = {"bucket_by": list(bucket_by or keys), "buckets": buckets or shuffle_partition_count(spark)}
+            definition = {"keys": list(keys), "schema": schema.jsonValue(), **layout}
             with folder.publish("definition") as path:
-                write_text(spark, f"{path}/table.json", json.dumps({"keys": list(keys), "schema": schema.jsonValue()}))
+                write_text(spark, f"{path}/table.json", json.dumps(definition))
         return cls(spark, root)
 
     @property
@@ -58,29 +75,23 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, changes = self._live_versions()
-        base = self._scan(snapshot)
-        if not changes:
-            return base
-        changed = self._newest(self._scan_with_file(changes))
-        if not snapshot:
-            return changed
-        unchanged = base.alias("stored").join(self._scan(changes).alias("given"), self._same_key(), "left_anti")
-        return unchanged.unionByName(changed)
+        return self._with_changes(self._bucket_folders().values())
 
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``batch``. A small batch spares the table a shuffle."""
+    def rows_for(self, batch: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The current rows whose key occurs in ``batch``. A small batch spares their buckets a shuffle.
+
+        ``on`` may name a part of the key to match by, as long as it includes the bucketing columns.
+        """
         if self.is_new:
             return self._scan([])
-        snapshot, changes = self._live_versions()
-        keys = broadcast_if_small(batch.select(*self.keys).distinct()).alias("given")
-        stored = self._scan_with_file(snapshot + changes).alias("stored")
-        return self._newest(stored.join(keys, self._same_key(), "left_semi"))
+        keys, folders = checkpoint(batch.select(*(on or self.keys)).distinct()), self._bucket_folders()
+        touched = [folders[name] for name in self._buckets_of(keys) if name in folders] if folders else []
+        stored = self._scan_with_file([*touched, *self._change_folders()]).alias("stored")
+        return self._newest(stored.join(broadcast_if_small(keys).alias("given"), self._same_key(on), "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        with self._folder.publish(_SNAPSHOT) as path:
-            self._write(rows, path)
+        self._settle(rows, untouched={})
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, event_ids: DataFrame | None = None) -> None:
         """Insert ``rows`` or let them replace the stored rows of their keys, all or nothing.
@@ -90,13 +101,13 @@ class UpsertTable:
         :meth:`applied_event_ids`.
         """
         with self._folder.publish(_CHANGE if batch_id is None else f"{_CHANGE}{batch_id}") as path:
-            self._write(rows, path)
+            rows.select(*self.schema.names).write.parquet(f"{path}/rows")
             if event_ids is not None:
                 event_ids.write.parquet(f"{path}/events")
-        _, changes = self._live_versions()
-        if len(changes) >= CHANGES_PER_MERGE:
-            with self._folder.publish(_MERGED) as path:
-                self._write(self._newest(self._scan_with_file(changes)), path)
+        if len(self._changes()) >= CHANGES_PER_MERGE:
+            folders, touched = self._bucket_folders(), self._buckets_of(self._scan(self._change_folders()))
+            current = self._with_changes([folders.pop(name) for name in touched if name in folders])
+            self._settle(current, untouched=folders)
 
     def accumulate(
         self, totals: Totals, rows: DataFrame, batch_id: int | None = None, event_ids: DataFrame | None = None
@@ -108,34 +119,85 @@ class UpsertTable:
         self.upsert(totals.merged(partials, *self.keys), batch_id, event_ids)
 
     def applied_event_ids(self) -> DataFrame:
-        """The ``event_id`` values of all upserts, for a table whose upserts always give them."""
-        paths = [f"{version.path}/events" for version in self._folder.history if version.label.startswith(_CHANGE)]
-        return self._spark.read.schema("event_id bigint").parquet(*paths)
-
-    def _live_versions(self) -> tuple[list[Version], list[Version]]:
-        """The last snapshot, if any, and the changes after it."""
-        snapshot, changes = [], []
-        for version in self._folder.history[1:]:
-            if version.label == _SNAPSHOT:
-                snapshot, changes = [version], []
-            elif version.label == _MERGED:
-                changes = [version]
-            else:
-                changes.append(version)
-        return snapshot, changes
-
-    def _write(self, rows: DataFrame, version_path: str) -> None:
-        rows.select(*self.schema.names).write.parquet(f"{version_path}/rows")
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self._spark.read.schema(self.schema).parquet(*(f"{version.path}/rows" for version in versions))
-
-    def _scan_with_file(self, versions: Sequence[Version]) -> DataFrame:
-        return self._scan(versions).withColumn("_file", F.col("_metadata.file_path"))
+        """The ``event_id`` values that all upserts have given."""
+        settled = [version for version in self._folder.history if version.label == _SETTLED]
+        return self._scan_events(self._event_folders([*settled, *self._changes()]))
+
+    def _settle(self, rows: DataFrame, untouched: dict[str, str]) -> None:
+        """Publish ``rows`` as the new content of their buckets, and take over the event ids of the open changes."""
+        events = self._event_folders(self._changes())
+        with self._folder.publish(_SETTLED) as path:
+            bucketed = rows.select(*self.schema.names, self._bucket).hint("rebalance", "bucket")
+            bucketed.write.parquet(f"{path}/rows", partitionBy="bucket")
+            if events:
+                self._scan_events(events).orderBy("event_id").write.parquet(f"{path}/events")
+            written = (name for name in list_names(self._spark, f"{path}/rows") if name.startswith("bucket="))
+            folders = untouched | {name: f"{path}/rows/{name}" for name in written}
+            relative = {name: folder.removeprefix(self._root) for name, folder in folders.items()}
+            write_text(self._spark, f"{path}/buckets.json", json.dumps(relative))
+
+    def _changes(self) -> list[Version]:
+        """The changes that are not settled yet."""
+        return self._folder.history[self._last_settled().number + 1 :]
+
+    def _last_settled(self) -> Version:
+        """The version that lists the current buckets, or else the table's definition."""
+        return next(version for version in reversed(self._folder.history) if not version.label.startswith(_CHANGE))
+
+    def _bucket_folders(self) -> dict[str, str]:
+        last = self._last_settled()
+        relative = json.loads(read_text(self._spark, f"{last.path}/buckets.json")) if last.label == _SETTLED else {}
+        return {name: self._root + folder for name, folder in relative.items()}
+
+    def _change_folders(self) -> list[str]:
+        return [f"{version.path}/rows" for version in self._changes()]
+
+    def _event_folders(self, versions: Iterable[Version]) -> list[str]:
+        return [folder for version in versions if exists(self._spark, folder := f"{version.path}/events")]
+
+    def _buckets_of(self, rows: DataFrame) -> list[str]:
+        return [f"bucket={row.bucket}" for row in rows.select(self._bucket).distinct().collect()]
+
+    def _with_changes(self, bucket_folders: Iterable[str]) -> DataFrame:
+        settled, changes = self._scan(bucket_folders), self._change_folders()
+        if not changes:
+            return settled
+        unchanged = settled.alias("stored").join(self._scan(changes).alias("given"), self._same_key(), "left_anti")
+        return unchanged.unionByName(self._newest(self._scan_with_file(changes)))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self.schema).parquet(*folders)
+
+    def _scan_events(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema("event_id bigint").parquet(*folders)
+
+    def _scan_with_file(self, folders: Iterable[str]) -> DataFrame:
+        return self._scan(folders).withColumn("_file", F.col("_metadata.file_path"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         latest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
         return rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age", "_file")
 
-    def _same_key(self) -> list[Column]:
-        return [F.col(f"stored.{key}").eqNullSafe(F.col(f"given.{key}")) for key in self.keys]
+    def _same_key(self, on: Sequence[str] = ()) -> list[Column]:
+        return [F.col(f"stored.{key}").eqNullSafe(F.col(f"given.{key}")) for key in on or self.keys]
+
+
+class StaticTable:
+    """A stored or checkpointed table with one row per ``key``, in which batch after batch looks rows up.
+
+    It is measured once. If it is too large to broadcast, it is also bucketed once.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._rows, self._key = rows, key
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """At least the rows whose key occurs in ``batch``, ready for a lookup."""
+        return self._rows if is_small(self._rows) else checkpoint(self._bucketed.rows_for(batch))
+
+    @cached_property
+    def _bucketed(self) -> UpsertTable:
+        spark = self._rows.sparkSession
+        table = UpsertTable.open_or_create(spark, new_output_folder(spark, "static"), self._rows.schema, [self._key])
+        table.replace(self._rows)
+        return table

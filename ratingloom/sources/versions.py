@@ -28,11 +28,12 @@ class VersionedFolder:
     """A folder of versions, for one writer at a time.
 
     An instance sees the versions that existed when it was made and those it publishes itself.
-    Older versions stay in place, so running readers are never disturbed.
+    Older versions stay in place, so running readers are never disturbed. Unless ``prefix`` ends in
+    ``=``, Spark does not take them for partitions, so a plain reader of the root cannot add them up.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "version-"):
+        self._spark, self._prefix = spark, prefix
         self._root = str(root).rstrip("/")
         self._markers = f"{self._root}/_published"
         self.history = [self._version(name) for name in list_names(spark, self._markers)]
@@ -58,7 +59,7 @@ class VersionedFolder:
 
     def _version(self, name: str) -> Version:
         number, _, label = name.split("-", 2)
-        return Version(int(number), label, f"{self._root}/version={name}")
+        return Version(int(number), label, f"{self._root}/{self._prefix}{name}")
 
 
 def current_folder(spark: SparkSession, location: str) -> str:

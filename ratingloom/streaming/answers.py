@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingloom.cluster import cached, checkpoint
-from ratingloom.operators.joins import broadcast_if_small, lookup
-from ratingloom.operators.requests import ANSWER_COLUMNS, resolve_users
+from ratingloom.operators.joins import lookup
+from ratingloom.operators.requests import ANSWER_COLUMNS, key_directory, resolve_users
 from ratingloom.operators.shortlist import Shortlister
 from ratingloom.sources.appends import AppendTable
+from ratingloom.sources.upserts import StaticTable
 from ratingloom.streaming.runner import start_batches, table_folder
 
 _SCHEMA = "request_id bigint, rank int, reviewer_id string, asin string, score double"
@@ -22,11 +23,12 @@ def start_answering(
     nobody or for an unknown user give no rows.
     """
     table = AppendTable(requests.sparkSession, table_folder(location), _SCHEMA)
-    profiles = checkpoint(shortlister.profiles)
+    known = checkpoint(shortlister.profiles)
+    directory, profiles = StaticTable(key_directory(known), "user_id"), StaticTable(known, "reviewer_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        asked = resolve_users(batch, profiles)
-        askers = profiles.join(broadcast_if_small(asked.select("reviewer_id").distinct()), "reviewer_id", "left_semi")
+        asked = resolve_users(batch, directory.rows_for(batch))
+        askers = profiles.rows_for(asked).join(asked.select("reviewer_id").distinct(), "reviewer_id", "left_semi")
         with cached(shortlister.lists(askers, list_length)) as lists:
             table.append(lookup(asked, lists, "reviewer_id", "inner").select(*ANSWER_COLUMNS), batch_id)
 

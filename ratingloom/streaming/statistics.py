@@ -12,10 +12,10 @@ from ratingloom.cluster import run_together
 from ratingloom.functions.dates import utc_date_of_timestamp
 from ratingloom.operators.cleaning import distinct_events, usable_reviews
 from ratingloom.operators.features import count_and_mean
-from ratingloom.operators.model import FactorModel
+from ratingloom.operators.model import FactorModel, predict_pairs
 from ratingloom.operators.totals import error_totals, rating_totals
 from ratingloom.sources.appends import AppendTable
-from ratingloom.sources.upserts import UpsertTable
+from ratingloom.sources.upserts import StaticTable, UpsertTable
 from ratingloom.streaming.runner import start, start_batches, table_folder
 
 _SET_ASIDE = "event_id bigint, asin string, rating double, review_date date, received_date date, reason string"
@@ -48,7 +48,8 @@ def start_daily_popularity(
     reason = F.when(F.isnull("review_date"), "undated").when(is_late, "late")
     events = _events(feed, "asin", "rating", "review_date", _received_date()).withColumn("reason", reason)
     totals, keys = rating_totals(), ["review_date", "asin"]
-    table = UpsertTable.open_or_create(spark, table_folder(location), totals.of(events, *keys).schema, keys)
+    schema = totals.of(events, *keys).schema
+    table = UpsertTable.open_or_create(spark, table_folder(location), schema, keys, bucket_by=["review_date"])
     set_aside = _set_aside_table(spark, location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -103,10 +104,12 @@ def start_model_error(feed: DataFrame, model: FactorModel, location: str, every:
     totals = error_totals()
     schema = totals.of(events.withColumn("prediction", F.lit(None).cast("double")), "received_date").schema
     table = UpsertTable.open_or_create(feed.sparkSession, table_folder(location), schema, ["received_date"])
+    factors = [(StaticTable(rows, key), key) for rows, key in model.lookups]
 
     # Scoring inside the batch, and not by a stream-static join, lets hot keys be found and salted.
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.accumulate(totals, model.predict(batch), batch_id)
+        needed = [(rows.rows_for(batch), key) for rows, key in factors]
+        table.accumulate(totals, predict_pairs(batch, needed), batch_id)
 
     return start_batches(events, handle, location, every)
 

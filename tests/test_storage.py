@@ -1,16 +1,17 @@
 """File formats, versioned folders and the tables built on them."""
 
 import itertools
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from ratingloom.cluster import small_table
-from ratingloom.sources import upserts
+from ratingloom.sources import appends, upserts
 from ratingloom.sources.appends import AppendTable
 from ratingloom.sources.formats import load_table, save_table
-from ratingloom.sources.upserts import UpsertTable
+from ratingloom.sources.upserts import StaticTable, UpsertTable
 from ratingloom.sources.versions import VersionedFolder, publish_table, read_published
 from tests.comparison import assert_same_rows
 
@@ -75,3 +76,48 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         AppendTable(spark, str(tmp_path), "id bigint").append(spark.range(2), batch_id)
     assert AppendTable(spark, str(tmp_path), "id bigint").read().count() == 4
+
+
+def folders_read(rows) -> set[Path]:
+    return {Path(file).parent for file in rows.inputFiles()}
+
+
+def test_a_plain_reader_never_adds_versions_up(spark, tmp_path):
+    for _ in range(2):
+        publish_table(spark.range(3), str(tmp_path))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_one_key_batch_reads_and_rewrites_one_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "CHANGES_PER_MERGE", 2)
+    table = UpsertTable.open_or_create(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], buckets=6)
+    table.replace(small_table(spark, ((str(key), "old") for key in range(100)), SCHEMA))
+    before, batch = folders_read(table.read()), small_table(spark, [("7", "new")], SCHEMA)
+    assert len(before) == 6 and len(folders_read(table.rows_for(batch))) == 1
+
+    for event_id in (1, 2):
+        table.upsert(batch, event_ids=small_table(spark, [(event_id,)], "event_id bigint"))
+    after = folders_read(table.read())
+    assert len(after) == 6 and len(after - before) == 1
+    assert dict(table.read().collect()) == {str(key): "old" for key in range(100)} | {"7": "new"}
+    assert sorted(table.applied_event_ids().collect()) == [(1,), (2,)]
+    assert len(folders_read(table.applied_event_ids())) == 1
+
+
+def test_a_static_table_is_measured_and_bucketed_only_once(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100")
+    save_table(spark.range(50), str(tmp_path))
+    table = StaticTable(load_table(spark, str(tmp_path)), "id")
+    assert table.rows_for(spark.range(3, 4)).collect() == [(3,)]
+    # With its files gone, any further look at the source would fail.
+    save_table(spark.range(0), str(tmp_path))
+    assert sorted(table.rows_for(spark.range(48, 52)).collect()) == [(48,), (49,)]
+
+
+def test_the_batches_of_a_stream_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(appends, "FOLDERS_PER_MERGE", 2)
+    for batch_id in (0, 1, 2, 3, 4, 1):
+        AppendTable(spark, str(tmp_path), "id bigint").append(spark.range(batch_id, batch_id + 1), batch_id)
+    rows = AppendTable(spark, str(tmp_path), "id bigint").read()
+    assert sorted(row.id for row in rows.collect()) == [0, 1, 2, 3, 4] and len(folders_read(rows)) == 2
