@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from ratingloom.cluster import run_together
 from ratingloom.functions.text import readability_measures, text_measures
-from ratingloom.operators.lexicon import Lexicon
-from ratingloom.operators.terms import KEYWORD_COUNT, VOCABULARY_SIZE, TermWeigher, add_tokens, fit_vocabulary, keywords
+from ratingloom.operators.lexicon import Lexicon, cue_words
+from ratingloom.operators.terms import (
+    KEYWORD_COUNT,
+    VOCABULARY_SIZE,
+    TermWeigher,
+    add_tokens,
+    english_stop_words,
+    fit_vocabulary,
+    keywords,
+)
 from ratingloom.sources.versions import publish_table
 
 
 def enrich_text(
     reviews: DataFrame,
-    opinion_words: DataFrame,
-    stop_words: DataFrame,
     location: str,
+    opinion_words: DataFrame | None = None,
+    stop_words: DataFrame | None = None,
     text_column: str = "review_text",
     vocabulary_size: int = VOCABULARY_SIZE,
     keyword_count: int = KEYWORD_COUNT,
@@ -22,10 +30,14 @@ def enrich_text(
     """Store the reviews with lexicon sentiment, ``term_weights``, ``keywords`` and text statistics.
 
     The texts are read twice, once for the vocabulary and once for all the rest, and never shuffled.
+    The word tables default to the 14 cue words and to English stop words.
     """
+    spark = reviews.sparkSession
+    opinion_words = cue_words(spark) if opinion_words is None else opinion_words
+    stop_words = english_stop_words(spark) if stop_words is None else stop_words
     documents = add_tokens(reviews, text_column)
     lexicon, weigher = run_together(
-        reviews.sparkSession,
+        spark,
         lambda: Lexicon(opinion_words),
         lambda: TermWeigher(fit_vocabulary(documents, stop_words, vocabulary_size)),
     )

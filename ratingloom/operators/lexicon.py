@@ -1,9 +1,16 @@
 """Sentiment by an opinion lexicon, and the summaries built on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingloom.functions.sentiment import polarity_balance, sentiment_category, substring_sentiment
+from ratingloom.cluster import small_table
+from ratingloom.functions.sentiment import (
+    NEGATIVE_CUES,
+    POSITIVE_CUES,
+    polarity_balance,
+    sentiment_category,
+    substring_sentiment,
+)
 from ratingloom.operators.joins import lookup
 from ratingloom.operators.terms import WordCounter
 
@@ -60,6 +67,12 @@ class Lexicon:
         return documents.join(counts, key, "left").fillna(0, ["pos_count", "neg_count"])
 
 
+def cue_words(spark: SparkSession) -> DataFrame:
+    """The 14 cue words as a table for :class:`Lexicon`, for those who keep no lexicon of their own."""
+    entries = [*((word, "positive") for word in POSITIVE_CUES), *((word, "negative") for word in NEGATIVE_CUES)]
+    return small_table(spark, entries, "word string, polarity string")
+
+
 def product_sentiment(scored: DataFrame) -> DataFrame:
     """Per product, its reviews by sentiment category and their mean score, beside the mean rating."""
     by_category = (F.count_if(F.col("sentiment_category") == name).alias(f"{name}_reviews") for name in CATEGORIES)

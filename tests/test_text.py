@@ -5,12 +5,13 @@ import re
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from ratingloom.functions.sentiment import NEGATIVE_CUES, POSITIVE_CUES, sentiment_category, substring_sentiment
 from ratingloom.functions.text import readability_measures, text_measures, tokens
 from ratingloom.jobs.text import enrich_text
-from ratingloom.operators.terms import add_tokens, english_stop_words, fit_vocabulary
+from ratingloom.operators.terms import TermWeigher, add_tokens, english_stop_words, fit_vocabulary
 from ratingloom.sources.versions import read_published
 from tests.made_up import ODD_TEXTS, frame, review, reviews_frame
 
@@ -68,10 +69,26 @@ def test_a_full_vocabulary_is_cut_by_count_and_then_by_term(spark):
 
 def test_the_stored_analysis_has_weights_and_statistics(spark, tmp_path):
     reviews = reviews_frame(spark, [review(review_text="Wow! Nice nice."), review(review_text="wow")])
-    enrich_text(reviews, frame(spark, "opinion_words", []), frame(spark, "stop_words", []), str(tmp_path))
+    enrich_text(reviews, str(tmp_path), frame(spark, "opinion_words", []), frame(spark, "stop_words", []))
 
     row = read_published(spark, str(tmp_path)).where("review_id = 0").first()
     assert [entry[:3] for entry in row.term_weights] == [(0, "nice", 2), (1, "wow", 1)]
     assert [entry.tfidf for entry in row.term_weights] == pytest.approx([0.81093022, 0.0])
     assert (row.avg_word_length, row.punctuation_ratio) == pytest.approx((11 / 3, 2 / 3))
     assert row.readability_grade == pytest.approx(0.39 * 3 / 2 + 11.8 * 5 / 3 - 15.59)
+
+
+def test_the_analysis_needs_no_word_tables(spark, tmp_path):
+    reviews = reviews_frame(spark, [review(review_text="The the the great, great badge of love is awful")])
+    row = enrich_text(reviews, str(tmp_path)).first()
+    assert (row.pos_count, row.neg_count, row.keywords) == (2, 1, ["great", "awful", "badge", "love"])
+
+
+def test_term_vectors_go_straight_into_a_learner(spark):
+    ratings = {"soft soft": 5.0, "rough": 1.0, "soft": 4.0}
+    documents = add_tokens(reviews_frame(spark, [review(review_text=text, overall=ratings[text]) for text in ratings]))
+    vectors = TermWeigher(fit_vocabulary(documents, english_stop_words(spark))).add_vectors(documents)
+
+    first = vectors.where("review_id = 0").first()
+    assert list(first.count_vector) == [2, 0] and list(first.tfidf_vector) == pytest.approx([0.57536414, 0])
+    assert LinearRegression(featuresCol="tfidf_vector", labelCol="overall").fit(vectors).summary.r2 == pytest.approx(1)
