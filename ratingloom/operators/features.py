@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ratingloom.cluster import checkpoint
 from ratingloom.functions.ratings import engagement_score, z_score
 from ratingloom.operators.cleaning import rated
-from ratingloom.operators.dictionaries import ITEM, SIDE_KEY, USER, assign_ids, by_side
+from ratingloom.operators.dictionaries import ITEM, SIDE_KEY, USER, Side, assign_ids, by_side
 from ratingloom.operators.joins import lookup, lookup_all
+from ratingloom.operators.totals import rating_totals
 
 # The columns of the model table, in stored order.
 MODEL_COLUMNS = (
@@ -57,6 +58,31 @@ def model_table(reviews: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame
     return table, stats.select(*SIDE_KEY, "id", "row_count")
 
 
+def add_prior_stats(reviews: DataFrame) -> DataFrame:
+    """Add the ``prior_`` rating statistics of product and author, over reviews from strictly earlier seconds.
+
+    A key's past is summed over its earlier days and over the earlier seconds of the day, so the calendar
+    bounds every window, however hot the key is. An undated review has no past and is in none.
+    """
+    totals, day, second = rating_totals(), [*SIDE_KEY, "review_date"], "unix_review_time"
+    with_rows = totals.plus(row_count=(F.sum, F.lit(1)))
+    dated = by_side(reviews.dropna(subset=second), "rating", "review_date", second)
+    moments = checkpoint(with_rows.of(dated, *day, second))
+    earlier_days = totals.preceding(totals.merged(moments, *day), *SIDE_KEY, order="review_date")
+    parts = moments.select(*day, second, "row_count").join(earlier_days, day)
+    parts = parts.unionByName(totals.preceding(moments, *day, order=second), allowMissingColumns=True)
+    past = checkpoint(with_rows.merged(parts, *SIDE_KEY, second))
+
+    def figures_of(side: Side, prefix: str) -> tuple[DataFrame, list[str]]:
+        figures = (F.col(name).alias(prefix + name) for name in _USER_STAT_NAMES)
+        return side.of(past).select(side.key, second, "row_count", *figures), [side.key, second]
+
+    prefixes = {ITEM: "prior_", USER: "prior_user_"}
+    joined = lookup_all(reviews, [figures_of(*entry) for entry in prefixes.items()], row_count="row_count")
+    never_null = [prefix + name for prefix in prefixes.values() for name in ("review_count", "rating_stddev")]
+    return joined.fillna(0, never_null)
+
+
 def unusual_ratings(reviews: DataFrame, min_deviations: float = 2.0) -> DataFrame:
     """The ratings that lie at least ``min_deviations`` from their author's mean."""
     ratings = rated(reviews)
@@ -74,9 +100,8 @@ def _key_stats(reviews: DataFrame) -> DataFrame:
 
 
 def _join_features(reviews: DataFrame, stats: DataFrame) -> DataFrame:
-    stats = stats.drop("row_count")
     products, users = ITEM.of(stats), USER.of(stats).withColumnsRenamed(_USER_STAT_NAMES)
-    with_both = lookup_all(reviews, [(products, ITEM.key), (users, USER.key)])
+    with_both = lookup_all(reviews, [(products, ITEM.key), (users, USER.key)], row_count="row_count")
     engagement = engagement_score(F.col("review_length"), F.col("user_review_count"), F.col("recency"))
     return with_both.withColumns({"user_zscore": _user_zscore(), "engagement_score": engagement})
 

@@ -10,10 +10,12 @@ from ratingloom.cluster import checkpoint
 Order = Sequence[Column | str]
 
 
-def top_rows(rows: DataFrame, n: int, order: Order) -> DataFrame:
-    """The first ``n`` rows with their ``rank`` from 1. Only these ``n`` reach the window."""
-    rank = F.row_number().over(Window.orderBy(*order)).alias("rank")
-    return rows.orderBy(*order).limit(n).select(rank, *(name for name in rows.columns if name != "rank"))
+def top_rows(rows: DataFrame, n: int | None, order: Order) -> DataFrame:
+    """The first ``n`` rows, or with ``None`` all rows, with their ``rank`` from 1. At most ``n`` reach one task."""
+    others = [name for name in rows.columns if name != "rank"]
+    if n is None:
+        return number_rows(rows, order, "_number").select((F.col("_number") + 1).alias("rank"), *others)
+    return rows.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *others)
 
 
 def top_rows_per_group(rows: DataFrame, group: Sequence[str], n: int, order: Order) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingloom.cluster import checkpoint
+from ratingloom.cluster import checkpoint, run_together
 from ratingloom.operators.cleaning import rated
 from ratingloom.operators.features import count_and_mean
 from ratingloom.operators.ranking import top_rows
@@ -88,17 +88,28 @@ def product_ratings(reviews: DataFrame) -> DataFrame:
     return rated(reviews).groupBy("asin").agg(*count_and_mean())
 
 
-def most_reviewed(products: DataFrame, n: int = 10, support: int = MOST_REVIEWED_SUPPORT) -> DataFrame:
-    """The ``n`` rows of :func:`product_ratings` with the most ratings."""
+def most_reviewed(products: DataFrame, n: int | None = 10, support: int = MOST_REVIEWED_SUPPORT) -> DataFrame:
+    """The ``n`` rows of :func:`product_ratings` with the most ratings; the whole ranking with ``None``."""
     return top_rows(products.where(F.col("review_count") > support), n, [F.desc("review_count"), "asin"])
 
 
-def top_rated(products: DataFrame, n: int = 10, support: int = TOP_RATED_SUPPORT) -> DataFrame:
-    """The ``n`` rows of :func:`product_ratings` with the best mean; more ratings win a tie."""
+def top_rated(products: DataFrame, n: int | None = 10, support: int = TOP_RATED_SUPPORT) -> DataFrame:
+    """The ``n`` rows of :func:`product_ratings` with the best mean, or all with ``None``; more ratings win a tie."""
     order = [F.desc("avg_rating"), F.desc("review_count"), "asin"]
     return top_rows(products.where(F.col("review_count") > support), n, order)
 
 
+def product_ranks(reviews: DataFrame) -> DataFrame:
+    """Every product with its place in both whole rankings; null where it has too few ratings to be listed."""
+    products = checkpoint(reviews.groupBy("asin").agg(*count_and_mean()))
+    by_count, by_mean = run_together(
+        reviews.sparkSession,
+        lambda: most_reviewed(products, None).selectExpr("asin", "rank AS most_reviewed_rank"),
+        lambda: top_rated(products, None).selectExpr("asin", "rank AS top_rated_rank"),
+    )
+    return products.join(by_count, "asin", "left").join(by_mean, "asin", "left")
+
+
 def cold_start_products(reviews: DataFrame, support: int = COLD_START_SUPPORT) -> DataFrame:
     """The products rated often enough to be offered to anybody, with their mean weighted rating."""
     figures = [F.avg("weighted_rating").alias("avg_weighted_rating"), F.count("weighted_rating").alias("review_count")]

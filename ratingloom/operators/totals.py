@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # ``F.sum``, ``F.min`` or ``F.max``, and the value that one row contributes.
@@ -32,6 +32,12 @@ class Totals:
         aggregates = [reducer(name).alias(name) for name, (reducer, _) in self.parts.items()]
         return partials.groupBy(*keys).agg(*aggregates).withColumns(dict(self.figures))
 
+    def preceding(self, partials: DataFrame, *keys: str, order: str) -> DataFrame:
+        """For each earlier result, the merged parts of those with the same keys that come before it."""
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        parts = (reducer(name).over(earlier).alias(name) for name, (reducer, _) in self.parts.items())
+        return partials.select(*keys, order, *parts)
+
     def plus(self, **parts: Part) -> Totals:
         """These totals with further parts."""
         return Totals({**self.parts, **parts}, self.figures)

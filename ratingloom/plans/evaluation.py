@@ -31,6 +31,12 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_metrics(recommender, usable_reviews(read_table(spark, data_dir, "review_feed")))
 
 
+def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the most reviewed or the best rated products meet later favorites more often than the model's lists."""
+    feed = usable_reviews(read_table(spark, data_dir, "review_feed"))
+    return evaluation.compare_strategies(load_model(spark, data_dir), history(spark, data_dir), feed)
+
+
 def model_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which users and products the model lacks or holds in vain, as a gate before serving."""
     return model_coverage(load_model(spark, data_dir), history(spark, data_dir))

@@ -67,3 +67,32 @@ SELECT side,
 FROM (SELECT unnest(['user', 'item']) AS side)
 LEFT JOIN (FROM reviewed FULL JOIN modelled USING (side, source_key)) USING (side)
 GROUP BY side"""
+
+STRATEGY_COMPARISON = f"""
+WITH {HISTORY}, {EVENTS}, {CANDIDATES},
+relevant AS (
+    SELECT reviewer_id, asin FROM feed_events
+    SEMI JOIN user_factors USING (reviewer_id) SEMI JOIN history USING (reviewer_id)
+    WHERE weighted_rating >= 4
+    EXCEPT SELECT reviewer_id, asin FROM history),
+people AS (SELECT DISTINCT reviewer_id FROM relevant),
+figures AS (
+    SELECT asin, unnest(['most_reviewed', 'cold_start']) AS strategy, unnest([ratings, mean]) AS figure
+    FROM (SELECT asin, count(rating) AS ratings, round(avg(weighted_rating), 9) AS mean FROM history GROUP BY asin)
+    WHERE ratings > 5),
+lists AS (
+    SELECT 'model' AS strategy, reviewer_id, asin FROM ranked_candidates WHERE rank <= 10
+    UNION ALL
+    SELECT strategy, p.reviewer_id, f.asin FROM people p, figures f
+    WHERE NOT EXISTS (FROM history h WHERE h.reviewer_id = p.reviewer_id AND h.asin = f.asin)
+    QUALIFY row_number() OVER (PARTITION BY strategy, p.reviewer_id ORDER BY figure DESC, f.asin) <= 10),
+hits AS (
+    SELECT strategy, reviewer_id, bool_or(strategy = 'model') OVER (PARTITION BY reviewer_id) AS by_model
+    FROM (SELECT DISTINCT strategy, reviewer_id FROM lists JOIN relevant USING (reviewer_id, asin))),
+counts AS (
+    SELECT strategy, (SELECT count(*) FROM people) AS user_count, count(reviewer_id) AS hit_users,
+           count(*) FILTER (NOT by_model) AS wins,
+           (SELECT count(*) FROM hits WHERE strategy = 'model') - count(*) FILTER (by_model) AS losses
+    FROM (SELECT unnest(['model', 'most_reviewed', 'cold_start']) AS strategy) LEFT JOIN hits USING (strategy)
+    GROUP BY strategy)
+SELECT *, (wins - losses) / sqrt(nullif(wins + losses, 0)) AS z_score FROM counts"""

@@ -39,6 +39,14 @@ def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each review's product and author just before it was written."""
+    columns = ["review_id", "reviewer_id", "asin", "rating", "review_date", "unix_review_time"]
+    reviews = history(spark, data_dir).select(*columns)
+    with_past = features.add_prior_stats(reviews)
+    return with_past.select("review_id", with_past.colRegex("`prior_.*`"))
+
+
 def unusual_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that lie two or more deviations from what their author usually gives."""
     unusual = features.unusual_ratings(history(spark, data_dir))

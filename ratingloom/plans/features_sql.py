@@ -63,3 +63,16 @@ FROM history
 WHERE rating IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY reviewer_id, asin ORDER BY unix_review_time DESC NULLS LAST, review_id DESC) = 1"""
+
+
+def _prior(key: str, prefix: str) -> str:
+    past = f"OVER (PARTITION BY {key} ORDER BY unix_review_time RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return f"""count(rating) {past} AS {prefix}review_count, avg(rating) {past} AS {prefix}avg_rating,
+       coalesce(stddev_samp(rating) {past}, 0) AS {prefix}rating_stddev"""
+
+
+POINT_IN_TIME_FEATURES = f"""
+WITH {HISTORY}
+SELECT review_id, {_prior("asin", "prior_")}, {_prior("reviewer_id", "prior_user_")}
+FROM history WHERE unix_review_time IS NOT NULL
+UNION ALL SELECT review_id, 0, NULL, 0, 0, NULL, 0 FROM history WHERE unix_review_time IS NULL"""

@@ -55,6 +55,11 @@ def product_rankings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_product_rankings(history(spark, data_dir), new_output_folder(spark, "rankings"))
 
 
+def rank_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's place among the most reviewed and among the best rated."""
+    return reports.product_ranks(history(spark, data_dir))
+
+
 def export_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Write the ``n`` products at both ends of the rating count and of the mean rating as text files."""
     products = checkpoint(reports.product_ratings(history(spark, data_dir)))

@@ -82,3 +82,13 @@ FROM (SELECT count(DISTINCT reviewer_id) AS total_users, count(DISTINCT asin) AS
              avg((prediction >= 4 AND weighted_rating >= 4)::INTEGER) FILTER (prediction IS NOT NULL)
                  AS joint_hit_rate
       FROM scored WHERE rating IS NOT NULL AND bucket >= 85)"""
+
+PRODUCT_RANKS = f"""
+WITH {HISTORY},
+totals AS (SELECT asin, count(rating) AS review_count, avg(rating) AS avg_rating FROM history GROUP BY asin)
+SELECT *,
+       if(review_count > 5, row_number() OVER (ORDER BY review_count DESC, asin), NULL) AS most_reviewed_rank,
+       if(review_count > 10,
+          row_number() OVER (ORDER BY review_count <= 10, avg_rating DESC, review_count DESC, asin),
+          NULL) AS top_rated_rank
+FROM totals"""

@@ -12,6 +12,7 @@ from ratingloom.sources.tables import read_table, stream_table
 from ratingloom.streaming import statistics
 from ratingloom.streaming.answers import read_answers, start_answering
 from ratingloom.streaming.enrichment import read_enriched_events, start_text_enrichment
+from ratingloom.streaming.lists import read_updated_lists, start_list_updates
 
 
 def stream_daily_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +61,13 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_answers(spark, location)
 
 
+def stream_dynamic_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for everybody who rates in the feed, from a taste that is learned anew after each batch."""
+    location = new_output_folder(spark, "updated-lists")
+    reviews, items = (read_table(spark, data_dir, name) for name in ("reviews", "item_factors"))
+    start_list_updates(_feed(spark, data_dir), reviews, items, location).awaitTermination()
+    return read_updated_lists(spark, location)
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "review_feed")

@@ -4,7 +4,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ratingloom.operators import joins
+from ratingloom.operators.dictionaries import ITEM, USER
+from ratingloom.operators.least_squares import blocked_ratings, ratings_of_known_items
 from ratingloom.operators.lexicon import Lexicon
 from ratingloom.operators.terms import TermWeigher, add_tokens, fit_vocabulary, weight_rows
 from ratingloom.plans import evaluation, features, recommendations, reports, segments, text
@@ -65,3 +69,23 @@ def test_factor_tables_beyond_the_threshold_are_joined_with_salt(spark, small_di
     configure("spark.sql.autoBroadcastJoinThreshold", "1k")
     plan = plan_of(recommendations.score_rating_pairs(spark, small_dir))
     assert len(re.findall(r"SortMergeJoin\nLeft keys \[2\]: \[\w+#\d+, _salt", plan)) == 2
+
+
+def test_a_hot_key_within_one_partition_is_spread(spark, at_scale, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 1000, 1, 1).withColumn("key", F.lit(0))
+    joined = joins.lookup(rows, spark.range(1).toDF("key"), "key")
+    sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(size for _, size in sizes) == 1000 and max(size for _, size in sizes) < 600
+
+
+def test_features_take_their_hot_keys_from_the_statistics(spark, small_dir, at_scale, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "_count_keys", lambda *_: pytest.fail("The reviews were scanned once more."))
+    assert "_salt" in plan_of(features.review_features(spark, small_dir))
+
+
+def test_a_training_step_shuffles_vectors_but_no_ratings(spark, small_dir, plan_of):
+    items = read_table(spark, small_dir, "item_factors")
+    with blocked_ratings(ratings_of_known_items(history(spark, small_dir), items), [0.1]) as blocks:
+        plan = plan_of(blocks.step(ITEM, blocks.step(USER, blocks.send(ITEM, items))))
+    assert len(re.findall(r"FlatMapCoGroupsInArrow \(\d+\)\n\W+InMemoryTableScan", plan)) == 3
