@@ -37,8 +37,9 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     cleaned = drop_common_lines(spread_documents(docs).select("doc_id", "text", F.struct("*").alias("row")))
     is_unchanged = F.col("n_dropped") == 0
-    outputs = {"text": F.col("text"), "n_chars": F.length("text")}
-    return unfold(cleaned, {name: F.when(is_unchanged, F.col("row")[name]).otherwise(new) for name, new in outputs.items()})
+    text = F.when(is_unchanged, F.col("row.text")).otherwise(F.col("text"))
+    n_chars = F.when(is_unchanged, F.col("row.n_chars")).otherwise(F.length("text"))
+    return unfold(cleaned, {"text": text, "n_chars": n_chars})
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
