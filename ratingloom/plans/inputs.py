@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.cluster import spread
 from ratingloom.operators.cleaning import clean_reviews, distinct_events, usable_reviews
-from ratingloom.operators.terms import add_tokens, fit_vocabulary
+from ratingloom.operators.terms import add_tokens, fit_vocabulary, product_term_weights
 from ratingloom.sources.tables import read_table
 
 # The day up to which the queries count a review's age. It is fixed so that results do not drift.
@@ -38,3 +38,9 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary(spark: SparkSession, data_dir: str, tokenized: DataFrame) -> DataFrame:
     """The vocabulary of some documents, without the words in ``stop_words``."""
     return fit_vocabulary(tokenized, read_table(spark, data_dir, "stop_words"))
+
+
+def product_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The TF-IDF weights of each product's terms in :func:`documents`."""
+    tokenized = documents(spark, data_dir)
+    return product_term_weights(tokenized, vocabulary(spark, data_dir, tokenized))

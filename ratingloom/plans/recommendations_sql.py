@@ -54,3 +54,15 @@ SELECT asin, usable_reviews, count(rank) AS times_recommended, avg(rank) AS avg_
 FROM (SELECT asin, count(*) AS usable_reviews FROM history GROUP BY asin)
 LEFT JOIN (FROM ranked_candidates WHERE rank <= 10) USING (asin)
 GROUP BY ALL"""
+
+ALSO_REVIEWED_PRODUCTS = f"""
+WITH {HISTORY},
+audiences AS (
+    SELECT *, count(*) OVER (PARTITION BY asin) AS size FROM (SELECT DISTINCT reviewer_id, asin FROM history)),
+partners AS (
+    SELECT a.asin, b.asin AS other_asin, count(*) AS shared_reviewers, count(*) / sqrt(a.size * b.size) AS similarity
+    FROM audiences a JOIN audiences b USING (reviewer_id)
+    WHERE a.asin <> b.asin GROUP BY a.asin, b.asin, a.size, b.size HAVING count(*) > 5)
+SELECT asin, (row_number() OVER (PARTITION BY asin ORDER BY round(similarity, 9) DESC, other_asin))::INTEGER AS rank,
+       other_asin, shared_reviewers, similarity
+FROM partners QUALIFY rank <= 10"""

@@ -11,7 +11,7 @@ from ratingloom.operators.cleaning import usable_reviews
 from ratingloom.operators.lexicon import Lexicon, compare_sentiment_methods, product_sentiment
 from ratingloom.operators.similarity import similar_products
 from ratingloom.operators.sketches import frequent_terms
-from ratingloom.plans.inputs import documents, vocabulary
+from ratingloom.plans.inputs import documents, product_weights, vocabulary
 from ratingloom.sources.tables import read_table
 
 _SENTIMENT = ("pos_count", "neg_count", "sentiment_score", "sentiment_category")
@@ -67,12 +67,12 @@ def review_keywords_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five terms that set each product's reviews apart."""
-    return terms.product_keywords(_product_weights(spark, data_dir))
+    return terms.product_keywords(product_weights(spark, data_dir))
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, nearly the five others whose reviews read most alike."""
-    return similar_products(_product_weights(spark, data_dir))
+    return similar_products(product_weights(spark, data_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +102,3 @@ def _lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 def _weighted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenized = documents(spark, data_dir)
     return terms.TermWeigher(vocabulary(spark, data_dir, tokenized)).add_weights(tokenized)
-
-
-def _product_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    tokenized = documents(spark, data_dir)
-    return terms.product_term_weights(tokenized, vocabulary(spark, data_dir, tokenized))

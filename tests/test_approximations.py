@@ -1,13 +1,13 @@
 """Approximate queries against the exact answers, within their stated errors."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratingloom.operators import similarity, sketches
+from ratingloom.operators import content, similarity, sketches
 from ratingloom.plans import recommendations, reports, text
 from ratingloom.plans.shared_sql import CANDIDATES, HISTORY, VOCABULARY
 from tests.comparison import assert_same_rows, sql_rows
@@ -93,6 +93,22 @@ def test_nearly_best_recommendations(spark, data_dir):
     assert recall_of_lists(found, [(user, asin, score) for user, _, asin, score in candidates], 10) >= 0.95
 
 
+def test_content_based_recommendations(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(content, "MAX_PROFILE_PARTS", 10)
+    cosines = defaultdict(dict)
+    for asin, other, cosine in sql_rows(data_dir, ALL_COSINES.replace("WHERE a.asin <> b.asin", "")):
+        cosines[asin][other] = cosine
+    by_user = "SELECT reviewer_id, list(asin), list(DISTINCT asin) FILTER (rating >= 4) FROM history GROUP BY ALL"
+    scores = []
+    for user, seen, liked in sql_rows(data_dir, f"WITH {HISTORY} {by_user}"):
+        products = Counter()
+        for asin in liked or []:
+            products.update(cosines[asin])
+        length = sum(products[asin] for asin in liked or []) ** 0.5
+        scores += [(user, asin, products[asin] / length) for asin in products.keys() - seen]
+    assert recall_of_lists(recommendations.content_based_recommendations(spark, data_dir).collect(), scores, 10) >= 0.9
+
+
 def test_frequent_terms(spark, data_dir):
     by_term = "SELECT term, count(*) FROM uses WHERE term NOT IN (SELECT lower(word) FROM stop_words) GROUP BY term"
     counts = dict(sql_rows(data_dir, f"WITH {HISTORY}, {VOCABULARY} {by_term}"))
