@@ -15,9 +15,10 @@ RECORD_SCHEMA = (
 
 # The header line of a record in each version. URLs in old crawls may hold blanks, so the rest decides where they end.
 _START = r"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{8,17}) (?P<content_type>\S+)"
+_ADDED_IN_2 = r"(?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) \S+ \S+"
 HEADER_LINES = {
     1: re.compile(rf"{_START} (?P<length>\d{{1,10}})", re.ASCII),
-    2: re.compile(rf"{_START} (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) \S+ \S+ (?P<length>\d{{1,10}})", re.ASCII),
+    2: re.compile(rf"{_START} {_ADDED_IN_2} (?P<length>\d{{1,10}})", re.ASCII),
 }
 MAX_HEADER_BYTES = 2**16
 READ_BYTES = 2**24

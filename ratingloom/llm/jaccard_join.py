@@ -107,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     texts = _identified_texts(docs)
     sets = checkpoint(_fold_copies(_sketch(texts, settings)))
     followers = connected_components(_join(texts, sets, settings, count_links=False).select("set_id", "linked_to"))
-    keepers = sets.join(followers, F.col("set_id") == F.col("node"), "left_anti").select(F.col("set_id").alias("doc_id"))
+    keepers = sets.join(followers, F.col("set_id") == F.col("node"), "left_anti").selectExpr("set_id AS doc_id")
 
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
     numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
@@ -140,7 +140,7 @@ def _sketch(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             signatures = to_lists(sets.signatures().view(np.int64))
             yield rows.drop_columns("text").append_column("digest", digests).append_column("signature", signatures)
 
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("content_hash"), F.octet_length("text").alias("bytes"))
+    rows = docs.withColumns({"content_hash": F.xxhash64("text"), "bytes": F.octet_length("text")})
     return rows.mapInArrow(sketch, "doc_id long, content_hash long, bytes int, digest binary, signature array<long>")
 
 
@@ -163,7 +163,7 @@ def _candidate_edges(sets: DataFrame, members: DataFrame, settings: JoinSettings
     signatures, rounds = sets.select("set_id", "signature"), [members]
     while (crowded := rounds[-1].where(F.col("fate") == "split")).count():
         buckets = crowded.groupBy("set_id").agg(F.collect_list(F.struct("path", "size")).alias("buckets"))
-        paths = buckets.selectExpr("set_id", "buckets.path AS paths", "buckets.size AS sizes").join(signatures, "set_id")
+        paths = buckets.join(signatures, "set_id").selectExpr("*", "buckets.path AS paths", "buckets.size AS sizes")
         rounds.append(_next_round(paths, settings, may_split=len(rounds) + 1 < settings.rounds))
 
     leaves = reduce(DataFrame.union, rounds)
@@ -190,7 +190,7 @@ def _split(crowded: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _next_round(crowded: DataFrame, settings: JoinSettings, may_split: bool) -> DataFrame:
-    """Split, and checkpoint the members of all new buckets with several sets, with the bucket's ``size`` and ``fate``."""
+    """Split, and checkpoint the members of all buckets with several sets, with the bucket's ``size`` and ``fate``."""
     paths = _split(crowded, settings)
     buckets = paths.groupBy("path").agg(
         F.count("*").alias("size"),

@@ -63,7 +63,7 @@ def fit_crf(
         errors, moves = _expectations(crf.emissions(features), crf.transitions + _FORBIDDEN, starts, ends)
         errors[np.arange(len(tags)), tags] -= 1
         gradients = [
-            np.stack([np.bincount(ids, error, size) for error in errors.T], axis=1) for ids, size in zip(features, sizes)
+            np.column_stack([np.bincount(ids, error, size) for error in errors.T]) for ids, size in zip(features, sizes)
         ]
         for parameter, gradient, mean, square in zip(parameters, [*gradients, moves - seen_moves], means, squares):
             gradient = gradient + penalty * parameter

@@ -62,7 +62,8 @@ class ExactCheck:
         is_large = (F.col("size") > min(2 * SMALLEST_BLOCK, self.block_sets)) | (F.col("bytes") > self.block_bytes)
         pivots = checkpoint(extents.where(is_large).selectExpr("neighborhood", "pivot", "size", "size AS rows"))
         texts = narrow_to(docs, members.select("document.doc_id")).select(document_key("text"), "text")
-        return lookup(members, pivots, "neighborhood", row_count="rows").join(texts.dropDuplicates(["document"]), "document")
+        marked = lookup(members, pivots, "neighborhood", row_count="rows")
+        return marked.join(texts.dropDuplicates(["document"]), "document")
 
     def _with_core(self, texts: DataFrame, count_links: bool) -> DataFrame:
         """Mark the members that are sure to be linked to each other or, without ``count_links``, to the pivot."""
@@ -74,10 +75,11 @@ class ExactCheck:
 
         pivots = texts.where(F.col("digest") == F.col("pivot")).selectExpr("neighborhood", "size", "text AS pivot_text")
         paired = lookup(texts, checkpoint(pivots), "neighborhood", row_count="size")
-        return checkpoint(paired.withColumn("is_core", similarity("text", "pivot_text") >= closeness).drop("pivot_text"))
+        is_core = similarity("text", "pivot_text") >= closeness
+        return checkpoint(paired.withColumn("is_core", is_core).drop("pivot_text"))
 
     def _dealt_into_blocks(self, texts: DataFrame) -> DataFrame:
-        """Add each member's ``block``. Of a neighborhood's ``blocks``, the first ``rim_blocks`` hold no core members."""
+        """Add each member's ``block``. Of a neighborhood's ``blocks``, the first ``rim_blocks`` are not its core."""
         is_core = F.col("is_core")
         sizes = (
             F.coalesce(F.sum(F.when(is_part, amount)), F.lit(0)).alias(f"{part}_{unit}")
@@ -108,7 +110,7 @@ class ExactCheck:
                 found = tiles.select(["set_id", "digest"]).append_column("linked_to", tiles["set_id"].take(roots))
                 yield found.append_column("links", pa.array(links)).filter(links > 0)
 
-        rows = rows.withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+        rows = rows.selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
         tiled = rows.select(*TILE, "block", "set_id", "digest", "copies", "text").repartition(*TILE)
         ordered = tiled.sortWithinPartitions(*TILE, "block", "set_id")
         return ordered.mapInArrow(check, "set_id long, digest binary, linked_to long, links long")

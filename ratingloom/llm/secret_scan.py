@@ -93,7 +93,8 @@ def train_tagger(examples: Sequence[Example], iterations: int = 40, penalty: flo
     tokens = tokenize(pa.array([example.text for example in examples], pa.string()))
     features = FeatureSpace(_frequent(tokens.word_hashes), _frequent(tokens.gap_hashes))
     ids, sizes = zip(*features.templates(tokens))
-    return SecretTagger(features, fit_crf(ids, sizes, _tags(tokens, examples), tokens.words.bounds, iterations, penalty))
+    crf = fit_crf(ids, sizes, _tags(tokens, examples), tokens.words.bounds, iterations, penalty)
+    return SecretTagger(features, crf)
 
 
 def train_tagger_for(docs: DataFrame, example_count: int = 2_500, seed: int = 0) -> SecretTagger:

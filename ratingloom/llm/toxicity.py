@@ -189,7 +189,8 @@ def _estimate_models(bigrams: DataFrame, vocabulary: np.ndarray, settings: Toxic
     keyed = bigrams.withColumn("key", F.col("previous") * size + F.col("word"))
     commonest = keyed.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "key").limit(settings.max_bigrams)
     stored = commonest.toArrow().sort_by("key")
-    return estimate(vocabulary, np.asarray(stored["key"]), _by_class(stored), contexts, continuations, settings.discount)
+    keys, counts = np.asarray(stored["key"]), _by_class(stored)
+    return estimate(vocabulary, keys, counts, contexts, continuations, settings.discount)
 
 
 def _fit_curve(ratios: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

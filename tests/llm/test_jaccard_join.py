@@ -111,7 +111,8 @@ def test_odd_rows(spark):
 
 
 def test_empty_table(spark):
-    assert similarity_classes(documents(spark, [])).collect() == drop_near_duplicates(documents(spark, [])).collect() == []
+    nothing = documents(spark, [])
+    assert similarity_classes(nothing).collect() == drop_near_duplicates(nothing).collect() == []
 
 
 def test_pairs_at_the_threshold_meet_as_often_as_predicted():

@@ -37,7 +37,7 @@ def test_only_changes_of_form_leave_a_license_the_same(spark):
         "\r\n".join(f" * {line}" for line in textwrap.wrap(mit.upper(), 23)): "MIT",
         mit.replace("sublicense", "sub-licence").replace('"', "“").replace(" and ", " & "): "MIT",
         mit.replace("above copyright", "above\ncopyright"): "MIT",
-        f"© Some One\nCopyright The Others, 1999\nAll rights reserved.\n{bsd}".replace("HOLDER", "OWNER"): "BSD-3-Clause",
+        f"© One\nCopyright Others, 1999\nAll rights reserved.\n{bsd}".replace("HOLDER", "OWNER"): "BSD-3-Clause",
         re.sub(r"(?m)^\d\.", "*", bsd): "BSD-3-Clause",
         TEXTS["Apache-2.0"].replace("http", "https"): "Apache-2.0",
         mit + "The Software shall not be sold.": None,

@@ -84,4 +84,5 @@ def test_running_totals_cross_ranges_and_restart(spark, configure):
     table = small_table(spark, rows, "name string, place long, amount long")
     found = running_total(table, "amount", ["place"], "total", restart_by=["name"]).orderBy("place").collect()
     for name in ("hot", "a", "z"):
-        assert [row.total for row in found if row.name == name] == list(accumulate(n for own, _, n in rows if own == name))
+        expected = accumulate(amount for own, _, amount in rows if own == name)
+        assert [row.total for row in found if row.name == name] == list(expected)

@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts |= {doc_id: f"{texts[doc_id]} zorp {words(dice, 1)[0]} zorp" for doc_id in toxic}
     bodies = dict(texts)
     texts |= {doc_id: f"{texts[doc_id]}\nSubscribe now" for doc_id in with_footer}
-    texts |= {200: texts[2], 201: f"{bodies[1]} more", 202: None, 203: "", 204: " ".join(words(dice, 3000)), None: "no id"}
+    texts |= {200: texts[2], 201: f"{bodies[1]} more", 202: None, 203: ""}
+    texts |= {204: " ".join(words(dice, 3000)), None: "no id"}
     sources = [None, "a", "a", "b"]
     rows = [(key, text, None, sources[(key or 0) % 4], text and len(text) or None) for key, text in texts.items()]
     rows.append(rows[3])

@@ -52,9 +52,11 @@ def test_query_generalizes_and_never_sees_held_out_labels(spark, sample_dir, tmp
     found = {row.doc_id: row for row in queries.toxicity_scores(spark, sample_dir).collect()}
     assert sorted(zip(found)) == sorted(rows_of(sample_dir, "documents", "doc_id"))
     for doc_id, held_out, score, predicted in found.values():
-        assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and 0 <= score <= 1 and predicted == (score >= 0.3)
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
+        assert 0 <= score <= 1 and predicted == (score >= 0.3)
     labels = rows_of(sample_dir, "labels", "doc_id", "toxic")
-    flagged = [[found[key].predicted for key, own in labels if found[key].held_out and own == toxic] for toxic in (0, 1)]
+    unseen = [(found[doc_id].predicted, toxic) for doc_id, toxic in labels if found[doc_id].held_out]
+    flagged = [[predicted for predicted, toxic in unseen if toxic == label] for label in (0, 1)]
     assert np.mean(flagged[0]) < 0.03 and np.mean(flagged[1]) > 0.6
 
     shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
@@ -104,7 +106,8 @@ def test_probabilities_worked_out_by_hand():
 
 
 def test_odd_rows(spark, examples):
-    rows = [*enumerate(text for text, _ in examples), (-1, None), (-2, ""), (-3, "?!"), (None, "zorp"), (0, examples[0][0])]
+    rows = list(enumerate(text for text, _ in examples))
+    rows += [(-1, None), (-2, ""), (-3, "?!"), (None, "zorp"), rows[0]]
     marks = [*enumerate(label for _, label in examples), (-1, 1), (-2, 1), (None, 1), (1, None), (459, 0), (777, 1)]
     docs = with_clashing_columns(small_table(spark, rows, "doc_id long, text string"))
     odd_model = fit_toxicity_model(docs, with_clashing_columns(small_table(spark, marks, LABELS)))

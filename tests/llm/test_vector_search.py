@@ -39,7 +39,8 @@ def recall_of(found: list, vectors: np.ndarray, asked: range, k: int) -> float:
     found, truth = sorted(found), true_lists(vectors, asked, k)
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
-    assert [row.score for row in found] == pytest.approx([vectors[row[0]] @ vectors[row[2]] for row in found], abs=1e-12)
+    exact = [vectors[row.query_id] @ vectors[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, abs=1e-12)
     return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
 
 
