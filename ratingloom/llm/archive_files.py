@@ -1,7 +1,7 @@
 """Web archive files on any file system that Spark reaches: one gzip member per record, as crawlers write them."""
 
-import gzip
 import io
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from ratingloom.sources.filesystem import list_names, rename
 
 GZIP_MAGIC = b"\x1f\x8b"
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
 # Parsed records are handed to Spark in batches of about this size.
 BATCH_BYTES = 2**22
 
@@ -31,7 +32,7 @@ def read_archives(
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, content in (file for batch in batches for file in zip(batch["path"], batch["content"])):
-            stream, records, handed_over = _opened(content.as_py()), [], 0
+            stream, records, handed_over = _opened(memoryview(content.as_buffer())), [], 0
             for record in parse(stream):
                 records.append(record | {"file": name.as_py()})
                 if stream.tell() - handed_over >= BATCH_BYTES:
@@ -53,8 +54,8 @@ def write_archives(records: DataFrame, folder: str, suffix: str, records_per_fil
 
     @F.arrow_udf("binary")
     def open_ended_members(rows: pa.Array) -> pa.Array:
-        members = (gzip.compress(row.as_buffer(), compresslevel=1, mtime=0) for row in rows)
-        closed = (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0) for member in members)
+        members = (zlib.compress(row.as_buffer(), zlib.Z_BEST_SPEED, GZIP_FORMAT) for row in rows)
+        closed = (member if member[-1] == 0 else member + zlib.compress(b"", wbits=GZIP_FORMAT) for member in members)
         return pa.array((member[:-1] for member in closed), pa.binary(), size=len(rows))
 
     members = records.select(open_ended_members("record").cast("string"))
@@ -74,6 +75,33 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[: stream.tell()], block[stream.tell() :]
 
 
-def _opened(content: bytes) -> BinaryIO:
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream
+def _opened(content: memoryview) -> BinaryIO:
+    is_gzipped = content[:2].tobytes() == GZIP_MAGIC
+    return io.BufferedReader(_GzipMembers(content), 2**16) if is_gzipped else io.BytesIO(content)
+
+
+class _GzipMembers(io.RawIOBase):
+    """Unlike ``GzipFile``, this is cheap per member, and gives what it can of a file that was cut short."""
+
+    def __init__(self, content: memoryview):
+        self._unread, self._position = content, 0
+        self._member = zlib.decompressobj(GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        unpacked = b""
+        while self._unread and not unpacked:
+            if self._member.eof:
+                self._member = zlib.decompressobj(GZIP_FORMAT)
+            offered = self._unread[: io.DEFAULT_BUFFER_SIZE]
+            unpacked = self._member.decompress(offered, len(buffer))
+            left_over = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            self._unread = self._unread[len(offered) - len(left_over) :]
+        buffer[: len(unpacked)] = unpacked
+        self._position += len(unpacked)
+        return len(unpacked)

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import random
 import uuid
 import zlib
 from collections import Counter
@@ -35,7 +36,7 @@ VERSION_1 = [
 ]
 VERSION_2 = [
     record("filedesc://two.arc 0.0.0.0 19960923142103 text/plain 200 - - 0 two.arc", b"2 0 Example\nURL IP-address\n"),
-    record("http://example.org/early 192.0.2.2 19950402023000123 text/html 200 - - 9 two.arc", b"HTTP/1.0 200\n\n" + PAGE),
+    record("http://example.org/early 192.0.2.2 19950402023000123 text/html 200 - - 9 -", b"HTTP/1.0 200\n\n" + PAGE),
     record("http://example.org/empty 192.0.2.2 19970101000000 text/html 302 abc http://x/ 9 two.arc", HEAD),
     record("http://example.org/empty2 192.0.2.2 19970101000000 text/html 200 - - 9 two.arc", HEAD),
 ]
@@ -82,9 +83,18 @@ def test_both_versions_convert_to_equivalent_records(spark, tmp_path):
     assert all(member.startswith(b"WARC/1.1\r\n") and member.endswith(b"\r\n\r\n") for member in members)
 
 
+def test_a_gzipped_file_that_was_cut_short_keeps_what_it_has(spark, tmp_path):
+    payload = random.Random(0).randbytes(300_000)
+    last = record("http://example.org/big 192.0.2.1 19961104142103 image/gif", HEAD + payload)
+    (tmp_path / "cut.arc.gz").write_bytes(b"".join(map(gzip.compress, [*VERSION_1[:2], last]))[:-1000])
+    *whole, cut = read_arc(spark, str(tmp_path)).orderBy("position").collect()
+    assert [row.problem for row in (*whole, cut)] == [None, None, "truncated"]
+    assert payload.startswith(cut.payload) and len(cut.payload) > 290_000
+
+
 def test_odd_rows_and_a_hot_payload(spark, tmp_path, at_scale):
     def page(position: int, payload: bytes | None) -> tuple:
-        return "f", position, 1, f"http://x/{position}", None, "20000101000000", None, None, None, None, HEAD, payload, None
+        return "f", position, 1, f"http://x/{position}", None, "20000101000000", *[None] * 4, HEAD, payload, None
 
     rows = [page(position, b"h" * 100) for position in range(60)] + [page(60, b"s" * 99), page(61, b"s" * 99)]
     rows += [page(62, None), page(63, b"long" * 2**20), page(63, b"long" * 2**20), (None,) * 13]
