@@ -8,10 +8,10 @@ import numpy as np
 from ratingloom.llm.kernels.ragged import run_bounds
 
 IMPACT_LEVELS = 127
-# Queries share each pass over a segment. This many keep the accumulators near the CPU cache.
-QUERIES_PER_PASS = 128
+# Queries share each pass over a segment. This bounds the accumulators.
+QUERIES_PER_PASS = 256
 # Looking for a proof costs about as much as reading this many postings per vector.
-POSTINGS_PER_PROOF = 8
+POSTINGS_PER_PROOF = 16
 
 
 class Segment(NamedTuple):

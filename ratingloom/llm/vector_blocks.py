@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratingloom.cluster import checkpoint, core_count
@@ -29,8 +29,8 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     Of rows that share an id, the smallest vector stays. The result is checkpointed.
     """
     is_finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < math.inf)
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite)
-    return checkpoint(usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding")))
+    usable = rows.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & is_finite)
+    return checkpoint(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
 def search_in_blocks(queries: DataFrame, vectors: DataFrame, select: Selector, k: int) -> DataFrame:
@@ -48,8 +48,10 @@ def search_in_blocks(queries: DataFrame, vectors: DataFrame, select: Selector, k
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_cell(block, shard, select, k)
 
-    asking = _deal(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
-    held = _deal(vectors, "shard", shards, "block", blocks).groupBy("block", "shard")
+    # Rows are dealt out by id, which spreads even equal vectors evenly. Each block meets each shard in one task.
+    block, shard = (F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int") for count in (blocks, shards))
+    asking = _in_cells(queries, F.sequence(block * shards, (block + 1) * shards - 1), blocks * shards)
+    held = _in_cells(vectors, F.sequence(shard, F.lit(blocks * shards - 1), F.lit(shards)), blocks * shards)
     found = asking.cogroup(held).applyInArrow(search, f"query_id long, vec_id long, score {score_type}")
     best = top_rows_per_group(found, ["query_id"], k, [F.desc("score"), "vec_id"])
     return best.select("query_id", "rank", "vec_id", "score")
@@ -69,11 +71,10 @@ def padded_matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndar
     return matrix[:, :width]
 
 
-def _deal(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Deal rows out by id, which spreads even equal vectors evenly, and copy them to each part of the other side."""
-    dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
+def _in_cells(rows: DataFrame, cells: Column, cell_count: int) -> GroupedData:
     # Fresh column identities let both sides of the cogroup stem from one table.
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).toDF(*dealt.columns, other)
+    copied = rows.withColumn("cell", F.explode(cells)).toDF(*rows.columns, "cell")
+    return copied.repartitionById(cell_count, "cell").groupBy("cell")
 
 
 def _search_cell(block: pa.Table, shard: pa.Table, select: Selector, k: int) -> pa.Table:
