@@ -4,8 +4,9 @@ from collections.abc import Iterator
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratingloom.cluster import small_table
+from ratingloom.functions.constants import constant
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -120,7 +121,8 @@ LEAD_INS = [
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalog: ``license_id`` and ``text``, with one row for each accepted wording."""
-    return small_table(spark, _wordings(), "license_id string, text string")
+    entries = [{"license_id": license_id, "text": text} for license_id, text in _wordings()]
+    return spark.range(1).select(F.inline(constant(entries, "array<struct<license_id: string, text: string>>")))
 
 
 def _wordings() -> Iterator[tuple[str, str]]:

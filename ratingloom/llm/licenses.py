@@ -47,13 +47,15 @@ EQUIVALENT_WORDS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# Compounds that are also written as one word.
+COMPOUNDS = ["non commercial", "non infringement", "per cent", "sub license"]
 
 _GAP = r"[^\p{L}\p{N}]"
 # "Copyright" needs a sign or a year after it, since a wrapped sentence may also begin a line with that word.
 COPYRIGHT_LINE = rf"^{_GAP}*?(?:©|\(c\)\s*\d{{4}}|copyright\b(?:\s*(?:©|\(c\)|[<\[{{])|.*\b(?:19|20)\d\d\b))"
 LIST_MARKER = rf"^{_GAP}*+(?:\d{{1,2}}|[a-h]|i{{1,3}})[.)]\s+(?=\p{{L}})"
 # This line belongs to the copyright statement above a license, not to the license.
-RIGHTS_RESERVED = "allrightsreserved"
+RIGHTS_RESERVED = "all rights reserved"
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -69,7 +71,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """
     known = _known_digests(known_licenses(docs.sparkSession) if catalog is None else catalog)
     texts = _with_digest(docs.select("doc_id", "text"))
-    lines = F.transform(F.array_distinct(F.array_remove("lines", "")), _digest)
+    lines = F.transform(F.array_distinct("lines"), _digest)
     candidates = texts.select(
         "doc_id", "text_digest", F.posexplode(F.array_prepend(lines, F.col("text_digest"))).alias("place", "digest")
     )
@@ -88,16 +90,17 @@ def _known_digests(catalog: DataFrame) -> DataFrame:
 
 
 def _with_digest(texts: DataFrame) -> DataFrame:
-    """Add the canonical ``lines`` and the ``text_digest`` of them all, which ignores where lines break."""
+    """Add the non-empty canonical ``lines`` and the ``text_digest`` of them all, which ignores where lines break."""
     lowered = F.replace(F.lower(text_or_empty()), F.lit("&"), F.lit(" and "))
-    texts = texts.withColumn("lines", F.transform(F.split(lowered, "\n"), _canonical_line))
-    terms = F.array_join(F.array_remove("lines", RIGHTS_RESERVED), "")
-    return texts.withColumn("text_digest", _digest(F.when(terms != "", terms).otherwise(F.array_join("lines", ""))))
+    texts = texts.withColumn("lines", F.array_remove(F.transform(F.split(lowered, "\n"), _canonical_line), ""))
+    terms = F.array_remove("lines", RIGHTS_RESERVED)
+    whole = F.when(F.size(terms) > 0, terms).otherwise(F.col("lines"))
+    return texts.withColumn("text_digest", _digest(F.array_join(whole, " ")))
 
 
 def _canonical_line(line: Column) -> Column:
-    words = F.split(F.regexp_replace(line, LIST_MARKER, ""), f"{_GAP}+")
-    return F.when(line.rlike(COPYRIGHT_LINE), "").otherwise(F.array_join(F.transform(words, _usual_spelling), ""))
+    words = F.array_remove(F.split(F.regexp_replace(line, LIST_MARKER, ""), f"{_GAP}+"), "")
+    return F.when(line.rlike(COPYRIGHT_LINE), "").otherwise(F.array_join(F.transform(words, _usual_spelling), " "))
 
 
 def _usual_spelling(word: Column) -> Column:
@@ -107,4 +110,6 @@ def _usual_spelling(word: Column) -> Column:
 
 
 def _digest(canonical: Column) -> Column:
+    for compound in COMPOUNDS:
+        canonical = F.replace(canonical, F.lit(compound), F.lit(compound.replace(" ", "")))
     return F.sha2(canonical, 256)

@@ -74,12 +74,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license that each document is, and those that it declares."""
-    return scan_licenses(_documents(spark, data_dir)).withColumn("licenses", F.array_join("licenses", ","))
+    found = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return found.withColumn("licenses", F.array_join("licenses", ","))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document shares with nine or more others, and a digest of what remains."""
-    kept = drop_common_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    kept = drop_common_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

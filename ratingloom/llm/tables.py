@@ -6,12 +6,12 @@ from ratingloom.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string, html string",
 }
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a corpus table with its declared schema."""
+    """Scan a corpus table with its declared schema. Narrower numbers in the files are widened."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

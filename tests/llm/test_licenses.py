@@ -67,9 +67,9 @@ def test_odd_rows_with_a_catalog_too_large_to_broadcast(spark, at_scale):
     expected = [
         (1, digest(""), None, []),
         (2, digest(""), None, []),
-        (None, digest("freetouse"), "A", ["A"]),
+        (None, digest("free to use"), "A", ["A"]),
         (3, digest("x"), None, []),
-        (4, digest("word" * 200_000 + "freetouse"), None, ["A"]),
+        (4, digest("word " * 200_000 + "free to use"), None, ["A"]),
     ]
     assert_same_rows(scan_licenses(docs, catalog).collect(), expected)
 
