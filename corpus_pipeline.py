@@ -35,7 +35,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     All rows stay, also those left empty. A row that loses no line, such as one with a null text, is
     unchanged. Repeated rows count as one document.
     """
-    cleaned = drop_common_lines(spread_documents(docs).select("doc_id", "text", F.struct("*").alias("row")))
+    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     is_unchanged = F.col("n_dropped") == 0
     text = F.when(is_unchanged, F.col("row.text")).otherwise(F.col("text"))
     n_chars = F.when(is_unchanged, F.col("row.n_chars")).otherwise(F.length("text"))
