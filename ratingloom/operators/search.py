@@ -23,7 +23,7 @@ from ratingloom.kernels.arrays import to_matrix
 from ratingloom.kernels.shelf_guide import ShelfGuide
 from ratingloom.kernels.top_k import Shelf
 from ratingloom.operators.catalog import Catalog, list_schema
-from ratingloom.operators.ranking import top_rows_per_group
+from ratingloom.operators.ranking import number_rows, top_rows_per_group
 
 log = logging.getLogger(__name__)
 
@@ -49,15 +49,16 @@ class ExactSearch:
 
     def __init__(self, items: DataFrame, item_key: str = "asin", decimals: int = SCORE_DECIMALS):
         self._item_key, self._decimals = item_key, decimals
-        items = _as_items(items, item_key)
-        ordered = items.withColumn("norm", norm("features")).orderBy(F.desc("norm"), F.desc("bonus"))
-        longest = ordered.limit(SHELF_ITEMS + 1).toArrow()
-        self._first_shelf = BroadcastShelf(items.sparkSession, longest[:SHELF_ITEMS], decimals)
-        self._catalog = None
-        if len(longest) > SHELF_ITEMS:
-            further = checkpoint(items.join(F.broadcast(self._first_shelf.keys), "item", "left_anti"))
+        items = _as_items(items, item_key).withColumn("norm", norm("features"))
+        first, self._catalog = items.limit(SHELF_ITEMS + 1).toArrow(), None
+        if len(first) > SHELF_ITEMS:
+            placed = number_rows(items, [F.desc("norm"), F.desc("bonus"), "item"], "place")
+            is_first = F.col("place") < SHELF_ITEMS
+            first, further = placed.where(is_first).toArrow(), checkpoint(placed.where(~is_first))
             count = further.count()
             self._catalog = Catalog(further, count, math.ceil(count / SHELF_ITEMS / SHELF_FILL), SHELF_ITEMS)
+        longest_first = first.sort_by([("norm", "descending"), ("bonus", "descending")])
+        self._first_shelf = BroadcastShelf(items.sparkSession, longest_first, decimals)
 
     def best_items(self, users: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         """Every user's best items by ``score``, ties by ascending item key.
