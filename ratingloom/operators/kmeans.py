@@ -87,7 +87,7 @@ def _draw_candidates(points: DataFrame, key: str, seed: int) -> Centers:
     """Points drawn with odds in proportion to their squared distance from those drawn in earlier passes."""
     candidates: Centers = {}
     for number in range(SEEDING_PASSES):
-        odds = F.coalesce(nearest_center(candidates)["squared_distance"], F.lit(1.0))
+        odds = _squared_distance(np.array(list(candidates.values()))) if candidates else F.lit(1.0)
         lot = F.xxhash64(key, F.lit(seed), F.lit(number)) / 2.0**64 + 0.5
         # The earliest of exponential waiting times with these rates are a weighted sample.
         waits = points.withColumn("wait", F.try_divide(-F.log(lot), odds))
@@ -96,6 +96,16 @@ def _draw_candidates(points: DataFrame, key: str, seed: int) -> Centers:
     return candidates
 
 
+def _squared_distance(centers: np.ndarray) -> Column:
+    """To the nearest of many centers, for which :func:`nearest_center` would be slow."""
+
+    @F.arrow_udf("double")
+    def squared_distance(points: pa.Array) -> pa.Array:
+        return pa.array(nearest_centers(to_matrix(points, centers.shape[1]), centers)[1])
+
+    return squared_distance(POINT)
+
+
 def _cheapest(fits: list[Clustering]) -> Clustering:
     """Costs that differ only by the order of their additions count as equal."""
     lowest = min(fit.cost for fit in fits)
