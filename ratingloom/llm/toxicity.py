@@ -110,11 +110,11 @@ def _by_class(table: pa.Table) -> np.ndarray:
 
 def _words_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
     """The class, word hashes and word counts of a bounded number of texts at a time."""
-    for batch in batches:
-        for is_toxic in (False, True):
-            texts = batch["text"].filter(np.asarray(batch["is_toxic"]) == is_toxic)
-            for part in text_slices(texts, TALLY_BYTES):
-                yield is_toxic, *word_hashes(texts[part])
+    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], TALLY_BYTES)):
+        for is_toxic in rows["is_toxic"].unique().to_pylist():
+            texts = rows["text"].filter(np.asarray(rows["is_toxic"]) == is_toxic)
+            hashes, word_counts = zip(*(word_hashes(texts[part]) for part in text_slices(texts)))
+            yield is_toxic, np.hstack(hashes), np.hstack(word_counts)
 
 
 def _distinctive_words(examples: DataFrame, class_sizes: list[int], settings: ToxicitySettings) -> np.ndarray:
@@ -187,12 +187,19 @@ def _estimate_models(bigrams: DataFrame, vocabulary: np.ndarray, settings: Toxic
     distinct = (F.sum(F.when(is_pooled, F.col(name)).otherwise(F.signum(name))).alias(name) for name in CLASSES)
     continuations = per_word("word", distinct)
     keyed = bigrams.withColumn("key", F.col("previous") * size + F.col("word"))
-    commonest = keyed.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "key").limit(settings.max_bigrams)
-    stored = commonest.toArrow().sort_by("key")
+    stored = _above_cutoff(keyed, settings.max_bigrams).toArrow().sort_by("key")
     keys, counts = np.asarray(stored["key"]), _by_class(stored)
     return estimate(vocabulary, keys, counts, contexts, continuations, settings.discount)
 
 
+def _above_cutoff(bigrams: DataFrame, limit: int) -> DataFrame:
+    """The bigrams above the lowest count that leaves at most ``limit``, found without sorting them in one task."""
+    uses = F.col("ordinary") + F.col("toxic")
+    histogram = bigrams.groupBy(uses.alias("uses")).count().toArrow().sort_by([("uses", "descending")])
+    too_many = np.asarray(histogram["uses"])[np.cumsum(histogram["count"]) > limit]
+    return bigrams.where(uses > int(too_many.max(initial=0)))
+
+
 def _fit_curve(ratios: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Newton's method, with Platt's softened targets so that separable classes converge."""
     ordinary, toxic = counts.sum(axis=1)

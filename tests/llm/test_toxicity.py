@@ -93,7 +93,7 @@ def test_each_model_is_a_distribution_even_when_bigrams_are_pruned(spark, exampl
     pair = fit(spark, examples, max_bigrams=4).language_models
     size = len(pair.vocabulary) + 1
     table = pair.probabilities(*np.divmod(np.arange(size * size), size)).reshape(2, size, size)
-    assert len(pair.bigrams) == 4 and table.min() > 0 and table.sum(axis=2) == pytest.approx(1)
+    assert 0 < len(pair.bigrams) <= 4 and table.min() > 0 and table.sum(axis=2) == pytest.approx(1)
 
 
 def test_probabilities_worked_out_by_hand():
