@@ -1,6 +1,7 @@
 """Token ids by a ``tokenizers`` file."""
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -15,8 +16,9 @@ BYTE_LEVEL_PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]
 # What the two libraries' regular expressions might treat differently: control characters and
 # characters of recent Unicode versions.
 UNUSUAL_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cf}\t\n\r]"
-# tiktoken's backtracking gives up on huge runs of white space, which only a longer text can hold.
-MAX_FAST_BYTES = 500_000
+# tiktoken's backtracking gives up on huge runs of white space. Only a longer text than this can hold one.
+SAFE_LENGTH = 500_000
+LONG_BLANK = re.compile(r"\s{1000}")
 
 
 class TokenEncoder:
@@ -36,7 +38,7 @@ class TokenEncoder:
         """The ids of each text; null is empty."""
         texts = texts.fill_null("")
         for text, is_ordinary in zip(texts.to_pylist(), self._are_ordinary(texts)):
-            if is_ordinary:
+            if is_ordinary and (len(text) <= SAFE_LENGTH or not LONG_BLANK.search(text)):
                 yield self._fast.encode_to_numpy(text, disallowed_special=())
             else:
                 yield np.array(self._general.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
@@ -44,12 +46,8 @@ class TokenEncoder:
     def _are_ordinary(self, texts: pa.Array) -> np.ndarray:
         if self._ranks is None:
             return np.zeros(len(texts), dtype=bool)
-        objections = [
-            pc.greater(pc.binary_length(texts), MAX_FAST_BYTES),
-            pc.match_substring_regex(texts, UNUSUAL_CHARACTER),
-            *(pc.match_substring_regex(texts, rf"\Q{token}\E") for token in self._added_tokens),
-        ]
-        return ~np.any([np.asarray(objection) for objection in objections], axis=0)
+        objections = [UNUSUAL_CHARACTER, *(rf"\Q{token}\E" for token in self._added_tokens)]
+        return ~np.asarray(pc.match_substring_regex(texts, "|".join(objections)))
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from ratingloom.cluster import small_table
 from ratingloom.llm import queries
-from ratingloom.llm.kernels.token_ids import MAX_FAST_BYTES, TokenEncoder
+from ratingloom.llm.kernels.token_ids import SAFE_LENGTH, TokenEncoder
 from ratingloom.llm.packing import PackingSettings, assign_by_cost, pack_documents, tokenizer_file
 from tests.llm.corpus import documents, plan_of, rows_of, with_clashing_columns
 
@@ -121,7 +121,7 @@ def test_ids_equal_those_of_the_tokenizers_library(encoder, ids_of, text):
     assert found.tolist() == ids_of(text)
 
 
-@pytest.mark.parametrize("length", [MAX_FAST_BYTES - 1, MAX_FAST_BYTES + 1])
+@pytest.mark.parametrize("length", [SAFE_LENGTH - 1, SAFE_LENGTH + 1])
 def test_a_huge_run_of_blanks(encoder, ids_of, length):
     (found,) = encoder.encode(pa.array([" " * length + "x"]))
     assert found.tolist() == ids_of(" " * length + "x")
