@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the corpus tables, and
 works on everything that the stage before it kept. All but the last return the columns of ``docs``,
-extra ones included. Every stage turns an empty table into an empty table.
+extra ones included, whatever their names and nulls. Every stage reads texts in their whole length,
+settles ties as its operator describes, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
