@@ -1,19 +1,26 @@
 """The exact Jaccard links within neighborhoods of likely near copies, without a row per pair.
 
-A small neighborhood is one tile. A large one is first measured against its most central member. The
-Jaccard distance is a metric, so the members close to that pivot, its core, are all linked to each
-other and need no comparing. The rest is compared with everything, in tiles of two blocks. Each pair
-lies in one tile at most, so links can be counted there and summed.
+A small neighborhood is one tile. A large one is first measured against its most central member, the
+pivot. The Jaccard distance is a metric, which divides the members into three zones:
+
+- the ``core`` is so close to the pivot that it is linked throughout, without comparing;
+- the ``rim`` may have links into the core, and is compared with it;
+- those ``outside`` are too far away for that.
+
+Rim and outside then get a pivot of their own, so that one group of near copies after another is peeled
+off. What is left at the end is compared within itself. Comparisons happen in tiles of two blocks. Each
+pair lies in one tile at most, so links can be counted there and summed.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingloom.cluster import checkpoint, shuffle_partition_count
@@ -26,6 +33,14 @@ from ratingloom.operators.joins import lookup
 # Blocks shrink, but not below this, while there are too few tiles to keep the cluster busy.
 SMALLEST_BLOCK = 64
 TILE = ["neighborhood", "low_block", "high_block"]
+ZONES = ("rim", "outside", "core")
+# Members are tallied in this many rings of similarity around the pivot. The core is one more.
+RINGS = 128
+CORE_RING = -1
+# A further pivot is tried on a rest of more than this many blocks, until one takes less than this share.
+BLOCKS_WORTH_A_PIVOT = 2
+LEAST_CORE_SHARE = 1 / 8
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -45,19 +60,18 @@ class ExactCheck:
         """
         texts = checkpoint(self._with_texts(docs, checkpoint(members)))
         small = texts.where(F.isnull("pivot")).withColumns({"block": F.lit(0), "partner": F.lit(0)})
-        large = self._dealt_into_blocks(self._with_core(texts.where(F.isnotnull("pivot")), count_links))
+        layers = self._peel(texts.where(F.isnotnull("pivot")), count_links)
+        large = reduce(DataFrame.unionByName, layers).withColumn("neighborhood", F.xxhash64("pivot"))
 
-        partners = F.when(F.col("is_core"), F.col("rim_blocks")).otherwise(F.col("blocks"))
-        copied = large.where(partners > 0).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        within_core = large.where("is_core").selectExpr("set_id", "digest", "core_first", "core_copies - copies")
-        return self._check_tiles(small.unionByName(copied, allowMissingColumns=True)).union(within_core)
+        partners = F.explode(F.sequence("first_partner", "last_partner"))
+        copied = large.where("first_partner <= last_partner").withColumn("partner", partners)
+        cores = large.where("zone = 'core'").selectExpr("set_id", "digest", "core_first", "core_copies - copies")
+        return self._check_tiles(small.unionByName(copied, allowMissingColumns=True)).union(cores)
 
     def _with_texts(self, docs: DataFrame, members: DataFrame) -> DataFrame:
         """Each member with its text and, in a large neighborhood, the digest of the ``pivot``."""
         extents = members.groupBy("neighborhood").agg(
-            F.max_by("digest", F.struct("centrality", "digest")).alias("pivot"),
-            F.count("*").alias("size"),
-            F.sum("bytes").alias("bytes"),
+            _most_central().alias("pivot"), F.count("*").alias("size"), F.sum("bytes").alias("bytes")
         )
         is_large = (F.col("size") > min(2 * SMALLEST_BLOCK, self.block_sets)) | (F.col("bytes") > self.block_bytes)
         pivots = checkpoint(extents.where(is_large).selectExpr("neighborhood", "pivot", "size", "size AS rows"))
@@ -65,41 +79,92 @@ class ExactCheck:
         marked = lookup(members, pivots, "neighborhood", row_count="rows")
         return marked.join(texts.dropDuplicates(["document"]), "document")
 
-    def _with_core(self, texts: DataFrame, count_links: bool) -> DataFrame:
-        """Mark the members that are sure to be linked to each other or, without ``count_links``, to the pivot."""
-        width, closeness = self.shingle_words, (1 + self.threshold) / 2 + 1e-9 if count_links else self.threshold
+    def _peel(self, texts: DataFrame, count_links: bool) -> Iterator[DataFrame]:
+        """For one pivot after another, the members that no earlier core took, dealt into blocks."""
+        # The most central member may lie between the groups, so the first pivot need not take any share.
+        least_share, peels_again = 0.0, True
+        while peels_again:
+            measured = self._with_ring(texts, count_links)
+            rings = checkpoint(self._zoned_rings(measured, least_share))
+            pairs, peels_again = rings.agg(F.sum(_pairs_to_compare()), F.bool_or("peels_again")).first()
+            to_keep_busy = math.sqrt((pairs or 0) / shuffle_partition_count(texts.sparkSession) / 2)
+            zoned = lookup(measured, rings, ["neighborhood", "ring"], row_count="sets")
+            yield self._dealt_into_blocks(zoned, min(max(to_keep_busy, SMALLEST_BLOCK), self.block_sets))
+
+            rest = zoned.where("peels_again AND zone != 'core'")
+            texts = rest.withColumns({"pivot": F.col("next_pivot"), "size": _rest_sets()}).select(texts.columns)
+            least_share = LEAST_CORE_SHARE
+
+    def _with_ring(self, texts: DataFrame, count_links: bool) -> DataFrame:
+        """Add the ``similarity`` to the pivot and its ``ring``.
+
+        The core ring has the members that are sure to be linked to each other or, without ``count_links``,
+        to the pivot.
+        """
+        width, closeness = self.shingle_words, (1 + self.threshold) / 2 + ROUNDING if count_links else self.threshold
 
         @F.arrow_udf("double")
-        def similarity(own: pa.Array, other: pa.Array) -> pa.Array:
+        def jaccard(own: pa.Array, other: pa.Array) -> pa.Array:
             return pa.array(jaccard_pairs(own, other, width), pa.float64())
 
         pivots = texts.where(F.col("digest") == F.col("pivot")).selectExpr("neighborhood", "size", "text AS pivot_text")
         paired = lookup(texts, checkpoint(pivots), "neighborhood", row_count="size")
-        is_core = similarity("text", "pivot_text") >= closeness
-        return checkpoint(paired.withColumn("is_core", is_core).drop("pivot_text"))
-
-    def _dealt_into_blocks(self, texts: DataFrame) -> DataFrame:
-        """Add each member's ``block``. Of a neighborhood's ``blocks``, the first ``rim_blocks`` are not its core."""
-        is_core = F.col("is_core")
-        sizes = (
-            F.coalesce(F.sum(F.when(is_part, amount)), F.lit(0)).alias(f"{part}_{unit}")
-            for part, is_part in (("core", is_core), ("rim", ~is_core))
-            for unit, amount in (("sets", F.lit(1)), ("bytes", F.col("bytes")), ("copies", F.col("copies")))
+        measured = checkpoint(paired.withColumn("similarity", jaccard("text", "pivot_text")).drop("pivot_text"))
+        ring = F.when(F.col("similarity") >= closeness, CORE_RING).otherwise(F.floor(F.col("similarity") * RINGS))
+        return measured.withColumn("ring", ring)
+
+    def _zoned_rings(self, measured: DataFrame, least_share: float) -> DataFrame:
+        """Each ring with its ``zone``, the sizes of all zones around it, and whether the rest ``peels_again``."""
+        rings = measured.groupBy("neighborhood", "ring").agg(
+            F.count("*").alias("sets"),
+            F.sum("bytes").alias("bytes"),
+            F.sum("copies").alias("copies"),
+            F.min("set_id").alias("first"),
+            F.max("similarity").alias("nearest"),
+            F.min("similarity").alias("farthest"),
+            _most_central().alias("center"),
+        )
+        around, is_core = Window.partitionBy("neighborhood"), F.col("ring") == CORE_RING
+
+        def of_core(name: str) -> Column:
+            return F.max(F.when(is_core, F.col(name))).over(around)
+
+        def total(zone: str, unit: str) -> Column:
+            return F.sum(F.when(F.col("zone") == zone, F.col(unit)).otherwise(0)).over(around).alias(f"{zone}_{unit}")
+
+        reaches_core = of_core("farthest") - F.col("nearest") <= 1 - self.threshold + ROUNDING
+        zoned = rings.withColumn("zone", F.when(is_core, "core").when(reaches_core, "rim").otherwise("outside"))
+        # Near copies of each other are equally far from the pivot, so the fullest ring is where to find a group.
+        fullest = F.max(F.when(~is_core, F.struct("sets", "center"))).over(around)
+        described = zoned.select(
+            "neighborhood",
+            "ring",
+            "sets",
+            "zone",
+            *(total(zone, unit) for zone in ZONES for unit in ("sets", "bytes")),
+            of_core("first").alias("core_first"),
+            of_core("copies").alias("core_copies"),
+            fullest["center"].alias("next_pivot"),
+        )
+        has_paid_off = F.col("core_sets") >= least_share * (F.col("core_sets") + _rest_sets())
+        is_much_left = _rest_sets() > BLOCKS_WORTH_A_PIVOT * self.block_sets
+        return described.withColumn("peels_again", has_paid_off & is_much_left)
+
+    def _dealt_into_blocks(self, zoned: DataFrame, block_sets: float) -> DataFrame:
+        """Add each member's ``block``, numbered zone by zone, and the range of blocks that it must meet."""
+        rim, outside, core = (
+            F.ceil(F.greatest(F.col(f"{zone}_sets") / block_sets, F.col(f"{zone}_bytes") / self.block_bytes))
+            for zone in ZONES
+        )
+        lot, rest = F.xxhash64("digest"), rim + outside
+        skipped = F.when(F.col("peels_again"), rest).otherwise(0)
+        return zoned.withColumns(
+            {
+                "block": _by_zone(F.pmod(lot, rim), rim + F.pmod(lot, outside), rest + F.pmod(lot, core)),
+                "first_partner": _by_zone(skipped, skipped, F.lit(0)),
+                "last_partner": _by_zone(rest + core, rest, rim) - 1,
+            }
         )
-        core_first = F.min(F.when(is_core, F.col("set_id"))).alias("core_first")
-        parts = checkpoint(texts.groupBy("neighborhood").agg(*sizes, core_first, F.count("*").alias("rows")))
-
-        pairs = parts.agg(F.sum(F.col("rim_sets") * (F.col("rim_sets") / 2 + F.col("core_sets")))).first()[0] or 0
-        to_keep_busy = math.sqrt(pairs / shuffle_partition_count(texts.sparkSession) / 2)
-        block_sets = min(max(to_keep_busy, SMALLEST_BLOCK), self.block_sets)
-
-        def blocks(part: str) -> Column:
-            return F.ceil(F.greatest(F.col(f"{part}_sets") / block_sets, F.col(f"{part}_bytes") / self.block_bytes))
-
-        lot, rim, core = F.xxhash64("digest"), blocks("rim"), blocks("core")
-        block = F.when(is_core, rim + F.pmod(lot, core)).otherwise(F.pmod(lot, rim))
-        placed = lookup(texts, parts, "neighborhood", row_count="rows")
-        return placed.withColumns({"block": block, "rim_blocks": rim, "blocks": rim + core})
 
     def _check_tiles(self, rows: DataFrame) -> DataFrame:
         width, threshold = self.shingle_words, self.threshold
@@ -116,6 +181,24 @@ class ExactCheck:
         return ordered.mapInArrow(check, "set_id long, digest binary, linked_to long, links long")
 
 
+def _most_central() -> Column:
+    return F.max_by("digest", F.struct("centrality", "digest"))
+
+
+def _by_zone(rim: Column, outside: Column, core: Column) -> Column:
+    return F.when(F.col("zone") == "rim", rim).when(F.col("zone") == "outside", outside).otherwise(core)
+
+
+def _rest_sets() -> Column:
+    return F.col("rim_sets") + F.col("outside_sets")
+
+
+def _pairs_to_compare() -> Column:
+    """A ring's share of the comparisons that are due under the present pivot."""
+    within_rest = F.when(F.col("peels_again"), 0).otherwise(_rest_sets() / 2)
+    return F.col("sets") * _by_zone(within_rest + F.col("core_sets"), within_rest, F.lit(0))
+
+
 def _links_in_tiles(tiles: pa.RecordBatch, sets: ShingleSets, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """For each row: how many documents its partners in the tile stand for, and the first row it is connected to."""
     copies, block, low, high = (np.asarray(tiles[name]) for name in ("copies", "block", "low_block", "high_block"))

@@ -86,6 +86,23 @@ def test_a_tight_group_is_linked_without_comparing_its_pairs(spark, monkeypatch)
     assert len(found) == 2000 and {(row.class_id, row.n_links) for row in found} == {(0, 1999)}
 
 
+def test_several_large_groups_in_one_neighborhood_are_peeled_off_one_by_one(spark, monkeypatch):
+    def check_tiles(check, rows):
+        sizes = {tuple(row[:3]): row[3] for row in rows.groupBy("neighborhood", "block", "partner").count().collect()}
+        compared.extend(size * sizes.get((name, other, own), 0) / 2 for (name, own, other), size in sizes.items())
+        return compare(check, rows)
+
+    compare, compared, dice = ExactCheck._check_tiles, [], random.Random(6)
+    monkeypatch.setattr(ExactCheck, "_check_tiles", check_tiles)
+    # Three templates are too unlike to be linked, but their common part alone is linked to all of them.
+    common = words(dice, 330)
+    templates = [common + words(dice, 70) for _ in range(3)]
+    texts = [" ".join(common), *(" ".join(edited(dice, template, 1)) for template in templates * 80)]
+    found = similarity_classes(documents(spark, texts), JoinSettings(small_bucket=8, block_sets=16)).collect()
+    assert_same_rows(found, brute_force(texts, 0.8))
+    assert {row.class_id for row in found} == {0} and sum(compared) < 3 * len(texts)
+
+
 def test_a_low_threshold(spark):
     texts = crowded_corpus()
     found = similarity_classes(documents(spark, texts), JoinSettings(threshold=0.45, max_depth=3, target_recall=0.9999))
