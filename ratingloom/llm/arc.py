@@ -6,7 +6,7 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingloom.llm.archive_files import read_archives, split_http
+from ratingloom.llm.archive_files import DamagedMemberError, read_archives, split_http
 
 RECORD_SCHEMA = (
     "position long, version int, url string, ip string, date string, content_type string, "
@@ -30,7 +30,9 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     ``position`` is the record's offset in the unpacked file. A block is as long as its header declares,
     whatever it holds, and is divided into ``http_head`` and ``payload``. ``problem`` is ``truncated``
     where the file ends too early. Lines that are no header, where one is due, are kept as the payload
-    of a row with the problem ``malformed``, and reading goes on at the next header.
+    of a row with the problem ``malformed``, and reading goes on at the next header. A gzip member that
+    cannot be unpacked gives a row with the problem ``damaged``, whose payload says where it lies in
+    the stored file, and reading goes on at the next member.
     """
     return read_archives(spark, path, parse_arc, RECORD_SCHEMA)
 
@@ -39,23 +41,30 @@ def parse_arc(stream: BinaryIO) -> Iterator[dict]:
     """The records of one unpacked file. Until a version block says which version it has, both are tried."""
     versions = sorted(HEADER_LINES, reverse=True)
     while True:
-        position, line = stream.tell(), stream.readline(MAX_HEADER_BYTES)
-        if not line:
-            return
-        if line.isspace():
-            continue
-        header = _parse_header(line, versions)
-        if header is None:
-            yield {"position": position, "http_head": b"", "payload": line, "problem": "malformed"}
-            continue
-
-        length = int(header.pop("length"))
-        block = _read_up_to(stream, length)
-        if header["url"].startswith("filedesc:"):
-            versions = [version for version in HEADER_LINES if block.startswith(b"%d " % version)] or versions
-        http_head, payload = split_http(block)
-        problem = "truncated" if len(block) < length else None
-        yield header | {"position": position, "http_head": http_head, "payload": payload, "problem": problem}
+        position = stream.tell()
+        try:
+            line = stream.readline(MAX_HEADER_BYTES)
+            if not line:
+                return
+            if line.isspace():
+                continue
+            record = _read_record(line, stream, versions)
+        except DamagedMemberError as damage:
+            record = {"http_head": b"", "payload": str(damage).encode(), "problem": "damaged"}
+        if record.get("url", "").startswith("filedesc:"):
+            versions = [known for known in HEADER_LINES if record["payload"].startswith(b"%d " % known)] or versions
+        yield record | {"position": position}
+
+
+def _read_record(line: bytes, stream: BinaryIO, versions: list[int]) -> dict:
+    header = _parse_header(line, versions)
+    if header is None:
+        return {"http_head": b"", "payload": line, "problem": "malformed"}
+    length = int(header.pop("length"))
+    block = _read_up_to(stream, length)
+    http_head, payload = split_http(block)
+    problem = "truncated" if len(block) < length else None
+    return header | {"http_head": http_head, "payload": payload, "problem": problem}
 
 
 def _parse_header(line: bytes, versions: list[int]) -> dict | None:

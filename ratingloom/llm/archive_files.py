@@ -1,8 +1,10 @@
 """Web archive files on any file system that Spark reaches: one gzip member per record, as crawlers write them."""
 
 import io
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -11,14 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratingloom.cluster import run_together
 from ratingloom.sources.filesystem import list_names, rename
 
-GZIP_MAGIC = b"\x1f\x8b"
+# The two magic bytes of gzip, and the one for deflate.
+MEMBER_START = re.compile(b"\x1f\x8b\x08")
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 # Parsed records are handed to Spark in batches of about this size.
 BATCH_BYTES = 2**22
 
 
+class DamagedMemberError(ValueError):
+    """A gzip member cannot be unpacked. The stream stays usable, and goes on at the next member."""
+
+
 def read_archives(
     spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterable[dict]], record_schema: str
 ) -> DataFrame:
@@ -60,9 +68,8 @@ def write_archives(records: DataFrame, folder: str, suffix: str, records_per_fil
 
     members = records.select(open_ended_members("record").cast("string"))
     members.write.options(lineSep="\0", maxRecordsPerFile=records_per_file, compression="none").text(folder)
-    for name in list_names(spark, folder):
-        if name.endswith(".txt"):
-            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
+    stems = [f"{folder}/{name.removesuffix('.txt')}" for name in list_names(spark, folder) if name.endswith(".txt")]
+    run_together(spark, *(partial(rename, spark, f"{stem}.txt", f"{stem}{suffix}") for stem in stems))
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -76,16 +83,15 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def _opened(content: memoryview) -> BinaryIO:
-    is_gzipped = content[:2].tobytes() == GZIP_MAGIC
-    return io.BufferedReader(_GzipMembers(content), 2**16) if is_gzipped else io.BytesIO(content)
+    return io.BufferedReader(_GzipMembers(content), 2**16) if MEMBER_START.match(content) else io.BytesIO(content)
 
 
 class _GzipMembers(io.RawIOBase):
-    """Unlike ``GzipFile``, this is cheap per member, and gives what it can of a file that was cut short."""
+    """Unlike ``GzipFile``, this is cheap per member, and gives what it can of a file that is cut short or damaged."""
 
     def __init__(self, content: memoryview):
-        self._unread, self._position = content, 0
-        self._member = zlib.decompressobj(GZIP_FORMAT)
+        self._content, self._position, self._last_damage = content, 0, None
+        self._begin_member(0)
 
     def readable(self) -> bool:
         return True
@@ -95,13 +101,32 @@ class _GzipMembers(io.RawIOBase):
 
     def readinto(self, buffer: memoryview) -> int:
         unpacked = b""
-        while self._unread and not unpacked:
+        while self._offset < len(self._content) and not unpacked:
             if self._member.eof:
-                self._member = zlib.decompressobj(GZIP_FORMAT)
-            offered = self._unread[: io.DEFAULT_BUFFER_SIZE]
-            unpacked = self._member.decompress(offered, len(buffer))
-            left_over = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
-            self._unread = self._unread[len(offered) - len(left_over) :]
+                self._begin_member(self._offset)
+            try:
+                unpacked = self._inflate(len(buffer))
+            except zlib.error as error:
+                self._skip_member(error)
         buffer[: len(unpacked)] = unpacked
         self._position += len(unpacked)
         return len(unpacked)
+
+    def _begin_member(self, offset: int) -> None:
+        self._member, self._member_offset, self._offset = zlib.decompressobj(GZIP_FORMAT), offset, offset
+
+    def _inflate(self, most_bytes: int) -> bytes:
+        offered = self._content[self._offset : self._offset + io.DEFAULT_BUFFER_SIZE]
+        unpacked = self._member.decompress(offered, most_bytes)
+        left_over = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+        self._offset += len(offered) - len(left_over)
+        return unpacked
+
+    def _skip_member(self, error: zlib.error) -> None:
+        """Go on at what looks like the next member. An unbroken stretch of damage is reported once."""
+        damaged = self._member_offset
+        following = MEMBER_START.search(self._content, damaged + 1)
+        self._begin_member(following.start() if following else len(self._content))
+        if self._last_damage != self._position:
+            self._last_damage = self._position
+            raise DamagedMemberError(f"The gzip member at byte {damaged} is damaged: {error}") from error

@@ -33,11 +33,11 @@ def convert_to_warc(
 ) -> None:
     """Write one WARC record for each row of :func:`~ratingloom.llm.arc.read_arc` into a new folder.
 
-    Version blocks become ``warcinfo``, HTTP and DNS answers ``response``, malformed lines ``metadata``
-    and all else ``resource``. Of complete responses with equal payloads of at least
+    Version blocks become ``warcinfo``, HTTP and DNS answers ``response``, malformed lines and notes of
+    damage ``metadata`` and all else ``resource``. Of complete responses with equal payloads of at least
     ``min_revisit_bytes``, the first by ``precedence`` keeps its payload and the others become
-    ``revisit`` records that refer to it; ties go by record id. A record id is a name-based UUID of
-    file name, position, URL and date, so converting again gives the same ids.
+    ``revisit`` records that refer to it; ties go by record id. A record id is a name-based UUID of file
+    name, position, URL and date, so converting again gives the same ids.
 
     Payloads may be empty or of any length, and null counts as empty. Other null fields are left out
     of the header, except that a missing or impossible date becomes 1970. Repeated rows give repeated
@@ -84,7 +84,7 @@ def _describe(arc_records: DataFrame, precedence: Sequence[Column | str], min_re
     http_head, payload = (F.coalesce(name, F.lit(b"")) for name in ("http_head", "payload"))
     is_http = F.length(http_head) > 0
     record_type = (
-        F.when(F.col("problem") == "malformed", "metadata")
+        F.when(F.col("problem").isin("malformed", "damaged"), "metadata")
         .when(F.col("url").startswith("filedesc:"), "warcinfo")
         .when(is_http | F.col("url").startswith("dns:"), "response")
         .otherwise("resource")

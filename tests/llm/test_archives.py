@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import re
 import uuid
 import zlib
 from collections import Counter
@@ -92,6 +93,29 @@ def test_a_gzipped_file_that_was_cut_short_keeps_what_it_has(spark, tmp_path):
     assert payload.startswith(cut.payload) and len(cut.payload) > 290_000
 
 
+def test_damaged_gzip_members_cost_only_their_own_records(spark, tmp_path):
+    def member(name: str, size: int) -> bytes:
+        payloads[f"http://x/{name}"] = payload = random.Random(size).randbytes(size)
+        return gzip.compress(record(f"http://x/{name} 192.0.2.1 19961104142103 image/gif", HEAD + payload), mtime=0)
+
+    def spoiled(content: bytes, place: int) -> bytes:
+        return content[:place] + bytes([content[place] ^ 0xFF]) + content[place + 1 :]
+
+    payloads = {}
+    members = [member("a", 10), spoiled(member("large", 300_000), 200_000), member("b", 100_000)]
+    members += [spoiled(member("small", 20), 40), spoiled(member("headless", 30), 0), member("c", 40), b"trailing junk"]
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc/worn.arc.gz").write_bytes(b"".join(members))
+    convert_to_warc(read_arc(spark, str(tmp_path / "arc")), str(tmp_path / "warc"))
+    found = read_warc(spark, str(tmp_path / "warc")).collect()
+
+    intact = {url: payloads[url] for url in ("http://x/a", "http://x/b", "http://x/c")}
+    assert {row.url: row.payload for row in found if row.record_type == "response"} == intact
+    reported = [int(re.search(rb"byte (\d+)", row.payload)[1]) for row in found if row.record_type == "metadata"]
+    assert sorted(reported) == [sum(map(len, members[:place])) for place in (1, 3, 6)]
+    assert len({row.record_id for row in found}) == len(found) == 6
+
+
 def test_odd_rows_and_a_hot_payload(spark, tmp_path, at_scale):
     def page(position: int, payload: bytes | None) -> tuple:
         return "f", position, 1, f"http://x/{position}", None, "20000101000000", *[None] * 4, HEAD, payload, None
