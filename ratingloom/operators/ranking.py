@@ -1,4 +1,4 @@
-"""Ranks and row numbers that never sort a whole table in one task."""
+"""Ranks, row numbers and running totals that never sort a whole table in one task."""
 
 from collections.abc import Sequence
 
@@ -46,3 +46,22 @@ def number_rows(rows: DataFrame, order: Order, name: str, restart_by: Sequence[s
     shifts = ranges.select(*restart_by, "_range", (rows_so_far - 1 - F.col("_last")).alias("_shift"))
     numbered = placed.join(F.broadcast(shifts), [*restart_by, "_range"])
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+
+def running_total(rows: DataFrame, amount: str, order: Order, name: str, restart_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` up to and including each row, in an order without ties.
+
+    The table is range-sorted, so that even one huge group spreads over all tasks. Each range is summed
+    on its own and shifted by what lies ahead of it. The ``restart_by`` columns must not be null.
+    """
+    # The ranges come from a sample, so they are fixed by a checkpoint before anything counts on them.
+    placed = checkpoint(rows.repartitionByRange(*restart_by, *order).withColumn("_range", F.spark_partition_id()))
+    part = [*restart_by, "_range"]
+    earlier = Window.partitionBy(*restart_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = placed.groupBy(*part).agg(F.sum(amount).alias("_subtotal"))
+    # Only the first group of a range can have begun earlier, which leaves one shift per range at most.
+    shifts = subtotals.select(*part, F.sum("_subtotal").over(earlier).alias("_shift")).dropna(subset="_shift")
+
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(amount).over(so_far) + F.coalesce("_shift", F.lit(0))
+    return placed.join(F.broadcast(shifts), part, "left").select(*rows.columns, total.alias(name))

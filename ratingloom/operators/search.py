@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.cluster import checkpoint, run_together, small_table
@@ -23,7 +23,7 @@ from ratingloom.kernels.arrays import to_matrix
 from ratingloom.kernels.shelf_guide import ShelfGuide
 from ratingloom.kernels.top_k import Shelf
 from ratingloom.operators.catalog import Catalog, list_schema
-from ratingloom.operators.ranking import number_rows, top_rows_per_group
+from ratingloom.operators.ranking import number_rows, running_total, top_rows_per_group
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,8 @@ SHELF_ITEMS = 50_000
 SHELF_FILL = 1 / 8
 # How many of their most promising shelves users have visited after each wave but the last.
 WAVES = (1, 8)
+# Spark cuts lists up to this length before it shuffles them. Longer ones are ranked by many tasks together.
+LONGEST_SHORT_LIST = 999
 # The approximate search measures its recall against the exact lists of this many users, picked by hash.
 AUDITED_USERS = 500
 # Scores are compared at this precision, so that the order of additions cannot decide a tie.
@@ -158,7 +160,7 @@ def _best_first(decimals: int) -> list:
 
 def _search_in_waves(catalog: Catalog, users: DataFrame, lists: DataFrame, seen: DataFrame, decimals: int) -> DataFrame:
     seen_lists = checkpoint(catalog.seen_lists(seen))
-    rank = F.row_number().over(Window.partitionBy(*_LIST).orderBy(*_best_first(decimals)))
+    longest = users.agg(F.max("wanted")).first()[0] or 1
 
     shelf_count = len(catalog.descriptions)
     starts = [start for start in (0, *WAVES) if start < shelf_count]
@@ -167,10 +169,21 @@ def _search_in_waves(catalog: Catalog, users: DataFrame, lists: DataFrame, seen:
         floors = lists.where("rank = wanted").select(*_LIST, F.col("score").alias("floor"))
         hopeful = checkpoint(users.join(floors, _LIST, "left").fillna({"floor": _NO_FLOOR}))
         challengers = catalog.search(_visits_of_wave(catalog, hopeful, wave, decimals), seen_lists, decimals)
-        lists = lists.unionByName(challengers).withColumn("rank", rank).where("rank <= wanted")
+        lists = _ranked_anew(lists.unionByName(challengers), longest, decimals).where("rank <= wanted")
     return lists
 
 
+def _ranked_anew(entries: DataFrame, longest: int, decimals: int) -> DataFrame:
+    """The entries with their ``rank`` in their list. No task sorts a whole list, even one as long as the catalog."""
+    order = _best_first(decimals)
+    if longest <= LONGEST_SHORT_LIST:
+        return top_rows_per_group(entries, _LIST, longest, order)
+    entries, is_short = checkpoint(entries), F.col("wanted") <= LONGEST_SHORT_LIST
+    short = top_rows_per_group(entries.where(is_short), _LIST, LONGEST_SHORT_LIST, order)
+    long = running_total(entries.where(~is_short).withColumn("one", F.lit(1)), "one", order, "place", restart_by=_LIST)
+    return short.unionByName(long.withColumn("rank", F.col("place").cast("int")).drop("one", "place"))
+
+
 def _visits_of_wave(catalog: Catalog, users: DataFrame, wave: slice, decimals: int) -> DataFrame:
     """Those of each user's shelves, in order of their ceilings, that lie in ``wave`` and could beat the ``floor``."""
 

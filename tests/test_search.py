@@ -58,6 +58,19 @@ def test_exact_search_skips_the_shelves_of_other_tastes(spark, monkeypatch, scor
     assert sum(scored_pairs) < 0.25 * USERS * 3000
 
 
+def test_lists_as_long_as_the_catalog_are_ranked_across_tasks(spark, monkeypatch, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(search, "SHELF_ITEMS", 1200)
+    user_vectors, item_vectors, lengths = factors(3, 0.1), factors(1500, 0.1), [10, 1100, 10**9]
+    (users, items, seen), _ = search_inputs(spark, user_vectors, item_vectors)
+    asking = users.withColumn("wanted", F.lit(lengths)[F.col("reviewer_id").cast("int")])
+    found = search.ExactSearch(items).best_items(asking, seen).collect()
+
+    unseen = np.argsort(-user_vectors @ item_vectors.T, axis=1)[:, 2:].tolist()
+    expected = [(user, *entry) for user, own in enumerate(unseen) for entry in enumerate(own[: lengths[user]], 1)]
+    assert sorted((int(row.reviewer_id), row.rank, int(row.asin)) for row in found) == expected
+
+
 def test_approximate_search_scores_a_falling_share_of_a_growing_catalog(spark, monkeypatch, scored_pairs):
     monkeypatch.setattr(search, "AUDITED_USERS", 60)
     for item_count in (1000, 16_000):
