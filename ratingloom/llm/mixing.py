@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from ratingloom.cluster import checkpoint
 from ratingloom.llm.documents import document_key, text_or_empty, unfold, with_decisions
-from ratingloom.llm.running_totals import running_total
 from ratingloom.operators.joins import lookup
-from ratingloom.operators.ranking import number_rows
+from ratingloom.operators.ranking import number_rows, running_total
 
 
 @dataclass(frozen=True)

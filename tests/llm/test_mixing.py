@@ -9,7 +9,7 @@ import pytest
 from ratingloom.cluster import small_table
 from ratingloom.llm import queries
 from ratingloom.llm.mixing import cyclic_weights, mix_sources
-from ratingloom.llm.running_totals import running_total
+from ratingloom.operators.ranking import running_total
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import keeps_clashing_columns, rows_of, with_clashing_columns
 
