@@ -1,83 +1,19 @@
-"""Scoring texts with a toxic and an ordinary Kneser-Ney bigram model.
-
-Arrays with a first axis of length 2 hold the ordinary model at index 0 and the toxic one at index 1.
-"""
-
-from dataclasses import dataclass
+"""The stems, words and bigrams of many texts at once, as the hashes that the Kneser-Ney models go by."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratingloom.llm.kernels.ragged import text_slices
-from ratingloom.llm.kernels.words import ALPHANUMERIC, find_words, hash_spans, ids_among
+from ratingloom.llm.kernels.ragged import run_bounds, text_slices
+from ratingloom.llm.kernels.words import ALPHANUMERIC, find_words, hash_spans
 
-# The id of all words outside the vocabulary, and of the start of a text.
-OTHER = 0
-# A word that is not in the vocabulary itself may be there by its first bytes, pooled with its other forms.
+# The hash of the symbol that follows the last word of a text and stands before the first.
+BOUNDARY = 0x5851F42D4C957F2D
+# A word's stem is its first bytes, which it shares with its other forms.
 STEM_BYTES = 5
 _NON_ASCII_MARK = r"[^\x00-\x7f\pL\pM\pN]"
 
 
-@dataclass(frozen=True)
-class KneserNeyPair:
-    """Two interpolated models: ``P(w | v) = direct(v, w) + backoff(v) * continuation(w)``.
-
-    ``vocabulary`` holds hashes of words and stems, whose ids count from 1. ``bigrams`` holds the sorted
-    keys of the stored bigrams, and ``direct`` their discounted probabilities after a leading 0 for all others.
-    """
-
-    vocabulary: np.ndarray
-    bigrams: np.ndarray
-    direct: np.ndarray
-    backoff: np.ndarray
-    continuation: np.ndarray
-
-    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Under each model, the probability of each word id after the one before it."""
-        keys = previous * (len(self.vocabulary) + 1) + words
-        up_to = np.searchsorted(self.bigrams, keys, side="right")
-        stored = np.where(up_to > np.searchsorted(self.bigrams, keys), up_to, 0)
-        return self.direct.take(stored, 1) + self.backoff.take(previous, 1) * self.continuation.take(words, 1)
-
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word, for each whole text; NaN without words."""
-        ratios = [np.zeros(0)]
-        for part in text_slices(texts):
-            hashes, word_counts = word_hashes(texts[part])
-            words = word_ids(hashes, self.vocabulary)
-            ordinary, toxic = self.probabilities(preceding(words, word_counts), words)
-            text = np.repeat(np.arange(len(word_counts)), word_counts)
-            totals = np.bincount(text, np.log(toxic / ordinary), len(word_counts))
-            ratios.append(totals / np.where(word_counts > 0, word_counts, np.nan))
-        return np.concatenate(ratios)
-
-
-def estimate(
-    vocabulary: np.ndarray,
-    bigrams: np.ndarray,
-    bigram_counts: np.ndarray,
-    context_counts: np.ndarray,
-    continuation_counts: np.ndarray,
-    discount: float,
-) -> KneserNeyPair:
-    """Both models from their counts: of bigrams, of each word as a context, and of the contexts that it continues.
-
-    What discounting takes from the bigrams, and all of those not stored, goes to the class's
-    continuation distribution. What it takes from that goes to the continuation counts of both classes
-    together, so that an expression too rare for a class is judged by what is known overall.
-    """
-    size = len(vocabulary) + 1
-    previous = bigrams // size
-    direct = np.maximum(bigram_counts - discount, 0) / np.maximum(context_counts[:, previous], 1)
-    backoff = 1 - np.stack([np.bincount(previous, own, size) for own in direct])
-
-    shared = continuation_counts.sum(axis=0) + 1
-    own = np.maximum(continuation_counts - discount, 0) / np.maximum(continuation_counts.sum(axis=1, keepdims=True), 1)
-    continuation = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
-    return KneserNeyPair(vocabulary, bigrams, np.pad(direct, [(0, 0), (1, 0)]), backoff, continuation)
-
-
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of hashes of all lower-cased runs of letters and digits, one of their stems, and each text's count."""
     words = find_words(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_MARK, " "), ALPHANUMERIC)
@@ -85,14 +21,24 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([words.hashes(), ~stems]).view(np.int64), np.diff(words.bounds)
 
 
-def word_ids(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """For each column of :func:`word_hashes`, the id of the word, else that of its stem, else :data:`OTHER`."""
-    whole, stem = (ids_among(row, vocabulary) for row in hashes)
-    return np.where(whole == OTHER, stem, whole)
+def symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and each closing :data:`BOUNDARY`: its text's index, its stem, itself and the one before it."""
+    hashes, word_counts = map(np.hstack, zip(*(word_hashes(texts[part]) for part in text_slices(texts))))
+    words, stems = (np.insert(row, np.cumsum(word_counts), end) for row, end in zip(hashes, (BOUNDARY, ~BOUNDARY)))
+    return np.repeat(np.arange(len(texts)), word_counts + 1), stems, words, np.roll(words, 1)
+
+
+def bigram_keys(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each ordered pair of word hashes."""
+    return previous << 1 ^ words
 
 
-def preceding(words: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-    """The word before each word; :data:`OTHER` at the start of a text."""
-    previous = np.roll(words, 1)
-    previous[(np.cumsum(word_counts) - word_counts)[word_counts > 0]] = OTHER
-    return previous
+def uses_per_text(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A position of each distinct key; then, for each text and key in it, the text, the key's number and its uses."""
+    encoded = pa.array(keys).dictionary_encode()
+    numbers, positions = np.asarray(encoded.indices), np.zeros(len(encoded.dictionary), dtype=np.int64)
+    positions[numbers] = np.arange(len(keys))
+    pairs = np.sort(owners << 32 | numbers)
+    bounds = run_bounds(pairs)
+    distinct = pairs[bounds[:-1]]
+    return positions, distinct >> 32, distinct & 0xFFFFFFFF, np.diff(bounds)

@@ -57,7 +57,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     model = fit_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
-    scored = _documents(spark, data_dir).select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    scored = model.with_scores(_documents(spark, data_dir)).select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

@@ -1,48 +1,38 @@
 """Toxicity by class-conditional Kneser-Ney language models.
 
-One bigram model is counted from all toxic training texts and one from all ordinary ones. A text's
-evidence is the difference of its two log-likelihoods per word, which a logistic curve turns into a score.
-
-The models tell apart only the words and stems whose use clearly differs between the classes. All
-others are one symbol: modeled separately, their sampling noise would drown the few words that matter.
+Every word and bigram of the toxic and of the ordinary training texts is counted. A text's evidence
+is the difference of its two log-likelihoods per word, which a logistic curve turns into a score.
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.cluster import checkpoint
-from ratingloom.llm.documents import narrow_to
-from ratingloom.llm.kernels.kneser_ney import OTHER, KneserNeyPair, estimate, preceding, word_hashes, word_ids
-from ratingloom.llm.kernels.ragged import run_bounds, text_slices
+from ratingloom.llm.documents import narrow_to, unfold, with_decisions
+from ratingloom.llm.language_models import KneserNeyPair, estimate_pair
+from ratingloom.operators.joins import broadcast_if_small
 
-CLASSES = ("ordinary", "toxic")
-# Counts are added up over this much text inside a task before Spark sees them.
-TALLY_BYTES = 2**22
 # The logistic curve is fitted to log-ratios rounded to this many digits, which bounds their number.
 RATIO_DIGITS = 3
+# From this many exact copies on, a text would pass its label on to all of its words, the innocent ones too.
+FLOOD_COPIES = 5
+
+_EXAMPLE = ["document", "variant"]
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the models are estimated. The two maxima bound the size of the model, not the data counted.
+    """How the models are smoothed. No setting leaves a word or bigram out.
 
-    A word enters the vocabulary if one class uses it at least ``min_lean`` times as often as the other,
-    with a G statistic of ``min_significance``, which chance alone reaches about once in 10,000 words.
-    The most significant words and the most frequent bigrams are stored, and the probability of the
-    other bigrams goes to the backoff.
+    ``prior_odds`` are the odds, before any counting, that an expression has a toxic share of its own.
     """
 
     discount: float = 0.75
-    min_lean: float = 3.0
-    min_significance: float = 15.0
-    max_words: int = 100_000
-    max_bigrams: int = 500_000
+    prior_odds: float = 0.001
 
 
 @dataclass(frozen=True)
@@ -53,10 +43,9 @@ class ToxicityModel:
     slope: float
     intercept: float
 
-    def score(self, text: Column | str = "text") -> Column:
-        """The probability that the whole text is toxic. Null, empty and other texts without words score 0."""
-        logit = self.slope * _log_ratio(self.language_models, text) + self.intercept
-        return F.coalesce(1 / (1 + F.exp(-logit)), F.lit(0.0))
+    def with_scores(self, docs: DataFrame) -> DataFrame:
+        """Add ``score``: the probability that the whole ``text`` is toxic, or 0 if it is null or has no words."""
+        return unfold(_scored(docs, self), {"score": F.col("score")})
 
 
 def fit_toxicity_model(
@@ -65,139 +54,60 @@ def fit_toxicity_model(
     """Learn from the ``text`` of every document whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     Null ids, null labels and texts without words teach nothing; long texts count in full. A document
-    with conflicting labels is toxic, and repeated documents count each time. Other columns are
-    ignored. Unless both classes occur, as with empty tables, all texts with words get the same score:
-    near 1 if there are only toxic examples, else near 0.
+    with conflicting labels is toxic. Repeated texts count each time, except that a flood of copies
+    counts once if the other texts already explain its label. Other columns are ignored. Unless both
+    classes occur, as with empty tables, all texts with words get the same score: near 1 if there are
+    only toxic examples, else near 0.
     """
     examples = checkpoint(_labeled_texts(docs, labels))
-    class_sizes = list(examples.agg(F.count_if(~F.col("is_toxic")), F.count_if("is_toxic")).first())
-    vocabulary = _distinctive_words(examples, class_sizes, settings) if all(class_sizes) else np.zeros(0, np.int64)
-    language_models = _estimate_models(checkpoint(_count_bigrams(examples, vocabulary)), vocabulary, settings)
+    is_flood = F.col("copies") >= FLOOD_COPIES
+    model, ratios = _fit(examples, is_flood, settings)
 
-    ratio = F.round(_log_ratio(language_models, "text"), RATIO_DIGITS).alias("ratio")
-    histogram = examples.select(ratio, "is_toxic").groupBy("ratio").agg(*_class_sums(F.lit(1))).toArrow().drop_null()
-    return ToxicityModel(language_models, *_fit_curve(np.asarray(histogram["ratio"]), _by_class(histogram)))
+    floods = examples.where(is_flood).select(*_EXAMPLE, "is_toxic").join(ratios, _EXAMPLE)
+    misjudged = floods.where((_score(model) >= 0.5) != F.col("is_toxic"))
+    unexplained = checkpoint(misjudged.select(*_EXAMPLE, F.lit(True).alias("unexplained")))
+    if unexplained.isEmpty():
+        return model
+    marked = examples.join(broadcast_if_small(unexplained), _EXAMPLE, "left")
+    return _fit(marked, is_flood & F.isnull("unexplained"), settings)[0]
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, unchanged, whose ``text`` scores below the threshold. Null and empty texts stay."""
-    return docs.where(model.score() < threshold)
+    return unfold(_scored(docs, model).where(F.col("score") < threshold), {})
 
 
 def _labeled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     verdicts = known.groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
     texts = narrow_to(docs, known).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
-    return texts.join(verdicts.hint("shuffle_hash"), "doc_id").select("text", "is_toxic")
-
-
-def _log_ratio(language_models: KneserNeyPair, text: Column | str) -> Column:
-    @F.arrow_udf("double")
-    def log_ratio(texts: pa.Array) -> pa.Array:
-        return pa.array(language_models.log_ratios(texts), from_pandas=True)
-
-    return log_ratio(text)
+    labeled = texts.join(verdicts.hint("shuffle_hash"), "doc_id")
+    distinct = labeled.groupBy("text", "is_toxic").agg(F.count("*").alias("copies"))
+    return distinct.withColumns({"document": F.xxhash64("text"), "variant": F.col("is_toxic").cast("int")})
 
 
-def _class_sums(amount: Column) -> list[Column]:
-    toxic = F.col("is_toxic").cast("long")
-    return [F.sum(amount * (1 - toxic)).alias("ordinary"), F.sum(amount * toxic).alias("toxic")]
+def _fit(examples: DataFrame, counts_once: Column, settings: ToxicitySettings) -> tuple[ToxicityModel, DataFrame]:
+    """The model, and the ratios that its curve is fitted to: those of the examples, each without its own counts."""
+    toxic_share = examples.agg((F.count_if("is_toxic") + 0.5) / (F.count("*") + 1)).first()[0]
+    weighted = examples.withColumn("weight", F.when(counts_once, 1).otherwise(F.col("copies")))
+    language_models = estimate_pair(weighted, toxic_share, settings.discount, settings.prior_odds)
 
+    ratios = checkpoint(language_models.log_ratios(examples, ["less_ordinary", "less_toxic"]))
+    class_sizes = (F.count_if(F.col("variant") == index) for index in range(2))
+    histogram = ratios.groupBy(F.round("ratio", RATIO_DIGITS)).agg(*class_sizes).toArrow().drop_null()
+    rounded, *counts = (np.asarray(column, dtype=np.float64) for column in histogram.columns)
+    return ToxicityModel(language_models, *_fit_curve(rounded, np.array(counts))), ratios
 
-def _by_class(table: pa.Table) -> np.ndarray:
-    return np.array([np.asarray(table[name]) for name in CLASSES], dtype=np.float64)
 
+def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each document, folded into ``row``, beside its ``score``."""
+    key = F.xxhash64("doc_id", "text").alias("document")
+    ratios = model.language_models.log_ratios(docs.select(key, F.lit(0).alias("variant"), "text"))
+    return with_decisions(docs, key, checkpoint(ratios.select("document", _score(model).alias("score"))), "inner")
 
-def _words_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
-    """The class, word hashes and word counts of a bounded number of texts at a time."""
-    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], TALLY_BYTES)):
-        for is_toxic in rows["is_toxic"].unique().to_pylist():
-            texts = rows["text"].filter(np.asarray(rows["is_toxic"]) == is_toxic)
-            hashes, word_counts = zip(*(word_hashes(texts[part]) for part in text_slices(texts)))
-            yield is_toxic, np.hstack(hashes), np.hstack(word_counts)
-
-
-def _distinctive_words(examples: DataFrame, class_sizes: list[int], settings: ToxicitySettings) -> np.ndarray:
-    """The words that lean to one class both by their documents and by the variety of their contexts.
-
-    A thousand copies of one text add a thousand documents but only one context, so they prove nothing.
-    """
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for is_toxic, hashes, word_counts in _words_by_class(batches):
-            texts = np.repeat(np.arange(len(word_counts)), word_counts)
-            context_bits = 1 << (preceding(hashes[0], word_counts) & 63)
-            for encoded in (pa.array(row).dictionary_encode() for row in hashes):
-                words, size = np.asarray(encoded.indices), len(encoded.dictionary)
-                uses = np.sort(texts << 32 | words)
-                documents = np.bincount(uses[run_bounds(uses)[:-1]] & 0xFFFFFFFF, minlength=size)
-                contexts = np.zeros(size, dtype=np.int64)
-                np.bitwise_or.at(contexts, words, context_bits)
-                columns = [encoded.dictionary, np.full(size, is_toxic), documents, contexts]
-                yield pa.record_batch(columns, ["word", "is_toxic", "documents", "contexts"])
-
-    tallies = examples.mapInArrow(tally, "word long, is_toxic boolean, documents long, contexts long")
-    sketches = (F.bit_or(F.when(F.col("is_toxic") == is_toxic, F.col("contexts"))) for is_toxic in (False, True))
-    words = tallies.groupBy("word").agg(*_class_sums(F.col("documents")), F.array(*sketches).alias("contexts"))
-
-    documents = [F.col(name) for name in CLASSES]
-    varied = [F.least(count, _distinct_estimate(F.col("contexts")[index])) for index, count in enumerate(documents)]
-    significance = F.least(_g_statistic(documents, class_sizes), _g_statistic(varied, class_sizes))
-    # In a large corpus even a trifling difference is significant, so it must be sizable too.
-    rates = [count / size for count, size in zip(documents, class_sizes)]
-    leaning = words.where(F.greatest(*rates) >= settings.min_lean * F.least(*rates))
-    rated = leaning.select("word", significance.alias("significance"))
-    best = rated.where(F.col("significance") >= settings.min_significance).orderBy(F.desc("significance"), "word")
-    return np.asarray(best.limit(settings.max_words).toArrow()["word"])
-
-
-def _distinct_estimate(sketch: Column) -> Column:
-    """How many distinct values set the bits of a 64-bit sketch, by linear counting; null once it is full."""
-    return -64 * F.log(1 - F.bit_count(sketch) / 64)
-
-
-def _g_statistic(counts: list[Column], class_sizes: list[int]) -> Column:
-    """How far the counts are from being shared out like the documents."""
-    expected = [(counts[0] + counts[1]) * (size / sum(class_sizes)) for size in class_sizes]
-    return 2 * sum(F.coalesce(count * F.log(count / mean), F.lit(0.0)) for count, mean in zip(counts, expected))
-
-
-def _count_bigrams(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for is_toxic, hashes, word_counts in _words_by_class(batches):
-            words = word_ids(hashes, vocabulary)
-            pairs, counts = np.unique(preceding(words, word_counts) << 32 | words, return_counts=True)
-            columns = [pairs >> 32, pairs & 0xFFFFFFFF, np.full(len(pairs), is_toxic), counts]
-            yield pa.record_batch(columns, ["previous", "word", "is_toxic", "count"])
-
-    counts = examples.mapInArrow(count, "previous long, word long, is_toxic boolean, count long")
-    return counts.groupBy("previous", "word").agg(*_class_sums(F.col("count")))
-
-
-def _estimate_models(bigrams: DataFrame, vocabulary: np.ndarray, settings: ToxicitySettings) -> KneserNeyPair:
-    size = len(vocabulary) + 1
-
-    def per_word(key: str, totals: Iterable[Column]) -> np.ndarray:
-        table = bigrams.groupBy(key).agg(*totals).toArrow()
-        return np.stack([np.bincount(np.asarray(table[key]), own, size) for own in _by_class(table)])
-
-    contexts = per_word("previous", (F.sum(name).alias(name) for name in CLASSES))
-    # The symbol for all other words stands for a different context nearly every time.
-    is_pooled = F.col("previous") == OTHER
-    distinct = (F.sum(F.when(is_pooled, F.col(name)).otherwise(F.signum(name))).alias(name) for name in CLASSES)
-    continuations = per_word("word", distinct)
-    keyed = bigrams.withColumn("key", F.col("previous") * size + F.col("word"))
-    stored = _above_cutoff(keyed, settings.max_bigrams).toArrow().sort_by("key")
-    keys, counts = np.asarray(stored["key"]), _by_class(stored)
-    return estimate(vocabulary, keys, counts, contexts, continuations, settings.discount)
-
-
-def _above_cutoff(bigrams: DataFrame, limit: int) -> DataFrame:
-    """The bigrams above the lowest count that leaves at most ``limit``, found without sorting them in one task."""
-    uses = F.col("ordinary") + F.col("toxic")
-    histogram = bigrams.groupBy(uses.alias("uses")).count().toArrow().sort_by([("uses", "descending")])
-    too_many = np.asarray(histogram["uses"])[np.cumsum(histogram["count"]) > limit]
-    return bigrams.where(uses > int(too_many.max(initial=0)))
+def _score(model: ToxicityModel) -> Column:
+    return F.coalesce(1 / (1 + F.exp(-(model.slope * F.col("ratio") + model.intercept))), F.lit(0.0))
 
 
 def _fit_curve(ratios: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

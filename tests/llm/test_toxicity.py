@@ -1,8 +1,11 @@
 """The toxicity model by its held-out accuracy. The rude words of the small corpora are made up."""
 
+import math
 import random
 import shutil
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratingloom.cluster import small_table
-from ratingloom.llm import queries
-from ratingloom.llm.kernels.kneser_ney import estimate
+from ratingloom.llm import language_models, queries
 from ratingloom.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity_model
 from tests.llm.corpus import documents, keeps_clashing_columns, rows_of, with_clashing_columns, words
 
@@ -32,7 +34,8 @@ def fit(spark, examples: list[tuple[str, int]], **settings):
 
 
 def scores(spark, model, texts) -> list[float]:
-    return [score for _, score in sorted(documents(spark, texts).select("doc_id", model.score()).collect())]
+    scored = model.with_scores(documents(spark, texts))
+    return [score for _, score in sorted(scored.select("doc_id", "score").collect())]
 
 
 @pytest.fixture(scope="module")
@@ -89,20 +92,81 @@ def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, examples):
     assert scores(spark, flooded, ["innocent bystander"])[0] < 0.3
 
 
-def test_each_model_is_a_distribution_even_when_bigrams_are_pruned(spark, examples):
-    pair = fit(spark, examples, max_bigrams=4).language_models
-    size = len(pair.vocabulary) + 1
-    table = pair.probabilities(*np.divmod(np.arange(size * size), size)).reshape(2, size, size)
-    assert 0 < len(pair.bigrams) <= 4 and table.min() > 0 and table.sum(axis=2) == pytest.approx(1)
-
-
-def test_probabilities_worked_out_by_hand():
-    bigram_counts, contexts = np.array([[10.0, 0.0], [6.0, 2.0]]), np.array([[10.0, 0.0], [8.0, 0.0]])
-    continuations = np.array([[1.0, 0.0], [1.0, 1.0]])
-    pair = estimate(np.array([99]), np.array([0, 1]), bigram_counts, contexts, continuations, discount=0.5)
-    shared = 2 / 5
-    expected = [0.5 / 10 * (0.5 * shared), 1.5 / 8 + 1 / 8 * (0.5 / 2 + 0.5 * shared)]
-    assert pair.probabilities(np.array([0]), np.array([1])).ravel() == pytest.approx(expected)
+def test_a_toxic_phrase_of_words_that_both_classes_use_alike(spark):
+    dice = random.Random(3)
+    examples = [(prose(dice, "lost", "get"), 0) for _ in range(400)]
+    phrase_model = fit(spark, examples + [(prose(dice, "get lost"), 1) for _ in range(50)])
+    together, apart = scores(spark, phrase_model, [prose(dice, "get lost"), f"lost {prose(dice)} get"])
+    assert apart < 0.1 and together > 0.7
+
+
+def test_a_toxic_word_that_always_follows_the_same_word(spark):
+    dice = random.Random(4)
+    examples = [(prose(dice, "you"), 0) for _ in range(400)] + [(prose(dice, "you blarg"), 1) for _ in range(50)]
+    rude, polite = scores(spark, fit(spark, examples), [prose(dice, "you blarg"), prose(dice, "you")])
+    assert polite < 0.1 and rude > 0.7
+
+
+def test_an_insult_known_only_from_copies_of_one_text(spark, examples):
+    flooded = fit(spark, examples + [("you utter blarg", 1)] * 200)
+    rude, clean = scores(spark, flooded, ["You utter blarg!", prose(random.Random(5))])
+    assert clean < 0.1 and rude > 0.7
+
+
+def log_ratios(spark, examples, texts, toxic_share: float, discount: float, prior_odds: float) -> list[float]:
+    rows = small_table(spark, [(*example, 1) for example in examples], "text string, is_toxic boolean, weight long")
+    pair = language_models.estimate_pair(rows, toxic_share, discount, prior_odds)
+    asked = documents(spark, texts).selectExpr("doc_id AS document", "0 AS variant", "text")
+    return [row.ratio for row in sorted(pair.log_ratios(asked).collect())]
+
+
+def test_each_model_is_a_distribution_even_when_few_weights_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(language_models, "BROADCAST_WEIGHTS", 4)
+    examples = [("a b a b", False), ("b c", False), ("a b", False), ("a zorpish", True), ("c zorpiest b", True)]
+    texts = ["a b", "zorpish c", "a zorpid", "never met", "b b a b a b"]
+    uses = [(set(pairwise(["$", *text.split(), "$"])), is_toxic) for text, is_toxic in examples]
+    counts = Counter(bigram for bigrams, _ in uses for bigram in bigrams)
+    continuations = Counter(word for _, word in counts)
+    masses = Counter({word: count - 0.75 for word, count in continuations.items()} | {"?": 1})
+    for word in continuations:
+        masses[f"{word[:5]}?"] += 0.75
+
+    def share(bigrams: set, expected: float, power: float = 0.5) -> float:
+        labels = [is_toxic for own, is_toxic in uses if own & bigrams]
+        trials = min(len(labels), sum(counts[bigram] ** power for bigram in bigrams))
+        toxic = trials * sum(labels) / max(len(labels), 1)
+        own = (toxic + expected) / (trials + 1)
+        odds = 0.5 * (own / expected) ** toxic * ((1 - own) / (1 - expected)) ** (trials - toxic) / (trials + 1) ** 0.5
+        return (expected + odds * own) / (1 + odds)
+
+    def leans(word: str, previous: str | None = None) -> np.ndarray:
+        stem = word.rstrip("?")[:5]
+        toxic = share({bigram for bigram in counts if bigram[1][:5] == stem}, 0.4)
+        toxic = share({(previous, word)}, share({bigram for bigram in counts if bigram[1] == word}, toxic), power=1)
+        return np.array([(1 - toxic) / 0.6, toxic / 0.4])
+
+    def probabilities(previous: str, word: str) -> np.ndarray:
+        word = next(name for name in (word, f"{word[:5]}?", "?") if name in masses)
+        continuation = masses[word] * leans(word) / sum(mass * leans(other) for other, mass in masses.items())
+        seen = [own for first, own in counts if first == previous]
+        direct = {own: (counts[previous, own] - 0.75) * leans(own, previous) for own in seen}
+        reserve = 0.75 * len(direct) or 1
+        return (direct.get(word, 0) + reserve * continuation) / (sum(direct.values()) + reserve)
+
+    table = np.array([[probabilities(previous, word) for word in masses] for previous in masses])
+    assert table.min() > 0 and table.sum(axis=1) == pytest.approx(1)
+    likelihoods = [math.prod(probabilities(*pair) for pair in pairwise(["$", *text.split(), "$"])) for text in texts]
+    expected = [math.log(toxic / ordinary) / len(text.split()) for text, (ordinary, toxic) in zip(texts, likelihoods)]
+    assert log_ratios(spark, examples, texts, 0.4, 0.75, 0.5) == pytest.approx(expected)
+
+
+def test_probabilities_worked_out_by_hand(spark):
+    # The toxic share of "b" is 3/4 as a stem, 7/8 as a word and 15/16 as a first word; that of ending after it is 3/4.
+    # Continuations add up to 5 in both classes, of which the end of a text has 1.5.
+    toxic = (15 / 16 + 7 / 8 / 5) / 2 * (3 / 4 + 0.5 * 1.5 / 5) / (3 / 4 + 0.5)
+    ordinary = (1 / 16 + 1 / 8 / 5) / 2 * (1 / 4 + 0.5 * 1.5 / 5) / (1 / 4 + 0.5)
+    found = log_ratios(spark, [("a", False), ("b", True)], ["b"], toxic_share=0.5, discount=0.5, prior_odds=1e12)
+    assert found == pytest.approx([math.log(toxic / ordinary)])
 
 
 def test_odd_rows(spark, examples):
