@@ -113,6 +113,14 @@ def test_an_insult_known_only_from_copies_of_one_text(spark, examples):
     assert clean < 0.1 and rude > 0.7
 
 
+def test_the_model_grows_with_the_corpus_but_its_broadcast_does_not(spark):
+    texts = [" ".join(f"word{text}x{place}" for place in range(2000)) for text in range(270)]
+    pair = fit(spark, [(text, int(index < 30)) for index, text in enumerate(texts)]).language_models
+    stems, distinct_words, bigrams = 10 + 1, 270 * 2000 + 1, 270 * 2001
+    assert pair.weights.select("key").distinct().count() == stems + distinct_words + bigrams
+    assert len(pair.frequent) <= language_models.BROADCAST_WEIGHTS
+
+
 def log_ratios(spark, examples, texts, toxic_share: float, discount: float, prior_odds: float) -> list[float]:
     rows = small_table(spark, [(*example, 1) for example in examples], "text string, is_toxic boolean, weight long")
     pair = language_models.estimate_pair(rows, toxic_share, discount, prior_odds)
