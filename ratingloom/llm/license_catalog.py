@@ -1,6 +1,7 @@
 """The licenses that a scan knows unless it is given a catalog of its own."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,11 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """,
 }
 
+# The published texts of further licenses, each in a file named after its SPDX id.
+FULL_TEXTS = files("ratingloom.llm") / "license_texts"
+# What follows this line is advice on applying the license, which copies often leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # By SPDX id: what else a license is called in titles and one-line notices.
 NAMES = {
     "0BSD": ["BSD Zero Clause License"],
@@ -132,6 +138,11 @@ def _wordings() -> Iterator[tuple[str, str]]:
         for article, title in product(["", "The"], NAMES[license_id]):
             yield license_id, f"{article} {title}\n{text}"
     for license_id, names in NAMES.items():
+        if (published := FULL_TEXTS / f"{license_id}.txt").is_file():
+            terms, end, advice = published.read_text(encoding="utf-8").partition(END_OF_TERMS)
+            yield license_id, terms + end
+            if advice:
+                yield license_id, terms + end + advice
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for lead_in, article, name in product(LEAD_INS, ["", "a", "the"], [license_id, *names]):
             yield license_id, f"{lead_in} {article} {name}."

@@ -6,7 +6,7 @@ import textwrap
 
 from ratingloom.cluster import small_table
 from ratingloom.llm import queries
-from ratingloom.llm.license_catalog import ALL_RIGHTS_RESERVED, TEXTS, known_licenses
+from ratingloom.llm.license_catalog import ALL_RIGHTS_RESERVED, FULL_TEXTS, TEXTS, known_licenses
 from ratingloom.llm.licenses import scan_licenses
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, plan_of, rows_of, with_clashing_columns
@@ -49,6 +49,21 @@ def test_only_changes_of_form_leave_a_license_the_same(spark):
     assert [row.text_license for row in found] == list(cases.values())
 
 
+def test_entire_long_licenses(spark):
+    names = "Apache-2.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0-only GPL-3.0-only LGPL-3.0-only MPL-2.0 Unlicense".split()
+    texts = {name: (FULL_TEXTS / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    apache = texts["Apache-2.0"]
+    cases = {text: name for name, text in texts.items()} | {
+        apache.partition("APPENDIX")[0]: "Apache-2.0",
+        apache.replace("[yyyy] [name of copyright owner]", "2019 A. Nobody"): "Apache-2.0",
+        texts["GPL-3.0-only"].upper().replace("\n", "\r\n"): "GPL-3.0-only",
+        # This changed condition is made up for the test.
+        apache.replace("royalty-free", "paid"): None,
+    }
+    found = sorted(scan_licenses(documents(spark, cases)).collect())
+    assert [row.text_license for row in found] == list(cases.values())
+
+
 def test_no_wording_of_the_catalog_is_taken_for_another_license(spark):
     catalog = known_licenses(spark).collect()
     found = sorted(scan_licenses(documents(spark, (entry.text for entry in catalog))).collect())
