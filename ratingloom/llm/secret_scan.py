@@ -65,13 +65,15 @@ class SecretTagger:
         return zip(rows.tolist(), (starts - origins).tolist(), (ends - origins).tolist())
 
 
-def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: SecretTagger, whole_matches: bool = False) -> DataFrame:
     """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of all spans in each whole ``text``.
 
     Positions count code points, and the end is exclusive. Spans are ordered by start, ties by their
     place in :data:`KINDS`; those of different kinds may overlap. Null and empty texts have no spans.
     Each row is scanned on its own, without a shuffle, so repeated rows, other columns and their nulls
     pass through, and an empty table stays empty.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the name instead.
     """
     span_type = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -79,7 +81,7 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     def secrets(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(pc.match_substring_regex(texts, ANY_PATTERN).fill_null(False)):
-            found[row] += _pattern_spans(texts[row].as_py())
+            found[row] += _pattern_spans(texts[row].as_py(), whole_matches)
         for part in text_slices(texts):
             for row, start, end in tagger.spans(texts[part]):
                 found[part.start + row].append((TAGGED, start, end))
@@ -111,11 +113,11 @@ def train_tagger_for(docs: DataFrame, example_count: int = 2_500, seed: int = 0)
     return train_tagger(made_up_examples(harmless.to_pylist(), example_count, seed))
 
 
-def _pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _pattern_spans(text: str, whole_matches: bool) -> Iterator[tuple[str, int, int]]:
     for kind, expression, min_length in PATTERNS:
         for match in re.finditer(expression, text, re.ASCII):
             if len(match[1]) >= min_length:
-                yield kind, *match.span(1)
+                yield kind, *match.span(0 if whole_matches else 1)
 
 
 def _frequent(hashes: np.ndarray) -> np.ndarray:
