@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ratingloom.operators import least_squares
+from ratingloom.operators import least_squares, training
 from ratingloom.operators.dictionaries import ITEM, USER
 from tests.shuffles import watch_shuffles
 
@@ -27,3 +27,11 @@ def test_a_vector_travels_in_less_than_five_bytes_per_feature(spark, ratings):
         solved = blocks.solve(ITEM, blocks.step(USER, blocks.send(ITEM, item_vectors(ratings))))
         assert sum(row.ratings_used for row in solved.collect()) == RATINGS
         assert 0 < shuffled() < 5 * RANK * RATINGS
+
+
+def test_finished_iterations_leave_no_shuffle_files(spark, ratings):
+    with least_squares.blocked_ratings(ratings, [0.1]) as blocks:
+        shuffled = watch_shuffles(spark)
+        items = training.iterate(blocks, item_vectors(ratings), 2)
+        assert shuffled() == 0
+        assert training.iterate(blocks, items, 1).count() == 200
