@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.operators import least_squares, training
 from ratingloom.operators.dictionaries import ITEM, USER
+from tests.comparison import assert_same_rows
 from tests.shuffles import watch_shuffles
 
 RATINGS, RANK = 6_000, 50
@@ -35,3 +36,19 @@ def test_finished_iterations_leave_no_shuffle_files(spark, ratings):
         items = training.iterate(blocks, item_vectors(ratings), 2)
         assert shuffled() == 0
         assert training.iterate(blocks, items, 1).count() == 200
+
+
+def test_settings_take_turns_in_full_blocks_instead_of_splitting_them(ratings, monkeypatch):
+    grid = [training.AlsSettings(rank, 0.1, 1) for rank in (2, 3, 4)]
+    matrix, block_counts, iterate = training.RatingMatrix.of(ratings.limit(600)), [], training.iterate
+
+    def counting(blocks, *arguments):
+        block_counts.append(blocks.block_count)
+        return iterate(blocks, *arguments)
+
+    together = {settings: items.collect() for settings, _, items in matrix.factorize(grid, seed=1)}
+    monkeypatch.setattr(least_squares, "RATINGS_PER_BLOCK", 600)
+    monkeypatch.setattr(training, "iterate", counting)
+    for settings, _, items in matrix.factorize(grid, seed=1):
+        assert_same_rows(items.collect(), together.pop(settings))
+    assert block_counts == [2, 2] and not together
