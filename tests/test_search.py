@@ -79,3 +79,23 @@ def test_approximate_search_scores_a_falling_share_of_a_growing_catalog(spark, m
         assert np.mean([np.isin(own, best) for own, best in zip(found, truth)]) >= 0.9
     small_share, large_share = np.array(scored_pairs) / USERS / [1000, 16_000]
     assert large_share < 0.6 * small_share < 0.3
+
+
+def test_lists_that_the_first_shelf_settles_take_no_part_in_the_waves(spark, monkeypatch):
+    entering, search_in_waves = [], search._search_in_waves
+
+    def counting(catalog, users, lists, *arguments):
+        entering.append((users.count(), lists.count()))
+        return search_in_waves(catalog, users, lists, *arguments)
+
+    monkeypatch.setattr(search, "_search_in_waves", counting)
+    monkeypatch.setattr(search, "SHELF_ITEMS", 100)
+    user_vectors, item_vectors = factors(USERS, 0.1) + 1, factors(110, 0.1) + 1
+    item_vectors[100:] /= 10
+    # One user cares only for a feature that none of the long vectors has.
+    user_vectors[0, 1:], item_vectors[:100, 0] = 0, 0
+    user_vectors[0, 1] = 1e-3
+    (users, items, seen), truth = search_inputs(spark, user_vectors, item_vectors)
+    found = search.ExactSearch(items).best_items(users.withColumn("wanted", F.lit(10)), seen)
+    assert as_matrix(found).tolist() == truth.tolist()
+    assert entering == [(1, 10)]
