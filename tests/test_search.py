@@ -99,3 +99,14 @@ def test_lists_that_the_first_shelf_settles_take_no_part_in_the_waves(spark, mon
     found = search.ExactSearch(items).best_items(users.withColumn("wanted", F.lit(10)), seen)
     assert as_matrix(found).tolist() == truth.tolist()
     assert entering == [(1, 10)]
+
+
+def test_short_vectors_with_a_winning_bonus_are_on_the_first_shelf(spark, monkeypatch, scored_pairs):
+    monkeypatch.setattr(search, "SHELF_ITEMS", 20)
+    user_vectors, item_vectors = factors(USERS, 0.1), factors(60, 0.1)
+    item_vectors[:20] /= 2
+    (users, items, _), _ = search_inputs(spark, user_vectors, item_vectors)
+    favored = items.withColumn("bonus", F.expr("if(int(asin) < 20, 5D, 0D)"))
+    found = search.ExactSearch(favored).best_items(users.withColumn("wanted", F.lit(10)))
+    assert as_matrix(found).tolist() == np.argsort(-user_vectors @ item_vectors[:20].T)[:, :10].tolist()
+    assert scored_pairs == []
