@@ -85,3 +85,19 @@ def test_seeding_finds_a_far_light_point_and_stops_when_points_run_out():
     points, weights = np.array([[0.0], [0.01], [0.3], [1.0]]), np.array([100.0, 100.0, 100.0, 1.0])
     assert starting_centers(points, weights, 3, np.random.default_rng(1)).ravel() == pytest.approx([0.005, 0.3, 1.0])
     assert starting_centers(points, weights, 9, np.random.default_rng(1)).ravel() == pytest.approx(points.ravel())
+
+
+def test_a_zero_vector_does_not_contend_for_the_whole_shelf(monkeypatch):
+    counts, contenders = [], Shelf._contenders
+
+    def counting(*arguments):
+        rows, columns = contenders(*arguments)
+        counts.append(len(rows))
+        return rows, columns
+
+    monkeypatch.setattr(Shelf, "_contenders", counting)
+    keys = np.random.default_rng(0).permutation(5000)
+    shelf = Shelf(pa.table({"item": keys, "features": to_lists(np.ones((5000, 1))), "bonus": np.zeros(5000)}), 12)
+    user = {"reviewer_id": "a", "wanted": 3, "features": [0.0], "seen": [1], "horizon": 5000, "floor": -np.inf}
+    (found,) = shelf.search(pa.RecordBatch.from_pylist([user]))
+    assert found["item"].to_pylist() == [0, 2, 3] and sum(counts) == 3
