@@ -11,6 +11,7 @@ from ratingloom.operators import content, similarity, sketches
 from ratingloom.plans import recommendations, reports, text
 from ratingloom.plans.shared_sql import CANDIDATES, HISTORY, VOCABULARY
 from tests.comparison import assert_same_rows, sql_rows
+from tests.shuffles import watch_shuffles
 
 ALL_COSINES = f"""
 WITH {HISTORY}, {VOCABULARY},
@@ -86,6 +87,18 @@ def test_evenly_weighted_products_cost_far_less_than_all_pairs(spark, monkeypatc
     assert filed[1] <= 5 * filed[0]
 
 
+def test_the_recall_audit_is_exact_without_shuffling_all_pairs(spark):
+    vectors = np.random.default_rng(0).random((4000, 3))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = {"asin": np.arange(4000).astype(str), "term_index": [[0, 1, 2]] * 4000, "weight": vectors.tolist()}
+    shuffled = watch_shuffles(spark)
+    audit = similarity._audit_thresholds(spark.createDataFrame(pa.table(rows)), 2)
+    found = audit.collect()
+    assert len(found) == similarity.AUDITED_PRODUCTS and shuffled() < 2 * len(found) * len(vectors)
+    for asin, neighbors, least in found:
+        assert (neighbors, least) == pytest.approx((2, np.sort(vectors @ vectors[int(asin)])[-3]), abs=1e-12)
+
+
 def test_nearly_best_recommendations(spark, data_dir):
     found = recommendations.approx_recommend_all_users(spark, data_dir).collect()
     candidates = sql_rows(data_dir, f"WITH {HISTORY}, {CANDIDATES} FROM ranked_candidates")

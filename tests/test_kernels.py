@@ -101,3 +101,12 @@ def test_a_zero_vector_does_not_contend_for_the_whole_shelf(monkeypatch):
     user = {"reviewer_id": "a", "wanted": 3, "features": [0.0], "seen": [1], "horizon": 5000, "floor": -np.inf}
     (found,) = shelf.search(pa.RecordBatch.from_pylist([user]))
     assert found["item"].to_pylist() == [0, 2, 3] and sum(counts) == 3
+
+
+def test_neighbors_add_up_common_and_rare_terms():
+    random = np.random.default_rng(0)
+    vectors = random.random((60, 90)) * (random.random((60, 90)) < np.linspace(0.01, 0.5, 90))
+    lists = {"term_index": list(map(np.flatnonzero, vectors)), "weight": [own[own > 0] for own in vectors]}
+    own, other, found = closest_in_group(pa.table({"asin": range(60), **lists}), k=59).to_pydict().values()
+    cosines = vectors @ vectors.T
+    assert len(found) == np.count_nonzero(cosines) - 60 and found == pytest.approx(cosines[own, other])
