@@ -110,3 +110,18 @@ def test_short_vectors_with_a_winning_bonus_are_on_the_first_shelf(spark, monkey
     found = search.ExactSearch(favored).best_items(users.withColumn("wanted", F.lit(10)))
     assert as_matrix(found).tolist() == np.argsort(-user_vectors @ item_vectors[:20].T)[:, :10].tolist()
     assert scored_pairs == []
+
+
+def test_users_who_carry_their_seen_items_get_the_same_lists_without_moving(spark, monkeypatch):
+    moved, search_in_parties = [], Catalog._search_in_parties
+
+    def counting(catalog, visits, *arguments):
+        moved.append(visits.count())
+        return search_in_parties(catalog, visits, *arguments)
+
+    monkeypatch.setattr(Catalog, "_search_in_parties", counting)
+    tables, _ = search_inputs(spark, factors(USERS, 1.0), factors(400, 1.0))
+    in_place = as_matrix(search.nearly_best_items(*tables, k=10, target_recall=0.97))
+    monkeypatch.setattr(search, "MAX_CARRIED_ITEMS", 1)
+    assert as_matrix(search.nearly_best_items(*tables, k=10, target_recall=0.97)).tolist() == in_place.tolist()
+    assert moved[0] == 0 and moved[1] >= USERS
