@@ -1,9 +1,11 @@
 """Products that are reviewed by the same people."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.cluster import checkpoint
+from ratingloom.cluster import checkpoint, checkpoint_and_free, core_count
 from ratingloom.operators.dictionaries import PAIR
 from ratingloom.operators.joins import lookup, lookup_all
 from ratingloom.operators.ranking import top_rows, top_rows_per_group
@@ -11,6 +13,8 @@ from ratingloom.operators.ranking import top_rows, top_rows_per_group
 SIMILARITY_DECIMALS = 9
 # A reviewer's products are paired up in pages of about this many, so that no account is left to one task.
 PAGE_PRODUCTS = 500
+# A task forms about this many pairs. Spark would size it by the pages, which are far smaller than their pairs.
+PAIRS_PER_TASK = 1_000_000
 
 
 def also_reviewed(reviews: DataFrame, n: int = 10, support: int = 5) -> DataFrame:
@@ -27,9 +31,11 @@ def also_reviewed(reviews: DataFrame, n: int = 10, support: int = 5) -> DataFram
     audiences = marked.groupBy("asin").agg(F.count("*").alias("size"), F.collect_set("rank").alias("busiest"))
     products = checkpoint(audiences.where(F.col("size") > support))
 
-    proposing = lookup(marked.where(F.isnull("rank")), products.select("asin", "size"), "asin", "inner", "size")
+    spares = products.select("asin", "size", F.size("busiest").alias("spare"))
+    proposing = lookup(marked.where(F.isnull("rank")), spares, "asin", "inner", "size")
+    proposers = activity.join(F.broadcast(busiest), "reviewer_id", "left_anti")
     partners = products.toDF(*(f"other_{name}" for name in products.columns))
-    counts = checkpoint(_shared_counts(proposing, activity))
+    counts = checkpoint_and_free(_shared_counts(proposing, proposers, support))
     proposed = lookup_all(counts, [(products, "asin"), (partners, "other_asin")])
 
     shared = F.col("count") + F.size(F.array_intersect("busiest", "other_busiest"))
@@ -39,12 +45,23 @@ def also_reviewed(reviews: DataFrame, n: int = 10, support: int = 5) -> DataFram
     return ranked.select("asin", "rank", "other_asin", "shared_reviewers", "similarity")
 
 
-def _shared_counts(pairs: DataFrame, activity: DataFrame) -> DataFrame:
-    """The ``count`` of these reviewers for every ``asin`` and ``other_asin`` that have any in common."""
+def _shared_counts(pairs: DataFrame, activity: DataFrame, support: int) -> DataFrame:
+    """The ``count`` of these reviewers for every ``asin`` and ``other_asin`` that may share more than ``support``.
+
+    ``spare`` tells how many further reviewers a product has. A pair is counted once and then mirrored.
+    """
+    pair_count = activity.agg(F.sum(F.col("count") / 2 * (F.col("count") - 1))).first()[0] or 0
+    tasks = max(core_count(pairs.sparkSession), math.ceil(pair_count / PAIRS_PER_TASK))
     extents = activity.where("count > 1").withColumn("pages", F.ceil(F.col("count") / PAGE_PRODUCTS))
     paged = lookup(pairs, extents, "reviewer_id", "inner", "count").withColumn("page", F.pmod(F.hash("asin"), "pages"))
-    pages = paged.groupBy("reviewer_id", "page").agg(F.collect_list("asin").alias("products"))
+    pages = paged.groupBy("reviewer_id", "page").agg(F.collect_list(F.struct("asin", "spare")).alias("products"))
     tiles = pages.join(pages.toDF("reviewer_id", "other_page", "others"), "reviewer_id")
-    spread = tiles.repartition("reviewer_id", "page", "other_page").withColumn("asin", F.explode("products"))
-    together = spread.select("asin", F.explode("others").alias("other_asin")).where("asin != other_asin")
-    return together.groupBy("asin", "other_asin").count()
+    spread = tiles.repartition(tasks, "reviewer_id", "page", "other_page").select(F.inline("products"), "others")
+    together = spread.select("asin", "spare", F.inline("others").alias("other_asin", "other_spare"))
+    counts = (
+        together.where("asin < other_asin")
+        .groupBy("asin", "other_asin")
+        .agg(F.count("*").alias("count"), F.min(F.least("spare", "other_spare")).alias("spare"))
+        .where(F.col("count") + F.col("spare") > support)
+    )
+    return counts.selectExpr("stack(2, asin, other_asin, other_asin, asin) AS (asin, other_asin)", "count")
