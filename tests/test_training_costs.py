@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ratingloom.operators import least_squares, training
+from ratingloom.operators import least_squares, training, tuning
 from ratingloom.operators.dictionaries import ITEM, USER
 from tests.comparison import assert_same_rows
 from tests.shuffles import watch_shuffles
@@ -52,3 +52,10 @@ def test_settings_take_turns_in_full_blocks_instead_of_splitting_them(ratings, m
     for settings, _, items in matrix.factorize(grid, seed=1):
         assert_same_rows(items.collect(), together.pop(settings))
     assert block_counts == [2, 2] and not together
+
+
+def test_a_scored_setting_leaves_no_shuffled_predictions(spark, ratings):
+    predictions = ratings.repartition(3).selectExpr("*", "0 AS fold", "weighted_rating + 2 AS prediction")
+    shuffled = watch_shuffles(spark)
+    assert tuning._mean_rmse(predictions) == pytest.approx(2)
+    assert shuffled() < RATINGS
