@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ratingloom.jobs import warm_start
 from ratingloom.operators import least_squares, training, tuning
 from ratingloom.operators.dictionaries import ITEM, USER
 from tests.comparison import assert_same_rows
@@ -59,3 +60,12 @@ def test_a_scored_setting_leaves_no_shuffled_predictions(spark, ratings):
     shuffled = watch_shuffles(spark)
     assert tuning._mean_rmse(predictions) == pytest.approx(2)
     assert shuffled() < RATINGS
+
+
+def test_saved_rounds_of_a_warm_start_leave_no_shuffled_vectors(spark, ratings, monkeypatch, tmp_path):
+    left, as_model, shuffled = [], warm_start._as_model, watch_shuffles(spark)
+    monkeypatch.setattr(warm_start, "_as_model", lambda *tables: left.append(shuffled()) or as_model(*tables))
+    reviews = ratings.withColumn("rating", F.lit(3))
+    items = item_vectors(ratings).withColumn("item_id", F.crc32("asin"))
+    progress = warm_start.continue_training(reviews, items, str(tmp_path / "progress"), str(tmp_path / "model"), 2)
+    assert progress.count() == 2 and left[0] < 3 * RANK * RATINGS
