@@ -12,79 +12,170 @@ noise of the many rare expressions would drown the few that matter.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.cluster import new_output_folder
 from ratingloom.llm.kernels.kneser_ney import bigram_keys, symbols, uses_per_text
-from ratingloom.llm.kernels.ragged import text_slices
+from ratingloom.llm.kernels.ragged import run_bounds, text_slices
 from ratingloom.llm.kernels.words import ids_among
+from ratingloom.llm.parcels import pack, parcel_schema, shard_count, shard_of, unpack, wave_count
 from ratingloom.operators.joins import lookup_all
-from ratingloom.sources.versions import write_table
+from ratingloom.sources.scratch import ScratchTables
 
 STEM, WORD, BIGRAM = range(3)
 # Each estimate is also made without one ordinary or one toxic use, to judge a training text as if it were new.
 LEFT_OUT = {"all": (0, 0), "less_ordinary": (1, 0), "less_toxic": (0, 1)}
 # Counts are added up over this much text inside a task before Spark sees them.
 TALLY_BYTES = 2**21
-# At most this many of the most used weights are sent to every task. All others are found by a join.
+# At most this many of the most used weights are sent to every task. All others are looked up where they are stored.
 BROADCAST_WEIGHTS = 2**19
+# So are the figures of at most this many words, those with most neighbors, while the bigrams are weighed.
+BROADCAST_WORDS = 2**18
+# Spark allows no more buckets by default. Beyond this, shards share them.
+MAX_BUCKETS = 100_000
+
+_EXPRESSION, _CLASSES = ["level", "parent", "word"], ["ordinary", "toxic"]
+_TALLY = dict.fromkeys(_EXPRESSION + _CLASSES, np.int64)
+_WEIGHT = {"key": np.int64, "texts": np.int64} | dict.fromkeys(LEFT_OUT, np.float64)
+_TEXT = {"document": np.int64, "variant": np.int32}
+_USE = _TEXT | {"key": np.int64}
+_SUBTOTAL = _TEXT | {"words": np.int64, "subtotal": np.float64}
 
 
 @dataclass(frozen=True)
 class KneserNeyPair:
     """The log-ratio of the two models as a sum: ``offset`` for each symbol, and a weight for each known expression.
 
-    ``weights`` has a ``key`` for every stem, word and bigram of the training texts, the number of
-    ``texts`` that use it, and a column for each name in :data:`LEFT_OUT`. ``frequent`` repeats a part of it.
+    The :attr:`weights` were learned from ``text_bytes`` of text and lie in ``tables``, as ``parcels`` that are
+    bucketed by their shard. ``frequent`` repeats those that more texts use than ``rare_up_to``.
     """
 
-    weights: DataFrame
+    parcels: DataFrame
+    shards: int
     frequent: pa.Table
+    rare_up_to: int
     offset: float
+    text_bytes: int
+    tables: ScratchTables
+
+    @property
+    def weights(self) -> DataFrame:
+        """The ``key`` of each stem, word and bigram, its number of ``texts`` and a column per :data:`LEFT_OUT` name."""
+        return _weight_rows(self.parcels, _WEIGHT)
 
     def log_ratios(self, texts: DataFrame, variants: Sequence[str] = ("all",)) -> DataFrame:
         """Toxic minus ordinary log-likelihood per word, as ``ratio``; null for a text without words.
 
         ``texts`` has ``text``, a 64-bit ``document`` that only equal texts share, and ``variant``, the
-        index of the weights to use among ``variants``. The result has a row per ``document`` and ``variant``.
+        index of the weights to use among ``variants``. It is scanned a few times, right away. The result
+        has a row per ``document`` and ``variant``.
         """
-        known, offset = np.asarray(self.frequent["key"]), self.offset
-        known_weights = np.pad([np.asarray(self.frequent[name]) for name in variants], [(0, 0), (1, 0)])
-        names = ["document", "variant", "key", "uses", "words", "subtotal"]
+        if self.rare_up_to:
+            text_bytes = _text_bytes(texts)
+            waves = wave_count(text_bytes, self.text_bytes // 2)
+            copies = math.ceil(shard_count(texts.sparkSession, text_bytes // waves) / self.shards)
+            of_waves = (texts.where(F.pmod("document", F.lit(waves)) == wave) for wave in range(waves))
+            parts = _union(self.tables.store(self._looked_up(own, variants, copies)) for own in of_waves)
+        else:
+            parts = self._asked(texts, variants, 1).mapInArrow(
+                lambda batches: (pa.record_batch(unpack(batch, _SUBTOTAL)) for batch in batches), _schema(_SUBTOTAL)
+            )
+        return parts.groupBy(*_TEXT).agg(F.try_divide(F.sum("subtotal"), F.sum("words")).alias("ratio"))
+
+    def _asked(self, texts: DataFrame, variants: Sequence[str], copies: int) -> DataFrame:
+        """Parcels with each text's subtotal of the frequent weights, and parcels with its uses of all other keys."""
+        known, firsts = np.unique(self.frequent["key"], return_index=True)
+        known_weights = np.pad([np.asarray(self.frequent[name])[firsts] for name in variants], [(0, 0), (0, 1)])
+        offset, shards, has_rare = self.offset, self.shards, self.rare_up_to > 0
 
         def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = pd.Index(known)
             for rows in _slices(batches):
                 documents, variant = np.asarray(rows["document"]), np.asarray(rows["variant"])
+                copy_start = shard_of(documents, copies) * shards
                 owners, stems, words, previous = symbols(rows["text"])
-                lengths = np.bincount(owners)
-                owners, keys = np.tile(owners, 3), np.concatenate([stems, words, bigram_keys(previous, words)])
-                places = ids_among(keys, known)
-                subtotals = np.bincount(owners, known_weights[variant[owners], places]) + offset * lengths
-                yield pa.record_batch([documents, variant, documents, 0 * lengths, lengths - 1, subtotals], names)
-
-                rest = keys[places == 0]
-                positions, owners, numbers, uses = uses_per_text(owners[places == 0], rest)
-                columns = [documents[owners], variant[owners], rest[positions][numbers], uses]
-                yield pa.record_batch([*columns, 0 * uses, np.zeros(len(uses))], names)
-
-        schema = "document long, variant int, key long, uses long, words long, subtotal double"
-        parts = texts.select("document", "variant", "text").mapInArrow(split, schema)
-        joined = parts.join(self.weights.select("key", *variants).hint("shuffle_hash"), "key", "left")
-        weight = F.coalesce(*(F.when(F.col("variant") == index, F.col(name)) for index, name in enumerate(variants)))
-        total = F.sum(F.col("subtotal") + F.col("uses") * F.coalesce(weight, F.lit(0.0)))
-        return joined.groupBy("document", "variant").agg(F.try_divide(total, F.sum("words")).alias("ratio"))
+                lengths, variant_used = np.bincount(owners), variant[owners]
+                subtotals, rest = offset * lengths, []
+                for keys in (stems, words, bigram_keys(previous, words)):
+                    places = index.get_indexer(keys)
+                    subtotals += np.bincount(owners, known_weights[variant_used, places])
+                    missed = np.flatnonzero(places < 0)
+                    rest.append((owners[missed], keys[missed]))
+                figures = dict(zip(_SUBTOTAL, [documents, variant, lengths - 1, subtotals]))
+                yield pack(copy_start + (documents >> 8) % shards, figures, _SUBTOTAL | _USE)
+
+                if has_rare:
+                    owners, keys = map(np.concatenate, zip(*rest))
+                    uses = dict(zip(_USE, [documents[owners], variant[owners], keys]))
+                    yield pack(copy_start[owners] + shard_of(keys, shards), uses, _SUBTOTAL | _USE)
+
+        return texts.select(*_TEXT, "text").mapInArrow(split, parcel_schema(_SUBTOTAL | _USE))
+
+    def _looked_up(self, texts: DataFrame, variants: Sequence[str], copies: int) -> DataFrame:
+        """Each text's total. The weights do not move, unless so much text asks that each shard needs ``copies``."""
+        kinds = {name: _WEIGHT[name] for name in ("key", *variants)}
+
+        def weigh(stored: pa.Table, asked: pa.Table) -> pa.Table:
+            if not asked.num_rows:
+                return pa.table({})
+            ready = pa.table(unpack(asked.filter(pc.is_null(asked["key"])), _SUBTOTAL))
+            if not stored.num_rows:
+                return ready
+            known, *weights = unpack(stored, kinds).values()
+            documents, variant, keys = unpack(asked.filter(pc.is_valid(asked["key"])), _USE).values()
+            places = ids_among(keys, known)
+            documents, variant, places = (values[places > 0] for values in (documents, variant, places))
+            starts = run_bounds(documents, variant)[:-1]
+            subtotals = np.add.reduceat(np.array(weights)[variant, places - 1], starts)
+            found = pa.table([documents[starts], variant[starts], 0 * starts, subtotals], schema=ready.schema)
+            return pa.concat_tables([ready, found])
+
+        stored = self.parcels.select("shard", *kinds)
+        if copies > 1:
+            stored = stored.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            stored = stored.withColumn("shard", F.col("copy") * self.shards + F.col("shard")).drop("copy")
+        asked = self._asked(texts, variants, copies).repartition(min(self.shards * copies, MAX_BUCKETS), "shard")
+        parts = stored.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(weigh, _schema(_SUBTOTAL))
+        return parts.groupBy(*_TEXT).agg(*(F.sum(name).alias(name) for name in ("words", "subtotal")))
 
 
 def estimate_pair(examples: DataFrame, toxic_share: float, discount: float, prior_odds: float) -> KneserNeyPair:
     """Both models from each ``text``, which counts ``weight`` times for the class that ``is_toxic`` names."""
-    counts = _stored(_count(examples))
-    bigrams = counts.where(F.col("level") == BIGRAM).drop("level").withColumnRenamed("parent", "previous")
-    stems, words = _stems_and_words(counts, bigrams, toxic_share, prior_odds)
+    spark, text_bytes = examples.sparkSession, _text_bytes(examples)
+    shards, waves = shard_count(spark, text_bytes), wave_count(text_bytes, text_bytes // 2)
+    tables, buckets = ScratchTables(spark), min(shards, MAX_BUCKETS)
+    with ExitStack() as held:
+        scratch, *of_waves = (held.enter_context(closing(ScratchTables(spark))) for _ in range(waves + 1))
+        counts = [own.store(_count(examples, shards, wave, waves)) for wave, own in enumerate(of_waves)]
+        moved, in_place, offset = _weigh(counts, toxic_share, discount, prior_odds, scratch)
+
+        def parts() -> Iterator[DataFrame]:
+            yield _as_parcels(moved, shards).repartition(buckets, "shard")
+            for weights, own in zip(in_place, of_waves):
+                yield _as_parcels(weights, shards)
+                own.close()
+
+        parcels = tables.store_in_buckets(parts(), "shard", buckets)
+    rare_up_to = _cutoff(_weight_rows(parcels, ["texts"]), "texts", BROADCAST_WEIGHTS)
+    frequent = _weight_rows(parcels, _WEIGHT, rare_up_to).toArrow()
+    return KneserNeyPair(parcels, shards, frequent, rare_up_to, offset, text_bytes, tables)
+
+
+def _weigh(
+    counts: Sequence[DataFrame], toxic_share: float, discount: float, prior_odds: float, scratch: ScratchTables
+) -> tuple[DataFrame, list[DataFrame], float]:
+    """The weights that take a shuffle, those found in place for each part of the counts, and the offset."""
+    parts = [own.where(F.col("level") == BIGRAM).drop("level").toDF("previous", "word", *_CLASSES) for own in counts]
+    bigrams = _union(parts)
+    stems, words = _stems_and_words(_union(counts), bigrams, toxic_share, prior_odds, scratch)
 
     def by_class(amount: Column, toxic_amount: Column) -> list[Column]:
         return [(amount - toxic_amount) / (1 - toxic_share), toxic_amount / toxic_share]
@@ -96,12 +187,11 @@ def estimate_pair(examples: DataFrame, toxic_share: float, discount: float, prio
     continuation_totals = [1 + (total or 0) for total in sums]
 
     followers = F.count("*").alias("followers")
-    contexts = _stored(bigrams.groupBy("previous").agg(followers, F.sum(_texts() - discount).alias("direct")))
-    of_words = words.select("word", "continuations", *_names("word"), F.col("continuations").alias("rows"))
-    of_contexts = contexts.select("previous", "followers", F.col("followers").alias("rows"))
-    bigrams = lookup_all(bigrams, [(of_contexts, "previous"), (of_words, "word")], "inner", row_count="rows")
-    shares = {name: _share(name, _texts(name), F.col(f"word_{name}"), prior_odds) for name in LEFT_OUT}
-    bigrams = bigrams.withColumns({f"bigram_{name}": share for name, share in shares.items()})
+    contexts = scratch.store(bigrams.groupBy("previous").agg(followers, F.sum(_texts() - discount).alias("direct")))
+    of_words = words.select("word", "continuations", *_names("word"))
+    parts, rest = _with_both_words(parts, contexts.select("previous", "followers"), of_words, scratch)
+    shares = {f"bigram_{name}": _share(name, _texts(name), F.col(f"word_{name}"), prior_odds) for name in LEFT_OUT}
+    parts = [own.withColumns(shares) for own in (rest, *parts)]
     reserve = discount * F.col("followers")
 
     def beyond_backoff(name: str) -> Column:
@@ -116,26 +206,28 @@ def estimate_pair(examples: DataFrame, toxic_share: float, discount: float, prio
         )
         return (toxic - ordinary).alias(name)
 
-    texts = _texts().alias("texts")
-    toxic_direct = ((_texts() - discount) * F.col("bigram_all")).alias("toxic_direct")
-    bigrams = _stored(bigrams.select("previous", "word", texts, toxic_direct, *map(beyond_backoff, LEFT_OUT)))
-
     # Every symbol of a text is a context exactly once, so the ratio of its totals is part of its weight.
-    contexts = contexts.join(bigrams.groupBy("previous").agg(F.sum("toxic_direct").alias("toxic_direct")), "previous")
+    toxic_direct = F.sum((_texts() - discount) * F.col("bigram_all")).alias("toxic_direct")
+    contexts = contexts.join(_union(parts).groupBy("previous").agg(toxic_direct), "previous")
     ordinary, toxic = (own + reserve for own in by_class(F.col("direct"), F.col("toxic_direct")))
     words = words.join(contexts.select("previous", F.log(toxic / ordinary)).toDF("word", "totals"), "word")
 
-    overall = _log_odds(F.lit(toxic_share))
+    overall, texts = _log_odds(F.lit(toxic_share)), _texts().alias("texts")
     stem_weights = ((_log_odds(F.col(f"stem_{name}")) - overall).alias(name) for name in LEFT_OUT)
     leans = (_log_odds(F.col(f"word_{name}")) - _log_odds(F.col(f"stem_{name}")) for name in LEFT_OUT)
     of_stems = stems.select(F.col("stem").alias("key"), texts, *stem_weights)
-    unigrams = _stored(of_stems.union(words.select("word", texts, *(lean - F.col("totals") for lean in leans))))
-    weights = unigrams.union(bigrams.select(F.shiftleft("previous", 1).bitwiseXOR(F.col("word")), "texts", *LEFT_OUT))
-    return KneserNeyPair(weights, _most_used(weights), math.log(continuation_totals[0] / continuation_totals[1]))
+    unigrams = of_stems.union(words.select("word", texts, *(lean - F.col("totals") for lean in leans)))
+    key = F.shiftleft("previous", 1).bitwiseXOR(F.col("word")).alias("key")
+    rest, *in_place = (own.select(key, texts, *map(beyond_backoff, LEFT_OUT)) for own in parts)
+    return unigrams.union(rest), in_place, math.log(continuation_totals[0] / continuation_totals[1])
 
 
-def _count(examples: DataFrame) -> DataFrame:
-    """How many texts of each class use each expression. ``parent`` is a word's stem, or a bigram's first word."""
+def _count(examples: DataFrame, shards: int, wave: int, waves: int) -> DataFrame:
+    """How many texts of each class use each expression. ``parent`` is a word's stem, or a bigram's first word.
+
+    A wave counts the expressions of some of the shards, each shard in a partition of its own.
+    """
+    first, end = shards * wave // waves, shards * (wave + 1) // waves
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _slices(batches):
@@ -143,18 +235,43 @@ def _count(examples: DataFrame) -> DataFrame:
             weights = [np.asarray(rows["weight"]) * (np.asarray(rows["is_toxic"]) == own) for own in (False, True)]
             levels = {STEM: (stems, 0 * stems), WORD: (stems, words), BIGRAM: (previous, words)}
             for level, (parents, own) in levels.items():
-                positions, users, numbers, _ = uses_per_text(owners, bigram_keys(parents, own))
-                counts = (np.bincount(numbers, weight[users]).astype(np.int64) for weight in weights)
-                columns = [np.full(len(positions), level), parents[positions], own[positions], *counts]
-                yield pa.record_batch(columns, ["level", "parent", "word", "ordinary", "toxic"])
-
-    schema = "level long, parent long, word long, ordinary long, toxic long"
-    tallies = examples.select("text", "is_toxic", "weight").mapInArrow(tally, schema)
-    return tallies.groupBy("level", "parent", "word").agg(*(F.sum(name).alias(name) for name in ("ordinary", "toxic")))
+                keys = bigram_keys(parents, own)
+                shard = shard_of(keys, shards)
+                due = np.flatnonzero((shard >= first) & (shard < end))
+                positions, users, numbers, _ = uses_per_text(owners[due], keys[due])
+                counts, distinct = (np.bincount(numbers, weight[users]) for weight in weights), due[positions]
+                columns = [np.full(len(distinct), level), parents[distinct], own[distinct], *counts]
+                yield pack(shard[distinct], dict(zip(_TALLY, columns)), _TALLY)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if tallies := [pa.table(unpack(batch, _TALLY)) for batch in batches]:
+            grouped = pa.concat_tables(tallies).group_by(_EXPRESSION, use_threads=False)
+            sums = grouped.aggregate([(name, "sum") for name in _CLASSES]).rename_columns(list(_TALLY))
+            # Equal parents side by side take next to no space.
+            yield from sums.take(np.argsort(np.asarray(sums["parent"]))).to_batches()
+
+    parcels = examples.select("text", "is_toxic", "weight").mapInArrow(tally, parcel_schema(_TALLY))
+    return parcels.repartitionById(max(1, end - first), "shard").mapInArrow(add_up, _schema(_TALLY))
+
+
+def _with_both_words(
+    parts: Sequence[DataFrame], contexts: DataFrame, words: DataFrame, scratch: ScratchTables
+) -> tuple[list[DataFrame], DataFrame]:
+    """Bigrams with the figures of their words: those of two common words part by part, and the rest by a shuffle."""
+    columns, tables, cutoffs = parts[0].columns, [], []
+    for table, key, neighbors in ((contexts, "previous", "followers"), (words, "word", "continuations")):
+        cutoffs.append(_cutoff(table, neighbors, BROADCAST_WORDS))
+        parts = [own.join(F.broadcast(table.where(F.col(neighbors) > cutoffs[-1])), key, "left") for own in parts]
+        tables.append((table.withColumn("rows", F.col(neighbors)), key))
+    if not any(cutoffs):
+        return parts, parts[0].limit(0)
+    is_complete = F.isnotnull("followers") & F.isnotnull("continuations")
+    rest = lookup_all(_union(parts).where(~is_complete).select(columns), tables, "inner", row_count="rows")
+    return [own.where(is_complete) for own in parts], scratch.store(rest)
 
 
 def _stems_and_words(
-    counts: DataFrame, bigrams: DataFrame, toxic_share: float, prior_odds: float
+    counts: DataFrame, bigrams: DataFrame, toxic_share: float, prior_odds: float, scratch: ScratchTables
 ) -> tuple[DataFrame, DataFrame]:
     """All stems with their shares and number of ``forms``, and all words with their shares and ``continuations``.
 
@@ -162,16 +279,18 @@ def _stems_and_words(
     """
     support = F.sum(F.sqrt(_texts())).alias("support")
     words = counts.where(F.col("level") == WORD).withColumnRenamed("parent", "stem")
-    words = _stored(words.join(bigrams.groupBy("word").agg(F.count("*").alias("continuations"), support), "word"))
+    endings = bigrams.groupBy("word").agg(F.count("*").alias("continuations"), support)
+    words = scratch.store(words.join(endings, "word"))
     forms = words.groupBy("stem").agg(F.count("*").alias("forms"), F.sum("support").alias("support"))
     stems = counts.where(F.col("level") == STEM).withColumnRenamed("parent", "stem").join(forms, "stem")
 
     def share(name: str, expected: Column) -> Column:
         return _share(name, F.least(F.col("support") - sum(LEFT_OUT[name]), _texts(name)), expected, prior_odds)
 
-    stems = _stored(stems.withColumns({f"stem_{name}": share(name, F.lit(toxic_share)) for name in LEFT_OUT}))
+    stems = scratch.store(stems.withColumns({f"stem_{name}": share(name, F.lit(toxic_share)) for name in LEFT_OUT}))
     words = words.join(stems.select("stem", *_names("stem")), "stem")
-    return stems, _stored(words.withColumns({f"word_{name}": share(name, F.col(f"stem_{name}")) for name in LEFT_OUT}))
+    shares = {f"word_{name}": share(name, F.col(f"stem_{name}")) for name in LEFT_OUT}
+    return stems, scratch.store(words.withColumns(shares))
 
 
 def _share(variant: str, trials: Column, expected: Column, prior_odds: float) -> Column:
@@ -185,11 +304,43 @@ def _share(variant: str, trials: Column, expected: Column, prior_odds: float) ->
     return F.least(share, F.lit(1 - 1e-9))
 
 
-def _most_used(weights: DataFrame) -> pa.Table:
-    """The rows above the lowest count that leaves few enough to broadcast, found without sorting them in one task."""
-    histogram = weights.groupBy("texts").count().toArrow().sort_by([("texts", "descending")])
-    too_many = np.asarray(histogram["texts"])[np.cumsum(histogram["count"]) > BROADCAST_WEIGHTS]
-    return weights.where(F.col("texts") > int(too_many.max(initial=0))).toArrow()
+def _as_parcels(weights: DataFrame, shards: int) -> DataFrame:
+    def to_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            fields = {name: np.asarray(rows[name]) for name in _WEIGHT}
+            yield pack(shard_of(fields["key"], shards), fields, _WEIGHT)
+
+    return weights.mapInArrow(to_parcels, parcel_schema(_WEIGHT))
+
+
+def _weight_rows(parcels: DataFrame, names: Iterable[str], more_texts_than: int = 0) -> DataFrame:
+    kinds = {name: _WEIGHT[name] for name in names}
+
+    def to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = unpack(batch, kinds)
+            yield pa.record_batch(fields).filter(fields["texts"] > more_texts_than)
+
+    return parcels.select(*kinds).mapInArrow(to_rows, _schema(kinds))
+
+
+def _schema(kinds: dict[str, type]) -> str:
+    sql_types = {np.int32: "int", np.int64: "long", np.float64: "double"}
+    return ", ".join(f"`{name}` {sql_types[kind]}" for name, kind in kinds.items())
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _cutoff(table: DataFrame, by: str, most_rows: int) -> int:
+    """The lowest count that at most so many rows exceed, found without sorting them in one task. 0 if all fit."""
+    histogram = table.groupBy(by).count().toArrow().sort_by([(by, "descending")])
+    return int(np.asarray(histogram[by])[np.cumsum(histogram["count"]) > most_rows].max(initial=0))
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
 def _texts(variant: str = "all") -> Column:
@@ -206,8 +357,3 @@ def _log_odds(share: Column) -> Column:
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in text_slices(batch["text"], TALLY_BYTES))
-
-
-def _stored(rows: DataFrame) -> DataFrame:
-    """As Parquet, these narrow rows take a fraction of the space of a checkpoint."""
-    return write_table(rows, new_output_folder(rows.sparkSession, "language-model"))

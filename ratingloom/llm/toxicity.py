@@ -5,6 +5,7 @@ is the difference of its two log-likelihoods per word, which a logistic curve tu
 """
 
 import math
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ from ratingloom.cluster import checkpoint
 from ratingloom.llm.documents import narrow_to, unfold, with_decisions
 from ratingloom.llm.language_models import KneserNeyPair, estimate_pair
 from ratingloom.operators.joins import broadcast_if_small
+from ratingloom.sources.scratch import ScratchTables
 
 # The logistic curve is fitted to log-ratios rounded to this many digits, which bounds their number.
 RATIO_DIGITS = 3
@@ -59,17 +61,19 @@ def fit_toxicity_model(
     classes occur, as with empty tables, all texts with words get the same score: near 1 if there are
     only toxic examples, else near 0.
     """
-    examples = checkpoint(_labeled_texts(docs, labels))
-    is_flood = F.col("copies") >= FLOOD_COPIES
-    model, ratios = _fit(examples, is_flood, settings)
-
-    floods = examples.where(is_flood).select(*_EXAMPLE, "is_toxic").join(ratios, _EXAMPLE)
-    misjudged = floods.where((_score(model) >= 0.5) != F.col("is_toxic"))
-    unexplained = checkpoint(misjudged.select(*_EXAMPLE, F.lit(True).alias("unexplained")))
-    if unexplained.isEmpty():
-        return model
-    marked = examples.join(broadcast_if_small(unexplained), _EXAMPLE, "left")
-    return _fit(marked, is_flood & F.isnull("unexplained"), settings)[0]
+    with closing(ScratchTables(docs.sparkSession)) as scratch:
+        examples = scratch.store(_labeled_texts(docs, labels))
+        is_flood = F.col("copies") >= FLOOD_COPIES
+        model, ratios = _fit(examples, is_flood, settings)
+
+        floods = examples.where(is_flood).select(*_EXAMPLE, "is_toxic").join(ratios, _EXAMPLE)
+        misjudged = floods.where((_score(model) >= 0.5) != F.col("is_toxic"))
+        unexplained = checkpoint(misjudged.select(*_EXAMPLE, F.lit(True).alias("unexplained")))
+        if unexplained.isEmpty():
+            return model
+        model.language_models.tables.close()
+        marked = examples.join(broadcast_if_small(unexplained), _EXAMPLE, "left")
+        return _fit(marked, is_flood & F.isnull("unexplained"), settings)[0]
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:

@@ -6,16 +6,18 @@ import shutil
 import zlib
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ratingloom.cluster import small_table
+from ratingloom.cluster import shared_folder, small_table
 from ratingloom.llm import language_models, queries
 from ratingloom.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity_model
 from tests.llm.corpus import documents, keeps_clashing_columns, rows_of, with_clashing_columns, words
+from tests.shuffles import watch_shuffles
 
 RUDE = ["zorp", "flürx", "squampy"]
 LABELS = "doc_id long, toxic int"
@@ -121,6 +123,32 @@ def test_the_model_grows_with_the_corpus_but_its_broadcast_does_not(spark):
     assert len(pair.frequent) <= language_models.BROADCAST_WEIGHTS
 
 
+def test_fitting_and_scoring_leave_the_weights_on_disk_and_little_else(spark, examples, monkeypatch):
+    monkeypatch.setattr(language_models, "BROADCAST_WEIGHTS", 100)
+    folder, shuffled = Path(shared_folder(spark)), watch_shuffles(spark)
+    earlier = set(folder.rglob("*.parquet"))
+    lean = fit(spark, examples)
+    assert len(scores(spark, lean, [text for text, _ in examples])) == len(examples)
+
+    left = shuffled() + sum(path.stat().st_size for path in set(folder.rglob("*.parquet")) - earlier)
+    assert left < 30 * lean.language_models.weights.count()
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+def test_scores_are_the_same_for_any_waves_shards_and_broadcasts(spark, examples, model, monkeypatch, configure):
+    dice = random.Random(6)
+    texts = [prose(dice, *RUDE[: index % 3]) for index in range(3000)] + [None, "", "never met"]
+    expected = scores(spark, model, texts)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(language_models, "BROADCAST_WEIGHTS", 100)
+    monkeypatch.setattr(language_models, "BROADCAST_WORDS", 1000)
+    monkeypatch.setattr("ratingloom.llm.parcels.SHARD_BYTES", 30_000)
+    monkeypatch.setattr("ratingloom.llm.parcels.WAVE_BYTES", 30_000)
+    monkeypatch.setattr("ratingloom.llm.parcels.MAX_WAVES", 2)
+    assert scores(spark, fit(spark, examples), texts) == pytest.approx(expected, rel=1e-9)
+
+
 def log_ratios(spark, examples, texts, toxic_share: float, discount: float, prior_odds: float) -> list[float]:
     rows = small_table(spark, [(*example, 1) for example in examples], "text string, is_toxic boolean, weight long")
     pair = language_models.estimate_pair(rows, toxic_share, discount, prior_odds)
