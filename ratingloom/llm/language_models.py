@@ -26,7 +26,16 @@ from pyspark.sql import functions as F
 from ratingloom.llm.kernels.kneser_ney import bigram_keys, symbols, uses_per_text
 from ratingloom.llm.kernels.ragged import run_bounds, text_slices
 from ratingloom.llm.kernels.words import ids_among
-from ratingloom.llm.parcels import pack, parcel_schema, shard_count, shard_of, unpack, wave_count
+from ratingloom.llm.parcels import (
+    merge_spans,
+    merging_shard,
+    pack,
+    parcel_schema,
+    shard_count,
+    shard_of,
+    unpack,
+    wave_count,
+)
 from ratingloom.operators.joins import lookup_all
 from ratingloom.sources.scratch import ScratchTables
 
@@ -120,12 +129,15 @@ class KneserNeyPair:
         return texts.select(*_TEXT, "text").mapInArrow(split, parcel_schema(_SUBTOTAL | _USE))
 
     def _looked_up(self, texts: DataFrame, variants: Sequence[str], copies: int) -> DataFrame:
-        """Each text's total. The weights do not move, unless so much text asks that each shard needs ``copies``."""
-        kinds = {name: _WEIGHT[name] for name in ("key", *variants)}
+        """Each text's total. The weights do not move, unless so much text asks that each shard needs ``copies``.
 
-        def weigh(stored: pa.Table, asked: pa.Table) -> pa.Table:
-            if not asked.num_rows:
-                return pa.table({})
+        A text has a subtotal in each shard that knows one of its rare keys, so never more than it has such keys.
+        The subtotals are merged as parcels, a bounded number per shard and step, and only totals become rows.
+        """
+        kinds, shards = {name: _WEIGHT[name] for name in ("key", *variants)}, self.shards * copies
+        first_span, *wider_spans = merge_spans(shards)
+
+        def subtotals_in(stored: pa.Table, asked: pa.Table) -> pa.Table:
             ready = pa.table(unpack(asked.filter(pc.is_null(asked["key"])), _SUBTOTAL))
             if not stored.num_rows:
                 return ready
@@ -138,13 +150,20 @@ class KneserNeyPair:
             found = pa.table([documents[starts], variant[starts], 0 * starts, subtotals], schema=ready.schema)
             return pa.concat_tables([ready, found])
 
+        def weigh(stored: pa.Table, asked: pa.Table) -> pa.Table:
+            if not asked.num_rows:
+                return pa.table({})
+            return _sent_on(subtotals_in(stored, asked), asked["shard"][0].as_py(), first_span, shards)
+
         stored = self.parcels.select("shard", *kinds)
         if copies > 1:
             stored = stored.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             stored = stored.withColumn("shard", F.col("copy") * self.shards + F.col("shard")).drop("copy")
-        asked = self._asked(texts, variants, copies).repartition(min(self.shards * copies, MAX_BUCKETS), "shard")
-        parts = stored.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(weigh, _schema(_SUBTOTAL))
-        return parts.groupBy(*_TEXT).agg(*(F.sum(name).alias(name) for name in ("words", "subtotal")))
+        asked = self._asked(texts, variants, copies).repartition(min(shards, MAX_BUCKETS), "shard")
+        parts = stored.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(weigh, parcel_schema(_SUBTOTAL))
+        for span in wider_spans:
+            parts = _merged(parts, span, shards)
+        return parts.groupBy("shard").applyInArrow(lambda own: _added_up(_subtotals(own)), _schema(_SUBTOTAL))
 
 
 def estimate_pair(examples: DataFrame, toxic_share: float, discount: float, prior_odds: float) -> KneserNeyPair:
@@ -304,6 +323,28 @@ def _share(variant: str, trials: Column, expected: Column, prior_odds: float) ->
     return F.least(share, F.lit(1 - 1e-9))
 
 
+def _merged(parts: DataFrame, span: int, shards: int) -> DataFrame:
+    def merge(parcels: pa.Table) -> pa.Table:
+        return _sent_on(_subtotals(parcels), parcels["shard"][0].as_py(), span, shards)
+
+    return parts.groupBy("shard").applyInArrow(merge, parcel_schema(_SUBTOTAL))
+
+
+def _sent_on(subtotals: pa.Table, sender: int, span: int, shards: int) -> pa.Table:
+    """A shard's sum for each text, in parcels for where it meets the sums from the other shards of the span."""
+    sums = dict(zip(_SUBTOTAL, map(np.asarray, _added_up(subtotals).columns)))
+    return pa.table(pack(merging_shard(sums["document"], sender, span, shards), sums, _SUBTOTAL))
+
+
+def _subtotals(parcels: pa.Table) -> pa.Table:
+    return pa.table(unpack(parcels, _SUBTOTAL))
+
+
+def _added_up(subtotals: pa.Table) -> pa.Table:
+    grouped = subtotals.group_by(list(_TEXT), use_threads=False)
+    return grouped.aggregate([("words", "sum"), ("subtotal", "sum")]).rename_columns(list(_SUBTOTAL))
+
+
 def _as_parcels(weights: DataFrame, shards: int) -> DataFrame:
     def to_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:

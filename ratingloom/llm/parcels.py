@@ -13,12 +13,15 @@ from pyspark.sql import SparkSession
 
 from ratingloom.cluster import core_count
 from ratingloom.llm.kernels.ragged import run_bounds
+from ratingloom.llm.kernels.words import scramble
 
 # A task gets the records of about this much text at most.
 SHARD_BYTES = 2**23
 # Each wave costs a scan of the texts, so their number is bounded and this much text needs only one.
 MAX_WAVES = 4
 WAVE_BYTES = 2**24
+# Partial sums are merged in a tree. In each of its steps, a shard trades parcels with about this many others at most.
+SHARDS_PER_MERGE = 64
 
 
 def shard_count(spark: SparkSession, text_bytes: int) -> int:
@@ -37,6 +40,20 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys.view(np.uint64) >> 32) * shards >> 32).view(np.int64)
 
 
+def merge_spans(shards: int) -> list[int]:
+    """How many neighboring shards have pooled their partial sums after each step. The last span covers all."""
+    spans = [SHARDS_PER_MERGE]
+    while spans[-1] < shards:
+        spans.append(spans[-1] * SHARDS_PER_MERGE)
+    return spans
+
+
+def merging_shard(ids: np.ndarray, sender: int, span: int, shards: int) -> np.ndarray:
+    """For each 64-bit id, the shard in the sender's span that adds up this span's partial sums for it."""
+    first = sender // span * span
+    return first + shard_of(scramble(ids.view(np.uint64)), min(span, shards - first))
+
+
 def parcel_schema(names: Iterable[str]) -> str:
     """The columns of parcels whose records can have these fields."""
     return ", ".join(["shard int", *(f"`{name}` binary" for name in names)])

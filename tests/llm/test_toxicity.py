@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from ratingloom.cluster import shared_folder, small_table
 from ratingloom.llm import language_models, queries
@@ -156,6 +157,27 @@ def log_ratios(spark, examples, texts, toxic_share: float, discount: float, prio
     return [row.ratio for row in sorted(pair.log_ratios(asked).collect())]
 
 
+def test_shards_answer_in_a_few_rows_however_many_texts_ask(spark, examples, monkeypatch):
+    dice, apply = random.Random(7), PandasCogroupedOps.applyInArrow
+    labeled, texts = [(text, bool(label)) for text, label in examples], [prose(dice) for _ in range(400)]
+    expected, answers = log_ratios(spark, labeled, texts, 0.1, 0.75, 0.001), spark.sparkContext.accumulator(0)
+
+    def counting(groups, work, schema):
+        def counted(stored, asked):
+            rows = work(stored, asked)
+            answers.add(len(rows))
+            return rows
+
+        return apply(groups, counted, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", counting)
+    monkeypatch.setattr(language_models, "BROADCAST_WEIGHTS", 100)
+    monkeypatch.setattr(language_models, "shard_count", lambda *_: 10)
+    monkeypatch.setattr("ratingloom.llm.parcels.SHARDS_PER_MERGE", 3)
+    assert log_ratios(spark, labeled, texts, 0.1, 0.75, 0.001) == pytest.approx(expected, rel=1e-9)
+    assert 0 < answers.value <= 3 * 10
+
+
 def test_each_model_is_a_distribution_even_when_few_weights_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(language_models, "BROADCAST_WEIGHTS", 4)
     examples = [("a b a b", False), ("b c", False), ("a b", False), ("a zorpish", True), ("c zorpiest b", True)]
