@@ -4,19 +4,34 @@ from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
 
+import pytest
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
 def watch_shuffles(spark: SparkSession) -> Callable[[], int]:
     """A function that tells the bytes of the shuffle files that were written since now and are still on disk."""
-    folder = Path(spark.conf.get("spark.local.dir"))
+    earlier = _sizes(spark)
+    return lambda: sum(size for path, size in _sizes(spark).items() if path not in earlier)
 
-    def sizes() -> dict[Path, int]:
-        found = {}
-        for path in folder.glob("blockmgr-*/*/shuffle_*.data"):
-            with suppress(FileNotFoundError):
-                found[path] = path.stat().st_size
-        return found
 
-    earlier = sizes()
-    return lambda: sum(size for path, size in sizes().items() if path not in earlier)
+def total_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes of the shuffle files that an action writes, including those that it frees on the way."""
+    earlier, found, free = _sizes(spark), {}, RDD.cleanShuffleDependencies
+
+    def note_and_free(rdd: RDD, blocking: bool = False) -> None:
+        found.update(_sizes(spark))
+        free(rdd, blocking)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(RDD, "cleanShuffleDependencies", note_and_free)
+        action()
+    return sum(size for path, size in (found | _sizes(spark)).items() if path not in earlier)
+
+
+def _sizes(spark: SparkSession) -> dict[Path, int]:
+    found = {}
+    for path in Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data"):
+        with suppress(FileNotFoundError):
+            found[path] = path.stat().st_size
+    return found

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ratingloom.kernels.arrays import to_lists
 from ratingloom.operators import search
 from ratingloom.operators.catalog import Catalog
+from ratingloom.operators.model import FactorModel
+from ratingloom.operators.recommend import Recommender
 
 USERS = 300
 
@@ -101,6 +103,19 @@ def test_lists_that_the_first_shelf_settles_take_no_part_in_the_waves(spark, mon
     assert entering == [(1, 10)]
 
 
+@pytest.mark.parametrize(("item_count", "shelved"), [(150, []), (200, [40])])
+def test_many_users_get_a_larger_but_bounded_first_shelf(spark, monkeypatch, item_count, shelved):
+    counts = []
+    monkeypatch.setattr(search, "Catalog", lambda *arguments: counts.append(arguments[1]) or Catalog(*arguments))
+    monkeypatch.setattr(search, "SHELF_ITEMS", 20)
+    monkeypatch.setattr(search, "USERS_PER_BROADCAST_SHELF", 10)
+    (users, items, seen), truth = search_inputs(spark, factors(USERS, 1.0), factors(item_count, 1.0))
+    # Only reviewed products are on offer, so a stranger has reviewed them all.
+    reviews = seen.union(items.selectExpr("'stranger'", "asin"))
+    assert as_matrix(Recommender(FactorModel(users, items), reviews).best_unseen()).tolist() == truth.tolist()
+    assert counts == shelved
+
+
 def test_short_vectors_with_a_winning_bonus_are_on_the_first_shelf(spark, monkeypatch, scored_pairs):
     monkeypatch.setattr(search, "SHELF_ITEMS", 20)
     user_vectors, item_vectors = factors(USERS, 0.1), factors(60, 0.1)
